@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions import rules as R
+from lendscope.functions.numeric import exact_round_ratio
 
 CLOSED_STATUSES = ("Closed - Paid", "Closed - Written Off")
 QUEUE_SURVEY_COLUMNS = ("nps_category", "nps_score", "customer_segment", "total_issues_count")
@@ -97,3 +98,20 @@ def top_priority_loans(queue: DataFrame, k: int = 100) -> DataFrame:
     # The window runs over at most k rows that already sit in one partition.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *cols)
+
+
+def workload_by_action(queue: DataFrame) -> DataFrame:
+    """Per recommended action: queue rows, distinct loans, arrears, mean priority, unsurveyed rows."""
+    per_loan = queue.groupBy("recommended_action", "loan_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("arrears_amount").alias("_arrears"),
+        F.sum("collections_priority_score").alias("_score"),
+        F.sum(F.when(F.col("nps_category").isNull(), 1).otherwise(0)).alias("_no_survey"))
+    out = per_loan.groupBy("recommended_action").agg(
+        F.sum("_rows").alias("queue_rows"), F.count(F.lit(1)).alias("loans"),
+        F.sum("_arrears").cast("decimal(38,2)").alias("total_arrears"),
+        F.sum("_score").alias("_score"), F.sum("_no_survey").alias("no_survey_rows"))
+    return out.select("recommended_action", F.col("queue_rows").cast("bigint").alias("queue_rows"),
+                      F.col("loans").cast("bigint").alias("loans"), "total_arrears",
+                      exact_round_ratio("_score", "queue_rows").alias("avg_priority"),
+                      F.col("no_survey_rows").cast("bigint").alias("no_survey_rows"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.operators import collections as C
 from lendscope.operators import facts as FT
+from lendscope.operators import quality as Q
 from lendscope.operators import reports as RP
 from lendscope.operators import staging as S
 from lendscope.sources.tables import RawTables
@@ -24,9 +25,10 @@ from lendscope.sources.tables import RawTables
 class Build:
     """All models of one build over one set of raw tables.
 
-    ``snapshot_date`` defaults to the latest date in the credit extract and
-    ``as_of`` (the date ages are counted to) defaults to the snapshot date, so
-    a rebuild of the same data gives the same result on any day.
+    ``snapshot_date`` and ``as_of`` (the date ages are counted to) both default
+    to the latest date in the credit extract, its reporting date, so a rebuild
+    of the same data gives the same result on any day, and the loan fact of an
+    older snapshot uses the same current customers as the latest one.
     """
 
     raw: RawTables
@@ -46,16 +48,25 @@ class Build:
 
     @cached_property
     def customers(self) -> DataFrame:
-        as_of = self.snapshot if self.as_of is None else S.as_date_column(self.as_of)
+        as_of = S.as_date_column(self.as_of, self.raw.credit)
         return S.clean_customers(self.raw.customers, as_of)
 
+    @cached_property
+    def current_credit(self) -> DataFrame:
+        """Credit rows of the snapshot date, latest version per loan, before the gate."""
+        return S.current_credit_rows(self.raw.credit, self.snapshot)
+
+    @cached_property
+    def _gated(self) -> tuple[DataFrame, DataFrame]:
+        return S.gate_loans(self.current_credit, self.rate_check)
+
     @cached_property
     def loans(self) -> DataFrame:
-        return S.clean_loans(self.raw.credit, self.snapshot, self.rate_check)
+        return S.shape_loans(self._gated[0])
 
     @cached_property
     def rejected(self) -> DataFrame:
-        return S.rejected_loans(self.raw.credit, self.snapshot, self.rate_check)
+        return self._gated[1]
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -69,6 +80,11 @@ class Build:
     def loan_facts_wide(self) -> DataFrame:
         return FT.loan_performance_wide(self.loans, self.sales, self.customers)
 
+    @cached_property
+    def state_rows(self) -> DataFrame:
+        """Per (loan_id, date) the distinct rows of the latest extraction, all dates."""
+        return S.credit_state_rows(self.raw.credit)
+
     @cached_property
     def loan_facts(self) -> DataFrame:
         return self.loan_facts_wide.select(*FT.LOAN_PERFORMANCE_COLUMNS)
@@ -88,3 +104,23 @@ class Build:
     @cached_property
     def report(self) -> DataFrame:
         return RP.satisfaction_report(self.survey_facts)
+
+    @cached_property
+    def checked_tables(self) -> dict[str, DataFrame]:
+        """Every table the quality suite checks, by the name the checks use."""
+        return {
+            "credit_snapshots": self.current_credit,
+            "customer_records": self.raw.customers,
+            "device_sales": self.raw.sales,
+            "nps_submissions": self.raw.surveys,
+            "clean_customers": self.customers,
+            "clean_loans": self.loans,
+            "clean_sales": self.sales,
+            "clean_surveys": self.surveys,
+            "loan_performance": self.loan_facts,
+            "survey_analysis": self.survey_facts,
+        }
+
+    @cached_property
+    def quality(self) -> DataFrame:
+        return Q.quality_suite(self.checked_tables, self.loans, self.loan_facts, self.queue)

@@ -9,9 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendscope.operators import approx as AP
 from lendscope.operators import collections as C
+from lendscope.operators import facts as FT
+from lendscope.operators import forecast as FC
+from lendscope.operators import graph as G
+from lendscope.operators import portfolio as PF
+from lendscope.operators import quality as Q
 from lendscope.operators import reports as RP
+from lendscope.operators import sales as SL
 from lendscope.operators import staging as S
+from lendscope.operators import state as ST
+from lendscope.operators import surveys as SV
+from lendscope.operators import text as TX
 from lendscope.plans.build import Build
 from lendscope.sources.tables import read_raw
 
@@ -110,3 +120,204 @@ def summary_by_product_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def summary_by_demographics_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures per age group and income bracket."""
     return RP.summary_by_demographics(_build(spark, source_dir).survey_facts)
+
+
+# ------------------------------------------------------------------ quality
+
+def quality_suite_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 29 data checks with their failure counts."""
+    return _build(spark, source_dir).quality
+
+
+def duplicate_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every repeated key value of the tables declared unique."""
+    return Q.duplicate_keys(_build(spark, source_dir).checked_tables)
+
+
+def null_required_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every required column."""
+    return Q.null_required_values(_build(spark, source_dir).checked_tables)
+
+
+def score_out_of_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Survey scores outside 0-10, as delivered and after staging."""
+    b = _build(spark, source_dir)
+    return Q.score_out_of_range(b.raw.surveys, b.surveys)
+
+
+def orphan_loan_refs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and survey loan keys missing from the valid loans."""
+    b = _build(spark, source_dir)
+    return Q.orphan_loan_refs(b.sales, b.surveys, b.loans)
+
+
+def queue_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open delinquent loans missing from the collections queue."""
+    b = _build(spark, source_dir)
+    return Q.queue_coverage(b.loan_facts, b.queue)
+
+
+# ---------------------------------------------------------- credit history
+
+def portfolio_by_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Portfolio size, balance, arrears and PAR30 per month-end."""
+    return PF.portfolio_by_snapshot(_build(spark, source_dir).state_rows)
+
+
+def delinquency_roll_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-to-month bucket transitions."""
+    b = _build(spark, source_dir)
+    return PF.delinquency_roll_rates(b.raw.credit, b.state_rows)
+
+
+def vintage_delinquency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delinquency by sale-month cohort and months on book."""
+    return PF.vintage_delinquency(_build(spark, source_dir).state_rows)
+
+
+def delinquency_threshold_crossings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First snapshot past 30, 60 and 90 days for each loan."""
+    return PF.threshold_crossings(_build(spark, source_dir).state_rows)
+
+
+def extract_timeliness_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late, restated and repeated credit rows per snapshot date."""
+    return PF.extract_timeliness(read_raw(spark, source_dir, "credit_snapshots"))
+
+
+def restated_snapshots_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit positions restated after first delivery."""
+    return PF.restated_snapshots(read_raw(spark, source_dir, "credit_snapshots"))
+
+
+def arrears_concentration_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of arrears held by the worst 1% and 10% of loan rows."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return PF.arrears_concentration(_build(spark, source_dir).loans, partitions=parts)
+
+
+def roll_rate_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six-month projection of loans per delinquency bucket."""
+    return FC.roll_rate_forecast(read_raw(spark, source_dir, "credit_snapshots"))
+
+
+def survey_loan_state_asof_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each response with its loan's state at the last snapshot before it."""
+    b = _build(spark, source_dir)
+    return ST.state_as_of(b.surveys, b.state_rows)
+
+
+# ---------------------------------------------------------------- sales
+
+def first_payment_default_by_seller_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-payment-default share of each seller's financed loans."""
+    b = _build(spark, source_dir)
+    return SL.first_payment_default_by_seller(b.sales, b.raw.credit)
+
+
+def seller_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-seller volume, returns, markup and delinquency."""
+    b = _build(spark, source_dir)
+    return SL.seller_scorecard(b.sales, b.loan_facts)
+
+
+def product_risk_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan performance by brand, price tier and loan term."""
+    return SL.product_risk_matrix(_build(spark, source_dir).loan_facts_wide)
+
+
+def return_rates_by_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rate and days to return per handset model."""
+    return SL.return_rates_by_model(_build(spark, source_dir).sales)
+
+
+def markup_by_term_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Financing markup statistics per loan term."""
+    return SL.markup_by_term(_build(spark, source_dir).sales)
+
+
+def collections_workload_by_action_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Queue rows, loans, arrears and priority per recommended action."""
+    return C.workload_by_action(_build(spark, source_dir).queue_latest_survey)
+
+
+# -------------------------------------------------------------- surveys
+
+def nps_monthly_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net promoter score per month of submission."""
+    return SV.nps_monthly_trend(_build(spark, source_dir).surveys)
+
+
+def nps_by_delinquency_bucket_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net promoter score by the lateness of the respondent's loan."""
+    return SV.nps_by_delinquency_bucket(_build(spark, source_dir).survey_facts)
+
+
+def channel_preference_by_segment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Preferred contact channel shares per customer segment."""
+    return SV.channel_preference_by_segment(_build(spark, source_dir).survey_facts)
+
+
+def repeat_respondents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Respondents who answered more than once."""
+    return SV.repeat_respondents(_build(spark, source_dir).surveys)
+
+
+def double_submissions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answers submitted twice under different submission ids."""
+    return SV.double_submissions(read_raw(spark, source_dir, "nps_submissions"))
+
+
+def survey_coverage_by_bucket_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans per delinquency bucket with any survey feedback."""
+    b = _build(spark, source_dir)
+    return SV.survey_coverage_by_bucket(b.loan_facts, b.surveys)
+
+
+def demographic_loan_risk_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan delinquency and affordability by age group and income bracket."""
+    return SV.demographic_loan_risk(_build(spark, source_dir).loan_facts)
+
+
+def app_usage_vs_repayment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repayment and satisfaction by app usage and issue count."""
+    return SV.app_usage_vs_repayment(_build(spark, source_dir).survey_facts)
+
+
+def household_links_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans grouped into households through shared survey respondents."""
+    return G.household_links(_build(spark, source_dir).surveys)
+
+
+# ------------------------------------------------------------- free text
+
+def reason_word_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 most frequent reason words per NPS category."""
+    return TX.reason_word_counts(_build(spark, source_dir).surveys, 50)
+
+
+def reason_topics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each reason topic is mentioned per NPS category."""
+    return TX.reason_topics(_build(spark, source_dir).surveys)
+
+
+def survey_review_sample_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A seeded sample of 200 usable reasons per NPS category for review."""
+    return TX.survey_review_sample(_build(spark, source_dir).surveys, 200, seed=7)
+
+
+# ----------------------------------------------------------- approximate
+
+def approx_respondents_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct respondents per month."""
+    return AP.approx_respondents_by_month(_build(spark, source_dir).surveys)
+
+
+def approx_dpd_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate days-past-due percentiles per risk category."""
+    return AP.approx_dpd_quantiles(_build(spark, source_dir).loan_facts)
+
+
+def approx_top_sellers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers with at least 1% of financed sales, from heavy-hitter summaries."""
+    return AP.approx_top_sellers(_build(spark, source_dir).sales)
