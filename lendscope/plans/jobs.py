@@ -22,7 +22,13 @@ from lendscope.operators import staging as S
 from lendscope.operators import state as ST
 from lendscope.operators import surveys as SV
 from lendscope.operators import text as TX
+from lendscope.plans import history as H
+from lendscope.plans import refresh as R
 from lendscope.plans.build import Build
+from lendscope.schemas import CREDIT_SNAPSHOTS, CUSTOMER_RECORDS
+from lendscope.sources.landing import land_credit_extract
+from lendscope.sources.store import VersionedTable, fresh_location
+from lendscope.sources.survey_export import load_survey_export
 from lendscope.sources.tables import read_raw
 
 
@@ -321,3 +327,51 @@ def approx_dpd_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_top_sellers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sellers with at least 1% of financed sales, from heavy-hitter summaries."""
     return AP.approx_top_sellers(_build(spark, source_dir).sales)
+
+
+# ------------------------------------------------- stored and merged outputs
+
+def load_credit_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the credit extract as a typed, de-duplicated table partitioned by date."""
+    run = fresh_location(spark, "load_credit_extract")
+    return land_credit_extract(spark, read_raw(spark, source_dir, "credit_snapshots"),
+                               f"{run}/table", f"{run}/quarantine")
+
+
+def load_survey_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the legacy survey CSV export into typed survey rows."""
+    run = fresh_location(spark, "load_survey_export")
+    return load_survey_export(read_raw(spark, source_dir, "survey_export_lines"),
+                              f"{run}/table", f"{run}/quarantine")
+
+
+def credit_state_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the credit extract into a stored current-state table and return it."""
+    store = VersionedTable(spark, fresh_location(spark, "credit_state"), CREDIT_SNAPSHOTS)
+    ST.merge_into(store, read_raw(spark, source_dir, "credit_snapshots"),
+                  lambda batch, current: ST.credit_state(batch, current))
+    return store.read()
+
+
+def customer_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge customer record versions into a stored current-customer table and return it."""
+    store = VersionedTable(spark, fresh_location(spark, "customer_state"), CUSTOMER_RECORDS)
+    ST.merge_into(store, read_raw(spark, source_dir, "customer_records"),
+                  lambda batch, current: ST.customer_state(batch, current))
+    return store.read()
+
+
+def loan_performance_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loan fact of every snapshot date, stored partitioned by date."""
+    history = H.loan_performance_history(_build(spark, source_dir))
+    return H.write_history(history, fresh_location(spark, "loan_performance_history"))
+
+
+def nightly_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every output in dependency order and report row counts.
+
+    Failed data checks are reported in the stored quality table rather than
+    raised, so the counts of a run over data with known defects still return.
+    """
+    return R.nightly_refresh(spark, source_dir, fresh_location(spark, "nightly_refresh"),
+                             fail_on_checks=False)
