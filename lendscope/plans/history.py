@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendscope.operators import facts as FT
 from lendscope.operators import staging as S
 from lendscope.plans.build import Build
-from lendscope.sources.store import list_children
+from lendscope.sources.store import list_children, mark_complete
 
 HISTORY_COLUMNS = (
     "loan_id", "snapshot_date", "outstanding_balance", "total_paid", "total_due_today",
@@ -58,4 +58,5 @@ def write_history(history: DataFrame, path: str, dates: list[str] | None = None,
             todo = todo.filter(~F.col("snapshot_date").cast("string").isin(*done))
     (todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
+    mark_complete(spark, path)
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)

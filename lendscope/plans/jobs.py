@@ -8,6 +8,7 @@ Jobs that must also store their result take an output location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.operators import approx as AP
 from lendscope.operators import collections as C
@@ -25,11 +26,12 @@ from lendscope.operators import text as TX
 from lendscope.plans import history as H
 from lendscope.plans import refresh as R
 from lendscope.plans.build import Build
-from lendscope.schemas import CREDIT_SNAPSHOTS, CUSTOMER_RECORDS
+from lendscope.schemas import CREDIT_SNAPSHOTS, CUSTOMER_RECORDS, RAW_TABLES
 from lendscope.sources.landing import land_credit_extract
 from lendscope.sources.store import VersionedTable, fresh_location
 from lendscope.sources.survey_export import load_survey_export
 from lendscope.sources.tables import read_raw
+from lendscope.streaming import jobs as SJ
 
 
 def _build(spark: SparkSession, source_dir: str) -> Build:
@@ -375,3 +377,55 @@ def nightly_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     return R.nightly_refresh(spark, source_dir, fresh_location(spark, "nightly_refresh"),
                              fail_on_checks=False)
+
+
+# -------------------------------------------------------------- streaming
+
+def _stream_run(spark: SparkSession, name: str) -> SJ.StreamRun:
+    root = fresh_location(spark, name)
+    return SJ.StreamRun(checkpoint=f"{root}/checkpoint", output=f"{root}/output")
+
+
+def _table_stream(spark: SparkSession, source_dir: str, name: str):
+    return SJ.read_stream(spark, f"{source_dir.rstrip('/')}/{name}*.parquet", RAW_TABLES[name])
+
+
+def stream_survey_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream survey responses into a cleaned, de-duplicated survey table."""
+    run = _stream_run(spark, "stream_survey_ingest")
+    SJ.survey_ingest(_table_stream(spark, source_dir, "nps_submissions"), run)
+    return spark.read.parquet(run.output).select(*FT.SURVEY_COLUMNS)
+
+
+def stream_credit_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the credit extract into the current credit state per loan."""
+    run = _stream_run(spark, "stream_credit_state")
+    SJ.credit_state_stream(_table_stream(spark, source_dir, "credit_snapshots"), run)
+    return VersionedTable(spark, run.output, CREDIT_SNAPSHOTS).read()
+
+
+def stream_delinquency_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the credit extract into one alert per loan and days-past-due threshold."""
+    run = _stream_run(spark, "stream_delinquency_alerts")
+    SJ.delinquency_alert_stream(_table_stream(spark, source_dir, "credit_snapshots"), run)
+    return VersionedTable(spark, f"{run.output}/alerts").read().select(
+        "loan_id", "threshold", "first_date", "days_past_due_then")
+
+
+def stream_monthly_nps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream survey responses into a running monthly net promoter score."""
+    run = _stream_run(spark, "stream_monthly_nps")
+    SJ.monthly_nps_stream(_table_stream(spark, source_dir, "nps_submissions"), run)
+    return VersionedTable(spark, run.output).read().select(
+        "month", "responses", "promoters", "passives", "detractors", "nps", "avg_score")
+
+
+def stream_collections_queue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream credit rows and survey responses and keep the collections queue published."""
+    run = _stream_run(spark, "stream_collections_queue")
+    _, _, queue = SJ.collections_queue_stream(
+        _table_stream(spark, source_dir, "credit_snapshots"),
+        _table_stream(spark, source_dir, "nps_submissions"),
+        read_raw(spark, source_dir, "customer_records"),
+        read_raw(spark, source_dir, "device_sales"), run)
+    return queue.read().orderBy(F.desc("collections_priority_score"), F.asc("loan_id"))

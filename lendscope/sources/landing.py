@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.schemas import CREDIT_SNAPSHOTS
-from lendscope.sources.store import _fs, is_complete
+from lendscope.sources.store import is_complete, mark_complete, remove_own
 
 
 def split_credit_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -41,12 +41,12 @@ def land_credit_extract(spark: SparkSession, batch: DataFrame, table_path: str,
         touched = good.select("date").distinct()
         merged = stored.join(touched, "date", "left_semi").select(*good.columns).unionByName(good)
     merged = merged.distinct()
-    staging = f"{table_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    staging = f"{table_path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path))
-    fs, path, _ = _fs(spark, staging)
-    fs.delete(path, True)  # the staging copy made above, in this run
+    remove_own(spark, staging)
+    mark_complete(spark, table_path)
     return read_credit_table(spark, table_path)
 
 

@@ -85,6 +85,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Write the _SUCCESS marker for a table written by several jobs (such as a merge)."""
+    fs, hpath, jvm = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    if not fs.exists(hpath):
+        fs.create(hpath, True).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (staging copies only)."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, hpath, _ = _fs(spark, path)
