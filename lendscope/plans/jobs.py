@@ -15,6 +15,7 @@ from lendscope.operators import collections as C
 from lendscope.operators import facts as FT
 from lendscope.operators import forecast as FC
 from lendscope.operators import graph as G
+from lendscope.operators import models as MD
 from lendscope.operators import portfolio as PF
 from lendscope.operators import quality as Q
 from lendscope.operators import reports as RP
@@ -28,7 +29,7 @@ from lendscope.plans import refresh as R
 from lendscope.plans.build import Build
 from lendscope.schemas import CREDIT_SNAPSHOTS, CUSTOMER_RECORDS, RAW_TABLES
 from lendscope.sources.landing import land_credit_extract
-from lendscope.sources.store import VersionedTable, fresh_location
+from lendscope.sources.store import VersionedTable, fresh_location, publish_table
 from lendscope.sources.survey_export import load_survey_export
 from lendscope.sources.tables import read_raw
 from lendscope.streaming import jobs as SJ
@@ -429,3 +430,35 @@ def stream_collections_queue_job(spark: SparkSession, source_dir: str) -> DataFr
         read_raw(spark, source_dir, "customer_records"),
         read_raw(spark, source_dir, "device_sales"), run)
     return queue.read().orderBy(F.desc("collections_priority_score"), F.asc("loan_id"))
+
+
+# ---------------------------------------------------------------- models
+
+def delinquency_risk_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score open loans for > 30 days past due three months on; model trained to 2024-12-31."""
+    b = _build(spark, source_dir)
+    root = fresh_location(spark, "delinquency_risk_model")
+    _, scores = MD.delinquency_risk_model(b.state_rows, b.sales, b.customers,
+                                          cutoff="2024-12-31", model_path=f"{root}/model")
+    return publish_table(scores, f"{root}/scores")
+
+
+def cure_propensity_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score overdue loans for being current at the next month-end."""
+    b = _build(spark, source_dir)
+    root = fresh_location(spark, "cure_propensity_model")
+    _, scores = MD.cure_propensity_model(b.state_rows, b.sales, b.customers, b.surveys,
+                                         cutoff="2024-12-31", model_path=f"{root}/model")
+    return publish_table(scores, f"{root}/scores")
+
+
+def detractor_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every scored survey response for being a detractor."""
+    _, scores, _ = MD.detractor_model(_build(spark, source_dir).survey_facts)
+    return scores
+
+
+def customer_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment loans at the latest date by repayment behaviour, price and demographics."""
+    b = _build(spark, source_dir)
+    return MD.customer_clusters(b.state_rows, b.sales, b.customers)
