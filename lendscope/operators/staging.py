@@ -193,6 +193,14 @@ def repair_survey_fields(surveys: DataFrame) -> DataFrame:
     })
 
 
+CLEAN_SURVEY_COLUMNS = (
+    "submission_id", "respondent_id", "loan_id", "submitted_at", "nps_score", "nps_category",
+    "main_reason", "improvement_suggestion", "is_happy_with_device", "is_happy_with_service",
+    "experienced_payment_delay", "had_support_difficulty", "has_battery_issue", "uses_app",
+    "preferred_contact_channel", "total_issues_count",
+)
+
+
 def clean_surveys(surveys: DataFrame, promoter_min: int = 9, passive_min: int = 7,
                   app_pattern: str = "%satisfied%") -> DataFrame:
     """Scored responses: repaired, one row per submission, categorised, with flags."""

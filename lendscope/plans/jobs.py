@@ -395,7 +395,7 @@ def stream_survey_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream survey responses into a cleaned, de-duplicated survey table."""
     run = _stream_run(spark, "stream_survey_ingest")
     SJ.survey_ingest(_table_stream(spark, source_dir, "nps_submissions"), run)
-    return spark.read.parquet(run.output).select(*FT.SURVEY_COLUMNS)
+    return spark.read.parquet(run.output).select(*S.CLEAN_SURVEY_COLUMNS)
 
 
 def stream_credit_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
