@@ -18,6 +18,7 @@ from lendscope.operators import facts as FT
 from lendscope.operators import quality as Q
 from lendscope.operators import reports as RP
 from lendscope.operators import staging as S
+from lendscope.sources.store import ensure_checkpoint_dir, has_checkpoint_dir
 from lendscope.sources.tables import RawTables
 
 
@@ -37,6 +38,7 @@ class Build:
     rate_check: str = "amount"
     promoter_min: int = 9
     passive_min: int = 7
+    materialize: bool = False
 
     @classmethod
     def from_source(cls, spark: SparkSession, source_dir: str, **params) -> "Build":
@@ -78,7 +80,16 @@ class Build:
 
     @cached_property
     def loan_facts_wide(self) -> DataFrame:
-        return FT.loan_performance_wide(self.loans, self.sales, self.customers)
+        """The loan fact with loan_term. With ``materialize`` it is computed once and
+        checkpointed into the cluster's checkpoint folder, because the survey fact
+        and the collections queue both read it and Spark would otherwise build it
+        twice (each branch prunes it to other columns, so no shuffle is reused).
+        Without a checkpoint folder in the session the plan is used as it is."""
+        wide = FT.loan_performance_wide(self.loans, self.sales, self.customers)
+        if self.materialize and has_checkpoint_dir(wide.sparkSession):
+            ensure_checkpoint_dir(wide.sparkSession)
+            wide = wide.checkpoint()
+        return wide
 
     @cached_property
     def state_rows(self) -> DataFrame:

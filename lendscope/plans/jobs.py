@@ -35,8 +35,14 @@ from lendscope.sources.tables import read_raw
 from lendscope.streaming import jobs as SJ
 
 
-def _build(spark: SparkSession, source_dir: str) -> Build:
-    return Build.from_source(spark, source_dir)
+def _build(spark: SparkSession, source_dir: str, materialize: bool = False) -> Build:
+    return Build.from_source(spark, source_dir, materialize=materialize)
+
+
+def _shared_facts_build(spark: SparkSession, source_dir: str) -> Build:
+    """A build whose loan fact is checkpointed, for outputs that read it twice
+    (directly and through the survey fact)."""
+    return _build(spark, source_dir, materialize=True)
 
 
 # ------------------------------------------------------------------ staging
@@ -88,22 +94,22 @@ def survey_analysis_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def collections_queue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open overdue loans ranked for collections."""
-    return _build(spark, source_dir).queue
+    return _shared_facts_build(spark, source_dir).queue
 
 
 def collections_queue_latest_survey_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The collections queue with each loan's most recent survey only."""
-    return _build(spark, source_dir).queue_latest_survey
+    return _shared_facts_build(spark, source_dir).queue_latest_survey
 
 
 def distinct_queue_loans_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct loans in the collections queue."""
-    return C.distinct_queue_loans(_build(spark, source_dir).queue)
+    return C.distinct_queue_loans(_shared_facts_build(spark, source_dir).queue)
 
 
 def top_priority_loans_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Today's call list: the 100 most urgent collections cases."""
-    return C.top_priority_loans(_build(spark, source_dir).queue_latest_survey, 100)
+    return C.top_priority_loans(_shared_facts_build(spark, source_dir).queue_latest_survey, 100)
 
 
 def satisfaction_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,7 +141,7 @@ def summary_by_demographics_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def quality_suite_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 29 data checks with their failure counts."""
-    return _build(spark, source_dir).quality
+    return _shared_facts_build(spark, source_dir).quality
 
 
 def duplicate_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,7 +168,7 @@ def orphan_loan_refs_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def queue_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open delinquent loans missing from the collections queue."""
-    b = _build(spark, source_dir)
+    b = _shared_facts_build(spark, source_dir)
     return Q.queue_coverage(b.loan_facts, b.queue)
 
 
@@ -247,7 +253,7 @@ def markup_by_term_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def collections_workload_by_action_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Queue rows, loans, arrears and priority per recommended action."""
-    return C.workload_by_action(_build(spark, source_dir).queue_latest_survey)
+    return C.workload_by_action(_shared_facts_build(spark, source_dir).queue_latest_survey)
 
 
 # -------------------------------------------------------------- surveys

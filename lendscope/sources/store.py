@@ -46,6 +46,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(configured)
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """True when the session names a checkpoint folder."""
+    return bool(spark.sparkContext.getCheckpointDir()
+                or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of job ``name``."""
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex}"
