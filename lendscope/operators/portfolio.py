@@ -207,3 +207,41 @@ def arrears_concentration(loans: DataFrame, shares=(1, 10), partitions: int = 64
     return out.select(F.col("top_percent").cast("int").alias("top_percent"), "top_rows",
                       top_arrears.alias("top_arrears"),
                       exact_round_ratio(top_arrears * 100, F.col("total"), 2).alias("top_share_pct"))
+
+
+DELINQUENT_BUCKETS = ("1-30", "31-60", "61-90", "91-120", "121+")
+
+
+def cure_rate_by_bucket(roll_rates: DataFrame) -> DataFrame:
+    """Per month and delinquent bucket: loans, those back to Current a month later, and the rate."""
+    out = (roll_rates.filter(F.col("from_bucket").isin(*DELINQUENT_BUCKETS))
+           .groupBy("from_date", "from_bucket").agg(
+               F.sum("loans").alias("loans"),
+               F.sum(F.when(F.col("to_bucket") == "Current", F.col("loans")).otherwise(0))
+               .alias("cured_loans")))
+    return out.select(F.col("from_date").alias("snapshot_date"), F.col("from_bucket").alias("bucket"),
+                      F.col("loans").cast("bigint").alias("loans"),
+                      F.col("cured_loans").cast("bigint").alias("cured_loans"),
+                      share2("cured_loans", "loans").alias("cure_pct"))
+
+
+def payment_curve_by_vintage(state: DataFrame) -> DataFrame:
+    """Mean payment completion by sale-month cohort and months on book.
+
+    Each state row contributes its own completion percentage (paid / due,
+    rounded to two places, rows with nothing due skipped); the curve is their
+    exact mean, so vintages can be compared month by month.
+    """
+    mob = ((F.year("date") * 12 + F.month("date"))
+           - (F.year("sale_date") * 12 + F.month("sale_date"))).cast("int")
+    rows = state.select(F.date_format("sale_date", "yyyy-MM").alias("cohort"),
+                        mob.alias("months_on_book"), "loan_id",
+                        pct("total_paid", "total_due_today").cast("decimal(38,6)").alias("_c"))
+    per_loan = rows.groupBy("cohort", "months_on_book", "loan_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("_c").alias("_s"), F.count("_c").alias("_n"))
+    out = per_loan.groupBy("cohort", "months_on_book").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("_rows").alias("state_rows"),
+        F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
+    return out.select("cohort", "months_on_book", F.col("loans").cast("bigint").alias("loans"),
+                      F.col("state_rows").cast("bigint").alias("state_rows"),
+                      exact_round_ratio("_s", "_n").alias("avg_completion_pct"))

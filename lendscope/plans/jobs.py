@@ -211,6 +211,17 @@ def arrears_concentration_job(spark: SparkSession, source_dir: str) -> DataFrame
     return PF.arrears_concentration(_build(spark, source_dir).loans, partitions=parts)
 
 
+def cure_rate_by_bucket_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of delinquent loans in each bucket that are current a month later."""
+    b = _build(spark, source_dir)
+    return PF.cure_rate_by_bucket(PF.delinquency_roll_rates(b.raw.credit, b.state_rows))
+
+
+def payment_curve_by_vintage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean payment completion by sale-month cohort and months on book."""
+    return PF.payment_curve_by_vintage(_build(spark, source_dir).state_rows)
+
+
 def roll_rate_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six-month projection of loans per delinquency bucket."""
     return FC.roll_rate_forecast(read_raw(spark, source_dir, "credit_snapshots"))
