@@ -91,7 +91,7 @@ def _classifier(features: list[str], categorical: tuple[str, ...] = ()) -> Pipel
     stages += [VectorAssembler(inputCols=imputed + encoded, outputCol="raw_features",
                                handleInvalid="keep"),
                StandardScaler(inputCol="raw_features", outputCol="features"),
-               LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+               LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
                                   regParam=0.001)]
     return Pipeline(stages=stages)
 
