@@ -11,6 +11,7 @@ executor recomputes at most those rounds.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ def loan_components(edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("loan_id", F.col("loan_id").alias("label")).distinct()
+    cached = None
     rounds = 0
     while True:
         rounds += 1
@@ -41,8 +43,14 @@ def loan_components(edges: DataFrame) -> DataFrame:
         updated = (labels.join(pulled, "loan_id", "left")
                    .select("loan_id", F.least("label", F.coalesce("new_label", "label"))
                            .alias("label"), (F.col("new_label") < F.col("label")).alias("_moved")))
-        updated = updated.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else updated.cache()
-        changed = updated.filter(F.col("_moved")).limit(1).count()
+        if rounds % CHECKPOINT_EVERY == 0:
+            updated = updated.checkpoint()
+        else:
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = updated.filter(F.col("_moved")).count()
+        if cached is not None:
+            cached.unpersist()
+        cached = updated if rounds % CHECKPOINT_EVERY != 0 else None
         labels = updated.select("loan_id", "label")
         if changed == 0:
             return labels
