@@ -135,3 +135,18 @@ class Build:
     @cached_property
     def quality(self) -> DataFrame:
         return Q.quality_suite(self.checked_tables, self.loans, self.loan_facts, self.queue)
+
+
+PUBLISHED_MODELS = {
+    "clean_customers": "customers", "clean_loans": "loans", "clean_sales": "sales",
+    "clean_surveys": "surveys", "loan_performance": "loan_facts",
+    "survey_analysis": "survey_facts", "collections_queue": "queue",
+    "satisfaction_report": "report",
+}
+
+
+def publish_views(build: Build) -> list[str]:
+    """Expose the build's models as temporary views for SQL users; returns the view names."""
+    for view, attr in PUBLISHED_MODELS.items():
+        getattr(build, attr).createOrReplaceTempView(view)
+    return list(PUBLISHED_MODELS)

@@ -60,3 +60,23 @@ def read_credit_table(spark: SparkSession, table_path: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """A headed CSV file read with a declared schema; an empty field is NULL."""
     return spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE")
+
+
+def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A survey CSV export read in its true field order (submission time third, loan key fourth).
+
+    The header's names are ignored in favour of the declared order; a line
+    that stops after 13 fields gets a NULL preferred channel. Columns come out
+    in the order of the survey input table, with no received time.
+    """
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    from lendscope.sources.survey_export import EXPORT_FIELD_ORDER
+
+    schema = StructType([StructField(n, IntegerType() if n == "nps_score" else StringType())
+                         for n in EXPORT_FIELD_ORDER])
+    raw = spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE", escape='"',
+                         enforceSchema=True)
+    from lendscope.schemas import SURVEY_ANSWER_FIELDS
+
+    return raw.select(*SURVEY_ANSWER_FIELDS)

@@ -56,3 +56,32 @@ def test_landing_is_idempotent(spark, scratch):
     assert sorted((r.loan_id, r.date) for r in stored.collect()) == [("A", d1), ("C", d2)]
     assert stored.columns == CREDIT_SNAPSHOTS.fieldNames()
     assert spark.read.parquet(quarantine).count() == 2
+
+
+def test_survey_csv_file_true_order_and_short_lines(spark, scratch):
+    from lendscope.sources.landing import read_survey_csv
+    # A survey file made up for the test: time third, loan key fourth, one short line.
+    text = "\n".join([HEADER,
+                      'S1,R1,2025-01-02 10:00,L1,7,"a, b",,Yes,No,Yes,No,No,Yes,App',
+                      "S2,R2,2025-01-03 11:00,L2,9,None,N/A,Yes,No,Yes,No,No,Yes"]) + "\n"
+    path = f"{scratch}/nps.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    rows = {r.submission_id: r for r in read_survey_csv(spark, path).collect()}
+    assert rows["S1"].loan_id == "L1" and rows["S1"].submitted_at == "2025-01-02 10:00"
+    assert rows["S1"].main_reason == "a, b" and rows["S1"].nps_score == 7
+    assert rows["S2"].preferred_channel is None and rows["S2"].improvement_suggestion == "N/A"
+
+
+def test_sql_functions_and_views(spark, sf001):
+    from lendscope.functions.sql import register_sql_functions
+    from lendscope.plans.build import Build, publish_views
+    register_sql_functions(spark)
+    names = publish_views(Build.from_source(spark, sf001))
+    assert "collections_queue" in names
+    row = spark.sql("SELECT nps_category(8) AS a, nps_category(8, 8, 6) AS b, "
+                    "nps_category(NULL) AS c, risk_category(61) AS d").first()
+    assert (row.a, row.b, row.c, row.d) == ("Passive", "Promoter", "No Response", "Medium Risk")
+    n = spark.sql("SELECT count(*) FROM survey_analysis WHERE nps_category = "
+                  "nps_category(nps_score)").first()[0]
+    assert n == spark.table("survey_analysis").count()
