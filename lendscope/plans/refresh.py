@@ -3,9 +3,10 @@
 Each output is stored under one run folder in dependency order: the landed
 extract and parsed survey export, the four staging models, the two fact
 tables, the collections queue, the satisfaction report and last the quality
-report. A step whose output is already complete (Spark's _SUCCESS marker) is
-not run again, so a refresh restarted after a stop resumes where it stopped
-and finishes with the same outputs. Downstream steps read the stored upstream
+report; rejected credit rows go to a quarantine table and double survey
+submissions to a review table beside them. A step whose output is already
+complete (Spark's _SUCCESS marker) is not run again, so a refresh restarted
+after a stop resumes where it stopped and finishes with the same outputs. Downstream steps read the stored upstream
 tables, which also cuts each step's lineage at the step before it.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lendscope.operators import quality as Q
+from lendscope.operators.surveys import double_submissions
 from lendscope.plans.build import Build
 from lendscope.sources.landing import land_credit_extract, read_credit_table
 from lendscope.sources.store import is_complete
@@ -80,6 +82,11 @@ def nightly_refresh(spark: SparkSession, source_dir: str, run_dir: str, snapshot
         setattr(b, attr, stored)
         out[name] = stored
 
+    # Side outputs for review: rejected credit rows and double survey submissions.
+    _stored(spark, f"{run}/quarantine/rejected_loans", lambda: b.rejected)
+    _stored(spark, f"{run}/review/double_submissions",
+            lambda: double_submissions(read_raw(spark, source_dir, "nps_submissions")))
+
     counts = [(name, int(out[name].count())) for name in OUTPUT_ORDER]
     if fail_on_checks:
         Q.raise_on_failures(out["quality_suite"])

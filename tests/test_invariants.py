@@ -99,3 +99,27 @@ def test_product_groups_need_three_responses_and_null_groups_stay(spark):
     report = RP.satisfaction_report(spark.createDataFrame(rows, schema)).collect()
     product = [(r.category, r["count"]) for r in report if r.analysis_type == "Product-Price"]
     assert sorted(product, key=str) == sorted([("Other - Premium", 3), (None, 3)], key=str)
+
+
+def test_history_rebuilds_one_date_only(spark, sf001, scratch):
+    import os
+
+    from lendscope.plans import history as H
+    b = Build.from_source(spark, sf001)
+    path = f"{scratch}/history"
+    stored = H.write_history(H.loan_performance_history(b), path,
+                             dates=["2025-02-28", "2025-03-31"])
+    assert sorted(H.stored_dates(spark, path)) == ["2025-02-28", "2025-03-31"]
+    feb = f"{path}/snapshot_date=2025-02-28"
+    before = {f: os.path.getmtime(os.path.join(feb, f)) for f in os.listdir(feb)}
+    H.write_history(H.loan_performance_history(b), path, dates=["2025-03-31"])
+    after = {f: os.path.getmtime(os.path.join(feb, f)) for f in os.listdir(feb)}
+    assert before == after
+    assert stored.columns == list(H.HISTORY_COLUMNS)
+    march = (spark.read.parquet(path).select(*H.HISTORY_COLUMNS)
+             .filter(F.col("snapshot_date") == dt.date(2025, 3, 31)))
+    single = b.loan_facts.select(*H.HISTORY_COLUMNS)
+    assert sorted(map(str, march.collect())) == sorted(map(str, single.collect()))
+    resumed = H.write_history(H.loan_performance_history(b), path)
+    assert resumed.select("snapshot_date").distinct().count() == \
+        b.raw.credit.select("date").distinct().count()
