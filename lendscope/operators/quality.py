@@ -155,17 +155,54 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _long(parts)
 
 
+def _table_checks(table: DataFrame, checks: list[Check]) -> DataFrame:
+    """(check_name, failures) for all unique, not_null and accepted checks of one table.
+
+    One pass: when the table has a uniqueness check on column k, rows are
+    first aggregated per value of k (combined map-side), carrying the other
+    checks' failing-row counts, and a second aggregation totals them; a
+    NULL k forms one group whose row count is the not_null failure count.
+    """
+    unique = [c for c in checks if c.test == "unique"]
+    others = [c for c in checks if c.test != "unique"]
+
+    def bad(c: Check):
+        col = F.col(c.column)
+        return col.isNull() if c.test == "not_null" else col.isNotNull() & ~col.isin(*SCORE_SCALE)
+
+    if unique:
+        key = unique[0].column
+        level1 = table.groupBy(F.col(key).alias("_k")).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.sum(F.when(bad(c), 1).otherwise(0)).alias(f"_b{i}") for i, c in enumerate(others)])
+        totals = level1.agg(
+            F.sum(F.when(F.col("_k").isNotNull() & (F.col("_n") > 1), 1).otherwise(0)).alias("_u"),
+            *[F.sum(f"_b{i}").alias(f"_b{i}") for i in range(len(others))])
+        pairs = [(unique[0].name, F.col("_u"))]
+    else:
+        totals = table.agg(*[F.sum(F.when(bad(c), 1).otherwise(0)).alias(f"_b{i}")
+                             for i, c in enumerate(others)])
+        pairs = []
+    pairs += [(c.name, F.col(f"_b{i}")) for i, c in enumerate(others)]
+    stacked = F.stack(F.lit(len(pairs)),
+                      *[x for name, value in pairs for x in (F.lit(name), value.cast("bigint"))])
+    return totals.select(stacked.alias("check_name", "failures"))
+
+
 def quality_suite(tables: dict[str, DataFrame], clean_loans: DataFrame, loan_facts: DataFrame,
                   queue: DataFrame) -> DataFrame:
     """29 rows (check_name, failures, passed) in the suite's order.
 
     ``tables`` maps each checked table name to its DataFrame; the credit
-    checks run over the current rows of the loan model before its gate.
+    checks run over the current rows of the loan model before its gate. Each
+    table is scanned once for all of its unique, not_null and accepted
+    checks; reference checks are anti joins and coverage uses the queue.
     """
-    parts = _row_count_checks(tables, [c for c in SUITE if c.test in ("not_null", "accepted")])
-    for c in checks_of("unique"):
-        n = repeated_values(tables[c.table], c.column).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(n.select(F.lit(c.name).alias("check_name"), "failures"))
+    by_table: dict[str, list[Check]] = {}
+    for c in SUITE:
+        if c.test in ("unique", "not_null", "accepted"):
+            by_table.setdefault(c.table, []).append(c)
+    parts = [_table_checks(tables[t], checks) for t, checks in by_table.items()]
     for c in checks_of("related"):
         orphans = tables[c.table].filter(F.col(c.column).isNotNull()).join(
             clean_loans.select(F.col("loan_id").alias("_k")).distinct(),
