@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions import rules as R
 from lendscope.functions.numeric import exact_round_ratio
+from lendscope.operators.joins import left_join_skew_safe
 
 CLOSED_STATUSES = ("Closed - Paid", "Closed - Written Off")
 QUEUE_SURVEY_COLUMNS = ("nps_category", "nps_score", "customer_segment", "total_issues_count")
@@ -50,7 +51,7 @@ def collections_queue(loan_facts: DataFrame, survey_facts: DataFrame) -> DataFra
     """
     surveys = survey_facts.filter(F.col("loan_id").isNotNull()).select(
         "loan_id", *QUEUE_SURVEY_COLUMNS)
-    joined = collectable_loans(loan_facts).join(surveys, "loan_id", "left")
+    joined = left_join_skew_safe(collectable_loans(loan_facts), surveys, "loan_id")
     return order_queue(score_queue(joined))
 
 

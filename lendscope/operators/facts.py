@@ -3,9 +3,7 @@
 All joins are left equi-joins on the exact ``loan_id``. Every input grows with
 the number of loans, so no side is broadcast by hint; adaptive execution turns
 a join into a broadcast only when runtime statistics prove a side small, and
-splits skewed partitions otherwise. Both joins of the loan fact use the same
-key, so the second reuses the first's hash partitioning without a new shuffle
-of the loan side.
+splits skewed partitions otherwise.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions import rules as R
 from lendscope.functions.numeric import pct
+from lendscope.operators.joins import left_join_skew_safe
 
 SALE_COLUMNS = ("sale_date", "cash_price", "loan_price", "financing_markup", "markup_percentage",
                 "product_name", "product_brand", "price_tier", "seller_name", "seller_type",
@@ -42,7 +41,10 @@ def loan_performance_wide(loans: DataFrame, sales: DataFrame, customers: DataFra
     """
     sale_side = sales.filter(F.col("loan_id").isNotNull()).select("loan_id", *SALE_COLUMNS)
     customer_side = customers.select("loan_id", *CUSTOMER_COLUMNS)
-    joined = (loans.join(sale_side, "loan_id", "left")
+    # Sales may hold many rows for one loan (a group account), so that join is
+    # written to let adaptive execution split a hot key; customers are one
+    # version per loan after version selection, so a plain left join suffices.
+    joined = (left_join_skew_safe(loans, sale_side, "loan_id")
               .join(customer_side, "loan_id", "left"))
     return joined.select(
         "*",
@@ -80,7 +82,7 @@ def survey_analysis(surveys: DataFrame, loan_facts: DataFrame) -> DataFrame:
     """
     loan_side = loan_facts.select("loan_id", F.col("sale_date").alias("_sale_date"),
                                   *LOAN_CONTEXT_COLUMNS)
-    joined = surveys.select(*SURVEY_COLUMNS).join(loan_side, "loan_id", "left")
+    joined = left_join_skew_safe(surveys.select(*SURVEY_COLUMNS), loan_side, "loan_id")
     return joined.select(
         *SURVEY_COLUMNS, *LOAN_CONTEXT_COLUMNS,
         R.days_since_purchase("_sale_date", "submitted_at").alias("days_since_purchase"),

@@ -1,0 +1,23 @@
+"""Join helpers that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on ``key``, written so that a hot key on the right is split.
+
+    Adaptive execution can split a skewed partition on either side of an inner
+    join, but not on the non-preserved side of an outer join. So the matches
+    come from an inner join, and the left rows without a partner from an anti
+    join against the right side's distinct keys (a hot key is one row there),
+    with the right side's columns NULL.
+    """
+    matched = left.join(right, key, "inner")
+    keys = right.select(key).distinct()
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields
+             if f.name != key]
+    unmatched = left.join(keys, key, "left_anti").select(*left.columns, *empty)
+    return matched.unionByName(unmatched)
