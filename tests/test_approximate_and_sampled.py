@@ -103,3 +103,59 @@ def test_survey_export_loads(spark, sf001):
     assert parsed.count() + rejected.count() == data_lines
     assert parsed.filter(F.col("loan_id").rlike("^[0-9]{4}-")).count() == 0
     assert os.path.basename(sf001)
+
+
+def test_roll_rate_forecast_matches_python_matrix_power(spark, sf001):
+    from lendscope.operators import portfolio as PF
+    from lendscope.operators.staging import credit_state_rows
+    from lendscope.sources.tables import read_raw
+    credit = read_raw(spark, sf001, "credit_snapshots")
+    state = credit_state_rows(credit)
+    roll = [tuple(r) for r in PF.delinquency_roll_rates(credit, state).select(
+        "from_date", "from_bucket", "to_bucket", "loans").collect()]
+    recent = sorted({r[0] for r in roll})[-6:]
+    moved, leaving = {}, {}
+    for d, i, j, n in roll:
+        if d in recent:
+            moved[(i, j)] = moved.get((i, j), 0) + n
+            leaving[i] = leaving.get(i, 0) + n
+    latest = credit.agg(F.max("date")).first()[0]
+    start = {}
+    for r in PF.single_state_buckets(state).filter(F.col("date") == latest).collect():
+        start[r.bucket] = start.get(r.bucket, 0) + 1
+    buckets = {i for i, _ in moved} | {j for _, j in moved} | set(start) | {"Exited"}
+    v = {b: float(start.get(b, 0)) for b in buckets}
+    want = {}
+    for h in range(1, 7):
+        nxt = {b: 0.0 for b in buckets}
+        for b, x in v.items():
+            if b in leaving:
+                for (i, j), n in moved.items():
+                    if i == b:
+                        nxt[j] += x * n / leaving[i]
+            else:
+                nxt[b] += x
+        v = nxt
+        for b, x in v.items():
+            want[(h, b)] = x
+    got = {(r.horizon, r.bucket): r.projected_loans
+           for r in jobs.roll_rate_forecast_job(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_reason_topics_match_python_keywords(spark, sf001):
+    import re
+    surveys = Build.from_source(spark, sf001).surveys
+    rows = surveys.filter(F.col("main_reason").isNotNull()).select(
+        "nps_category", "main_reason").collect()
+    want = {}
+    for r in rows:
+        words = set(w for w in re.split(r"[^\w]+|_", r.main_reason.lower()) if w)
+        for topic, kws in TX.TOPIC_KEYWORDS.items():
+            key = (topic, r.nps_category)
+            want.setdefault(key, 0)
+            if words & set(kws):
+                want[key] += 1
+    got = {(r.topic, r.nps_category): r.responses for r in TX.reason_topics(surveys).collect()}
+    assert got == want
