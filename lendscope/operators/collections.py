@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions import rules as R
 from lendscope.functions.numeric import exact_round_ratio
-from lendscope.operators.joins import left_join_skew_safe
+from lendscope.operators.joins import left_join
 
 CLOSED_STATUSES = ("Closed - Paid", "Closed - Written Off")
 QUEUE_SURVEY_COLUMNS = ("nps_category", "nps_score", "customer_segment", "total_issues_count")
@@ -43,15 +43,17 @@ def order_queue(queue: DataFrame) -> DataFrame:
     return queue.orderBy(F.desc("collections_priority_score"), F.asc("loan_id"))
 
 
-def collections_queue(loan_facts: DataFrame, survey_facts: DataFrame) -> DataFrame:
+def collections_queue(loan_facts: DataFrame, survey_facts: DataFrame,
+                      split_hot_keys: bool = False) -> DataFrame:
     """Open overdue loans joined to every matching survey row, scored and ordered.
 
     A loan with n matching survey rows appears n times, as the queue is
     defined; see ``collections_queue_latest_survey`` for one row per loan row.
+    ``split_hot_keys`` is set when one loan holds very many survey rows.
     """
     surveys = survey_facts.filter(F.col("loan_id").isNotNull()).select(
         "loan_id", *QUEUE_SURVEY_COLUMNS)
-    joined = left_join_skew_safe(collectable_loans(loan_facts), surveys, "loan_id")
+    joined = left_join(collectable_loans(loan_facts), surveys, "loan_id", split_hot_keys)
     return order_queue(score_queue(joined))
 
 

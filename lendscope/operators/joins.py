@@ -5,6 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this on the non-preserved side of a left join is
+# treated as hot; the default keeps any one task's share of a join small.
+HOT_KEY_ROWS = 1_000_000
+
+
+def max_rows_per_key(df: DataFrame, key: str) -> int:
+    """The largest number of rows any non-NULL value of ``key`` holds (0 when empty).
+
+    One aggregation over the key column alone, combined map-side: the check
+    that decides whether a join needs the hot-key form.
+    """
+    top = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+           .agg(F.max("n")).first()[0])
+    return int(top or 0)
+
 
 def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left`` LEFT JOIN ``right`` on ``key``, written so that a hot key on the right is split.
@@ -13,7 +28,8 @@ def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFram
     join, but not on the non-preserved side of an outer join. So the matches
     come from an inner join, and the left rows without a partner from an anti
     join against the right side's distinct keys (a hot key is one row there),
-    with the right side's columns NULL.
+    with the right side's columns NULL. The left side is read twice, so this
+    form is used only when a hot key was found.
     """
     matched = left.join(right, key, "inner")
     keys = right.select(key).distinct()
@@ -21,3 +37,10 @@ def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFram
              if f.name != key]
     unmatched = left.join(keys, key, "left_anti").select(*left.columns, *empty)
     return matched.unionByName(unmatched)
+
+
+def left_join(left: DataFrame, right: DataFrame, key: str, split_hot_keys: bool = False) -> DataFrame:
+    """A left equi-join; with ``split_hot_keys`` in the form that lets a hot right key be split."""
+    if split_hot_keys:
+        return left_join_skew_safe(left, right, key)
+    return left.join(right, key, "left")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.operators import collections as C
 from lendscope.operators import facts as FT
+from lendscope.operators.joins import HOT_KEY_ROWS, max_rows_per_key
 from lendscope.operators import quality as Q
 from lendscope.operators import reports as RP
 from lendscope.operators import staging as S
@@ -39,6 +40,7 @@ class Build:
     promoter_min: int = 9
     passive_min: int = 7
     materialize: bool = False
+    hot_key_rows: int = HOT_KEY_ROWS
 
     @classmethod
     def from_source(cls, spark: SparkSession, source_dir: str, **params) -> "Build":
@@ -78,6 +80,16 @@ class Build:
     def surveys(self) -> DataFrame:
         return S.clean_surveys(self.raw.surveys, self.promoter_min, self.passive_min)
 
+    @cached_property
+    def sales_have_hot_loan(self) -> bool:
+        """Whether one loan holds more sales rows than ``hot_key_rows`` (one cheap job)."""
+        return max_rows_per_key(self.raw.sales.select("loan_id"), "loan_id") > self.hot_key_rows
+
+    @cached_property
+    def surveys_have_hot_loan(self) -> bool:
+        """Whether one loan holds more survey rows than ``hot_key_rows`` (one cheap job)."""
+        return max_rows_per_key(self.raw.surveys.select("loan_id"), "loan_id") > self.hot_key_rows
+
     @cached_property
     def loan_facts_wide(self) -> DataFrame:
         """The loan fact with loan_term. With ``materialize`` it is computed once and
@@ -85,7 +97,8 @@ class Build:
         and the collections queue both read it and Spark would otherwise build it
         twice (each branch prunes it to other columns, so no shuffle is reused).
         Without a checkpoint folder in the session the plan is used as it is."""
-        wide = FT.loan_performance_wide(self.loans, self.sales, self.customers)
+        wide = FT.loan_performance_wide(self.loans, self.sales, self.customers,
+                                        self.sales_have_hot_loan)
         if self.materialize and has_checkpoint_dir(wide.sparkSession):
             ensure_checkpoint_dir(wide.sparkSession)
             wide = wide.checkpoint()
@@ -102,11 +115,12 @@ class Build:
 
     @cached_property
     def survey_facts(self) -> DataFrame:
-        return FT.survey_analysis(self.surveys, self.loan_facts)
+        return FT.survey_analysis(self.surveys, self.loan_facts, self.sales_have_hot_loan)
 
     @cached_property
     def queue(self) -> DataFrame:
-        return C.collections_queue(self.loan_facts, self.survey_facts)
+        return C.collections_queue(self.loan_facts, self.survey_facts,
+                                   self.surveys_have_hot_loan or self.sales_have_hot_loan)
 
     @cached_property
     def queue_latest_survey(self) -> DataFrame:

@@ -31,7 +31,8 @@ def loan_performance_history(build: Build) -> DataFrame:
     """Loan facts of every snapshot date; rows of one date equal that date's loan fact."""
     accepted, _ = S.gate_loans(build.state_rows, build.rate_check)
     loans = S.shape_loans(accepted)
-    wide = FT.loan_performance_wide(loans, build.sales, build.customers)
+    wide = FT.loan_performance_wide(loans, build.sales, build.customers,
+                                    build.sales_have_hot_loan)
     return wide.select(*HISTORY_COLUMNS)
 
 

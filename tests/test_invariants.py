@@ -123,3 +123,16 @@ def test_history_rebuilds_one_date_only(spark, sf001, scratch):
     resumed = H.write_history(H.loan_performance_history(b), path)
     assert resumed.select("snapshot_date").distinct().count() == \
         b.raw.credit.select("date").distinct().count()
+
+
+def test_hot_key_join_form_gives_the_same_rows(spark, sf001):
+    plain = Build.from_source(spark, sf001)
+    split = Build.from_source(spark, sf001, hot_key_rows=1)
+    assert not plain.sales_have_hot_loan and split.sales_have_hot_loan
+    assert split.surveys_have_hot_loan
+
+    def rows(df):
+        return sorted(tuple(map(str, r)) for r in df.collect())
+    assert rows(split.loan_facts) == rows(plain.loan_facts)
+    assert rows(split.survey_facts) == rows(plain.survey_facts)
+    assert rows(split.queue) == rows(plain.queue)
