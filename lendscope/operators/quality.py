@@ -115,30 +115,16 @@ def _long(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _row_count_checks(tables: dict[str, DataFrame], checks: list[Check]) -> list[DataFrame]:
-    """not_null and accepted counts: one aggregation pass per table."""
-    by_table: dict[str, list[Check]] = {}
+def _by_table(checks: list[Check]) -> dict[str, list[Check]]:
+    grouped: dict[str, list[Check]] = {}
     for c in checks:
-        by_table.setdefault(c.table, []).append(c)
-    out = []
-    for table, group in by_table.items():
-        aggs = []
-        for i, c in enumerate(group):
-            col = F.col(c.column)
-            bad = col.isNull() if c.test == "not_null" else col.isNotNull() & ~col.isin(*SCORE_SCALE)
-            aggs.append(F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias(f"_n{i}"))
-        counts = tables[table].agg(*aggs)
-        stacked = F.stack(F.lit(len(group)),
-                          *[x for i, c in enumerate(group) for x in (F.lit(c.name), F.col(f"_n{i}"))])
-        out.append(counts.select(stacked.alias("check_name", "failures")))
-    return out
+        grouped.setdefault(c.table, []).append(c)
+    return grouped
 
 
 def null_required_values(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per required column: (check_table, check_column, null_rows)."""
-    parts = []
-    for df in _row_count_checks(tables, checks_of("not_null")):
-        parts.append(df)
+    parts = [_table_checks(tables[t], cs) for t, cs in _by_table(checks_of("not_null")).items()]
     names = F.split(F.col("check_name"), r"\.")
     return _long(parts).select(names[0].alias("check_table"), names[1].alias("check_column"),
                                F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
@@ -198,11 +184,8 @@ def quality_suite(tables: dict[str, DataFrame], clean_loans: DataFrame, loan_fac
     table is scanned once for all of its unique, not_null and accepted
     checks; reference checks are anti joins and coverage uses the queue.
     """
-    by_table: dict[str, list[Check]] = {}
-    for c in SUITE:
-        if c.test in ("unique", "not_null", "accepted"):
-            by_table.setdefault(c.table, []).append(c)
-    parts = [_table_checks(tables[t], checks) for t, checks in by_table.items()]
+    counted = [c for c in SUITE if c.test in ("unique", "not_null", "accepted")]
+    parts = [_table_checks(tables[t], checks) for t, checks in _by_table(counted).items()]
     for c in checks_of("related"):
         orphans = tables[c.table].filter(F.col(c.column).isNotNull()).join(
             clean_loans.select(F.col("loan_id").alias("_k")).distinct(),
