@@ -21,6 +21,18 @@ def max_rows_per_key(df: DataFrame, key: str) -> int:
     return int(top or 0)
 
 
+def max_rows_per_key_of(tables: dict[str, DataFrame], key: str) -> dict[str, int]:
+    """``max_rows_per_key`` for several tables at once, in a single Spark job."""
+    parts = [df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+             .agg(F.max("n").alias("n")).select(F.lit(name).alias("table"), "n")
+             for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = {r["table"]: int(r["n"] or 0) for r in union.collect()}
+    return {name: found.get(name, 0) for name in tables}
+
+
 def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left`` LEFT JOIN ``right`` on ``key``, written so that a hot key on the right is split.
 

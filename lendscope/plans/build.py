@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.operators import collections as C
 from lendscope.operators import facts as FT
-from lendscope.operators.joins import HOT_KEY_ROWS, max_rows_per_key
+from lendscope.operators.joins import HOT_KEY_ROWS, max_rows_per_key_of
 from lendscope.operators import quality as Q
 from lendscope.operators import reports as RP
 from lendscope.operators import staging as S
@@ -80,15 +80,21 @@ class Build:
     def surveys(self) -> DataFrame:
         return S.clean_surveys(self.raw.surveys, self.promoter_min, self.passive_min)
 
+    @cached_property
+    def _rows_per_loan(self) -> dict[str, int]:
+        """The most rows any loan holds in sales and in surveys, measured in one job."""
+        return max_rows_per_key_of({"sales": self.raw.sales, "surveys": self.raw.surveys},
+                                   "loan_id")
+
     @cached_property
     def sales_have_hot_loan(self) -> bool:
-        """Whether one loan holds more sales rows than ``hot_key_rows`` (one cheap job)."""
-        return max_rows_per_key(self.raw.sales.select("loan_id"), "loan_id") > self.hot_key_rows
+        """Whether one loan holds more sales rows than ``hot_key_rows``."""
+        return self._rows_per_loan["sales"] > self.hot_key_rows
 
     @cached_property
     def surveys_have_hot_loan(self) -> bool:
-        """Whether one loan holds more survey rows than ``hot_key_rows`` (one cheap job)."""
-        return max_rows_per_key(self.raw.surveys.select("loan_id"), "loan_id") > self.hot_key_rows
+        """Whether one loan holds more survey rows than ``hot_key_rows``."""
+        return self._rows_per_loan["surveys"] > self.hot_key_rows
 
     @cached_property
     def loan_facts_wide(self) -> DataFrame:
