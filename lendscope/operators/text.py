@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope.functions.numeric import share2
+
 SCORED_CATEGORIES = ("Promoter", "Passive", "Detractor")
 WORD_SEPARATOR = r"[^\p{L}\p{Nd}]+"
 
@@ -87,7 +89,7 @@ def reason_topics(surveys: DataFrame) -> DataFrame:
     return long.select(
         "topic", "nps_category", F.col("responses").cast("bigint").alias("responses"),
         F.col("_with_reason").cast("bigint").alias("responses_with_reason"),
-        F.expr("round(100 * responses / _with_reason, 2)").cast("double").alias("share_pct"))
+        share2("responses", "_with_reason").alias("share_pct"))
 
 
 def survey_review_sample(surveys: DataFrame, per_category: int = 200, seed: int = 7) -> DataFrame:
