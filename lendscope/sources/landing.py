@@ -50,6 +50,34 @@ def land_credit_extract(spark: SparkSession, batch: DataFrame, table_path: str,
     return read_credit_table(spark, table_path)
 
 
+def merge_state_rows(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
+    """Merge credit rows into a date-partitioned table of state rows and return the table.
+
+    State rows are, per (loan_id, date), the distinct rows with the latest
+    extracted_at. Only the dates present in the batch are rewritten, each as
+    the state rows of what was stored plus what arrived, so the cost of a
+    batch follows the dates it touches, not the length of the history.
+    Merging the same rows again changes nothing.
+    """
+    from lendscope.operators.versions import latest_version_rows
+
+    rows = batch.select(*CREDIT_SNAPSHOTS.fieldNames()).filter(
+        F.col("loan_id").isNotNull() & F.col("date").isNotNull())
+    merged = rows
+    if is_complete(spark, table_path):
+        stored = spark.read.schema(CREDIT_SNAPSHOTS).parquet(table_path)
+        touched = rows.select("date").distinct()
+        merged = stored.join(touched, "date", "left_semi").select(*rows.columns).unionByName(rows)
+    merged = latest_version_rows(merged, ["loan_id", "date"], "extracted_at")
+    staging = f"{table_path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path))
+    remove_own(spark, staging)
+    mark_complete(spark, table_path)
+    return read_credit_table(spark, table_path)
+
+
 def read_credit_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The landed extract with its columns in delivery order."""
     return spark.read.parquet(table_path).select(*CREDIT_SNAPSHOTS.fieldNames())

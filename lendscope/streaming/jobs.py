@@ -9,7 +9,9 @@ table, so a restart after a stop resumes without losing or repeating rows:
 * the current credit state, the delinquency alerts and the running monthly
   NPS merge each micro-batch into a versioned table whose snapshot number is
   the batch id, so a batch replayed after a failure rewrites its own
-  snapshot from the previous one and changes nothing twice;
+  snapshot from the previous one and changes nothing twice; the alerts'
+  state rows are a date-partitioned table where a batch rewrites only the
+  dates it touches, and a replay merges to the same rows;
 * the collections queue lands both streams and republishes the queue after
   every batch.
 
@@ -30,7 +32,7 @@ from lendscope.operators.facts import loan_performance, survey_analysis
 from lendscope.operators.portfolio import threshold_crossings
 from lendscope.operators.surveys import nps_monthly_trend
 from lendscope.schemas import CREDIT_SNAPSHOTS, NPS_SUBMISSIONS
-from lendscope.sources.landing import land_credit_extract, read_credit_table
+from lendscope.sources.landing import land_credit_extract, merge_state_rows, read_credit_table
 from lendscope.sources.store import VersionedTable, is_complete, list_children
 
 STREAM_QUEUE_COLUMNS = ("loan_id", "snapshot_date", "collections_priority_score",
@@ -93,20 +95,19 @@ def delinquency_alert_stream(credit_stream: DataFrame, run: StreamRun, once: boo
     """Alert once per loan and threshold; late or restated rows correct earlier alerts.
 
     Each batch merges its rows into the stored state rows (latest version per
-    loan and date), recomputes the crossings of the loans it touched and
-    replaces those loans' alerts.
+    loan and date, partitioned by date so only touched dates are rewritten),
+    recomputes the crossings of the loans it touched from their state rows,
+    and replaces those loans' alerts in a versioned alert table whose
+    snapshot number is the batch id.
     """
     spark = credit_stream.sparkSession
-    state_store = VersionedTable(spark, f"{run.output}/state_rows", CREDIT_SNAPSHOTS)
+    state_path = f"{run.output}/state_rows"
     alert_store = VersionedTable(spark, f"{run.output}/alerts")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         rows = batch.select(*CREDIT_SNAPSHOTS.fieldNames())
-        prev_state = state_store.read(version - 1) if version > 1 else None
-        state = ST.merge_latest(prev_state, rows, ["loan_id", "date"], ["extracted_at"])
-        state_store.commit(state, version)
-        state = state_store.read(version)
+        state = merge_state_rows(spark, rows, state_path)
         touched = rows.select("loan_id").distinct()
         fresh = threshold_crossings(state.join(touched, "loan_id", "left_semi"))
         prev = alert_store.read(version - 1) if version > 1 else None

@@ -85,3 +85,25 @@ def test_sql_functions_and_views(spark, sf001):
     n = spark.sql("SELECT count(*) FROM survey_analysis WHERE nps_category = "
                   "nps_category(nps_score)").first()[0]
     assert n == spark.table("survey_analysis").count()
+
+
+def test_state_row_merge_is_idempotent_and_touches_only_batch_dates(spark, scratch):
+    import os
+
+    from lendscope.sources.landing import merge_state_rows
+
+    def row(loan, date, ext, dpd):
+        return (loan, date, 1, D("1"), D("1"), D("1"), dpd, D("1"), D("0"), "x", "x", "Active",
+                dt.date(2024, 1, 1), D("1"), D("1"), ext)
+    d1, d2 = dt.date(2025, 1, 31), dt.date(2025, 2, 28)
+    e1, e2 = dt.datetime(2025, 2, 1), dt.datetime(2025, 2, 9)
+    path = f"{scratch}/state"
+    merge_state_rows(spark, spark.createDataFrame([row("A", d1, e1, 5), row("A", d2, e1, 9)],
+                                                  CREDIT_SNAPSHOTS), path)
+    jan = f"{path}/date=2025-01-31"
+    before = {f: os.path.getmtime(os.path.join(jan, f)) for f in os.listdir(jan)}
+    late = spark.createDataFrame([row("A", d2, e2, 40), row("A", d2, e1, 9)], CREDIT_SNAPSHOTS)
+    merge_state_rows(spark, late, path)
+    state = merge_state_rows(spark, late, path)
+    assert {f: os.path.getmtime(os.path.join(jan, f)) for f in os.listdir(jan)} == before
+    assert sorted((r.date, r.days_past_due) for r in state.collect()) == [(d1, 5), (d2, 40)]
