@@ -21,6 +21,7 @@ of its month or loan, as the reports require.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,11 +151,18 @@ def collections_queue_stream(credit_stream: DataFrame, surveys_stream: DataFrame
     credit_path = f"{run.output}/credit"
     surveys_path = f"{run.output}/surveys"
     queue_store = VersionedTable(spark, f"{run.output}/queue")
+    # Both streams' batch callbacks run in this process; one publish at a time
+    # keeps their snapshot numbers from colliding.
+    publishing = threading.Lock()
 
     def surveys_landed() -> bool:
         return any(n.startswith("batch=") for n in list_children(spark, surveys_path))
 
     def publish() -> None:
+        with publishing:
+            _publish()
+
+    def _publish() -> None:
         if not is_complete(spark, credit_path):
             return
         credit = read_credit_table(spark, credit_path)
