@@ -2,9 +2,11 @@
 
 Connected components of the bipartite loan-respondent graph are found by
 iterative minimum-label propagation, each round two joins and two
-aggregations on the edge list. Labels only decrease, so the loop ends when a
-round changes no label; the number of rounds follows the longest chain of
-links inside one household, not the data volume. Lineage is cut every few
+aggregations on the edge list, plus a pointer-jumping step that shortcuts
+chains of labels. Labels only decrease, so the loop ends when a round
+changes no label; with the shortcut the number of rounds grows with the
+logarithm of the longest chain of links inside one household, not with the
+data volume, and no round forms pairs of loans. Lineage is cut every few
 rounds with ``checkpoint()`` into the cluster's checkpoint folder, so a lost
 executor recomputes at most those rounds.
 """
@@ -40,9 +42,18 @@ def loan_components(edges: DataFrame) -> DataFrame:
                           .groupBy("respondent_id").agg(F.min("label").alias("rlabel")))
         pulled = (edges.join(per_respondent, "respondent_id")
                   .groupBy("loan_id").agg(F.min("rlabel").alias("new_label")))
-        updated = (labels.join(pulled, "loan_id", "left")
-                   .select("loan_id", F.least("label", F.coalesce("new_label", "label"))
-                           .alias("label"), (F.col("new_label") < F.col("label")).alias("_moved")))
+        stepped = (labels.join(pulled, "loan_id", "left")
+                   .select("loan_id", F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("new_label", "label")).alias("label")))
+        # Pointer jumping: take the label of the loan your label names. Labels
+        # are loan ids of the same component, so this only shortcuts chains,
+        # halving their length each round instead of advancing one hop.
+        hop = stepped.select(F.col("loan_id").alias("_via"), F.col("label").alias("_via_label"))
+        updated = (stepped.join(hop, stepped["label"] == hop["_via"], "left")
+                   .select("loan_id",
+                           F.least("label", F.coalesce("_via_label", "label")).alias("label"),
+                           "_old")
+                   .withColumn("_moved", F.col("label") < F.col("_old")).drop("_old"))
         if rounds % CHECKPOINT_EVERY == 0:
             updated = updated.checkpoint()
         else:

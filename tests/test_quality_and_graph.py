@@ -67,3 +67,14 @@ def test_households_match_union_find(spark):
     got = {r.loan_id: (r.household_id, r.household_loans, r.household_respondents)
            for r in G.household_links(surveys).collect()}
     assert got == union_find(set(edges))
+
+
+def test_long_chain_household_converges(spark):
+    # A chain of 64 loans linked through 63 respondents, in scrambled order.
+    edges = [(f"L{i:03d}", f"R{i:03d}") for i in range(63)] + \
+            [(f"L{i + 1:03d}", f"R{i:03d}") for i in range(63)]
+    random.Random(5).shuffle(edges)
+    surveys = spark.createDataFrame(edges, "loan_id string, respondent_id string")
+    got = {(r.household_id, r.household_loans, r.household_respondents)
+           for r in G.household_links(surveys).collect()}
+    assert got == {("L000", 64, 63)}
