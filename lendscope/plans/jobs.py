@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import approx as AP
 from lendscope.operators import collections as C
-from lendscope.operators import facts as FT
 from lendscope.operators import forecast as FC
 from lendscope.operators import graph as G
 from lendscope.operators import models as MD
