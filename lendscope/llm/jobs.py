@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.llm.html_text import main_text
 from lendscope.llm.impact_index import top_inner_products
+from lendscope.llm.language import identify_language, train_language_model
 from lendscope.llm.line_dedup import drop_repeated_lines
+from lendscope.llm.merge_dropout import segment
 from lendscope.llm.packing import pack_documents
+from lendscope.llm.quality import score_quality, train_quality_model
+from lendscope.llm.samples import fold
 from lendscope.llm.simhash import near_duplicate_classes
+from lendscope.llm.suffix_dedup import remove_repeated_bytes
 from lendscope.llm.vp_tree import nearest_vectors
 
 
@@ -44,3 +50,41 @@ def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     classes = near_duplicate_classes(_read(spark, source_dir, "documents"))
     return classes.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                           "component_id")
+
+
+def document_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels of four fifths of the ids."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = fold(folds=5) == 0
+    model = train_quality_model(docs.filter(~held_out), _read(spark, source_dir, "labels"))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_language_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's language, learned from two thirds of the ids."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold(folds=3) == 1
+    model = train_language_model(docs.filter(~held_out))
+    return (identify_language(docs.drop("lang"), model)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def repeated_bytes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    docs = remove_repeated_bytes(_read(spark, source_dir, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", size.alias("n_bytes"), (size - F.length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text(_read(spark, source_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def merge_dropout_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's piece ids under merge dropout, and whether they decode to its text."""
+    docs = segment(_read(spark, source_dir, "documents"))
+    return docs.select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.length("restored").alias("n_chars"),
+                       F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"))

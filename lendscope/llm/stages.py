@@ -7,11 +7,21 @@ the next stage's documents. All but the last return the columns of the documents
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from lendscope.llm.line_dedup import drop_repeated_lines
 from lendscope.llm.packing import pack_documents
+from lendscope.llm.quality import score_quality, train_quality_model
 from lendscope.llm.shared import stored
 from lendscope.llm.simhash import drop_near_duplicates
+from lendscope.llm.suffix_dedup import remove_repeated_bytes
+
+
+def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier rejects go; it learns from the labelled ones."""
+    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
+    return score_quality(docs, train_quality_model(docs, labels)).filter("predicted = 1").select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,14 +34,27 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return drop_near_duplicates(docs)
 
 
+def without_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Strings of 400 bytes that occur more than once go; of a character cut in two, nothing stays."""
+    @pandas_udf("string")
+    def readable(kept):
+        return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
+
+    left = remove_repeated_bytes(docs.withColumnsRenamed({c: f"own_{c}" for c in ("kept", "removed")}))
+    text = F.when(F.size("removed") > 0, readable("kept")).otherwise(F.col("text"))
+    return left.withColumn("text", text).drop("kept", "removed").toDF(*docs.columns)
+
+
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences, with their token ids."""
     return pack_documents(docs)
 
 
 STAGES = [
+    ("quality classifier", good_documents),
     ("line dedup", without_repeated_lines),
     ("simhash near-dedup", without_near_duplicates),
+    ("suffix-array dedup", without_repeated_bytes),
     ("packing", training_sequences),
 ]
 
