@@ -1,9 +1,9 @@
 """SentencePiece encoding with seeded merge dropout, and its decoding.
 
 Pieces of a merge-type vocabulary are built by joining neighbours, best merge first. Here each
-merge that comes off the agenda is skipped when a hash of seed, variant, word, place and merge falls
-below the dropout rate, so one text has many segmentations and any of them can be made again. Texts
-are dealt into a few variants by a hash of their content. Every segmentation decodes to the text.
+merge that comes off the agenda is skipped when a hash keyed by the seed and the word, taken for that
+merge and place, falls below the dropout rate. Every seed gives other segmentations, the same seed
+gives the same ones again, and all of them decode to the text.
 """
 
 from __future__ import annotations
@@ -23,10 +23,8 @@ from lendscope.llm.shared import text_of
 
 VOCABULARY = "piece_bpe_32k.model"
 DROPOUT = 0.1
-VARIANTS = 2
 _SPACE = "▁"
 _APART = "\0"
-_MIX = 0xD6E8FEB86659FD93
 _NEVER = 1 << 40
 _LONG_WORD = 200
 _WORD = re.compile(r" *[^ ]+| +")
@@ -46,24 +44,26 @@ class PieceCoder:
         self._byte = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
         self._bytes_of = {i: model.id_to_piece(i).replace(_SPACE, " ").encode() for i in plain}
         self._bytes_of |= {i: bytes([b]) for b, i in self._byte.items()}
-        self._below = int(dropout * (1 << 32))
+        self._below = round(dropout * 256)
         self._seed, self._remembered = seed, remembered
-        self._known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        self._known: dict[str, bytes] = {}
 
-    def _pieces(self, word: str, variant: int) -> list[str]:
-        from xxhash import xxh64_intdigest
+    def _pieces(self, word: str) -> list[str]:
+        from xxhash import xxh3_128_digest
 
         # A written U+2581 is kept from merging, so that it decodes as itself and not as a space.
-        parts = [_SPACE if c == " " else _APART + c if c == _SPACE else c for c in word]
+        parts = ([_SPACE if c == " " else _APART + c if c == _SPACE else c for c in word] if _SPACE in word
+                 else list(word.replace(" ", _SPACE)))
         order, below = self._order.get, self._below
-        key = xxh64_intdigest(word.encode("utf-8", "replace"), self._seed * VARIANTS + variant) if below else 0
+        # Which byte of the word's keyed hash decides on a merge depends on the merge and its place.
+        key = xxh3_128_digest(word.encode("utf-8", "replace"), self._seed)
         if len(parts) > _LONG_WORD:
             return self._long_pieces(parts, key)
         # The agenda holds the order of merging each part with the next one; the least goes first.
         agenda = [order(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
         while agenda and (rank := min(agenda)) < _NEVER:
             at = agenda.index(rank)
-            if (key ^ (rank << 32 | len(agenda) - at)) * _MIX >> 32 & 0xFFFFFFFF < below:
+            if key[rank + len(agenda) - at & 15] < below:
                 agenda[at] = _NEVER
                 continue
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
@@ -74,7 +74,7 @@ class PieceCoder:
                 agenda[at] = order(parts[at] + parts[at + 1], _NEVER)
         return parts
 
-    def _long_pieces(self, parts: list[str], key: int) -> list[str]:
+    def _long_pieces(self, parts: list[str], key: bytes) -> list[str]:
         """The same with a heap as agenda, whose cost hardly grows with the word."""
         after, before, agenda = [*range(1, len(parts) + 1)], [*range(-1, len(parts) - 1)], []
 
@@ -88,7 +88,7 @@ class PieceCoder:
             rank, i, j, joined = heappop(agenda)
             if not parts[i] or not parts[j] or parts[i] + parts[j] != joined:
                 continue  # one of the two has been merged meanwhile
-            if (key ^ (rank << 32 | i)) * _MIX >> 32 & 0xFFFFFFFF < self._below:
+            if key[rank + i & 15] < self._below:
                 continue
             parts[i], parts[j], after[i] = joined, "", after[j]
             if after[j] < len(parts):
@@ -97,9 +97,9 @@ class PieceCoder:
             propose(i, after[i])
         return [p for p in parts if p]
 
-    def _encoded(self, word: str, variant: int) -> bytes:
+    def _encoded(self, word: str) -> bytes:
         ids = array("i")
-        for piece in self._pieces(word, variant):
+        for piece in self._pieces(word):
             known = self._id.get(piece)
             if known is None:
                 ids.extend(self._byte[b] for b in piece[-1].encode("utf-8", "replace"))
@@ -107,15 +107,15 @@ class PieceCoder:
                 ids.append(known)
         return ids.tobytes()
 
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
+    def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text; the empty text has none."""
         if not text:
             return np.empty(0, np.int32)
-        known = self._known[variant]
+        known = self._known
 
         def new(word: str) -> bytes:
-            ids = self._encoded(word, variant)
-            if len(known) < self._remembered // VARIANTS and len(word) < 40:
+            ids = self._encoded(word)
+            if len(known) < self._remembered and len(word) < 40:
                 known[word] = ids
             return ids
 
@@ -144,14 +144,12 @@ def segment(docs: DataFrame, tokenizer_dir: str | None = None, dropout: float =
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                coded = [coder.encode(text.as_py(), variant.as_py())
-                         for text, variant in zip(part.column(1), part.column(2))]
+                coded = [coder.encode(text.as_py()) for text in part.column(1)]
                 ends = np.cumsum([0, *map(len, coded)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(coded)))
                 restored = pa.array([coder.decode(x.tolist()) for x in coded], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), ids, restored],
                                                  names=["doc_id", "ids", "restored"])
 
-    variant = F.pmod(F.xxhash64(text_of()), F.lit(VARIANTS))
-    return (docs.select(F.col("doc_id").cast("long"), text_of(), variant)
+    return (docs.select(F.col("doc_id").cast("long"), text_of())
             .mapInArrow(scan, "doc_id long, ids array<int>, restored string"))
