@@ -159,8 +159,8 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, most: int = SAMPLE_DOCUMENTS) -> LanguageModel | None:
     """A model learned from at most ``most`` rows of text and lang; None without any."""
-    sample = labelled_sample(docs.filter("lang is not null").select("doc_id", "text", "lang"), most).collect()
-    rows = [(r.text, r.lang) for r in sample]  # in hash order: languages alternate
+    sample = labelled_sample(docs, docs.selectExpr("doc_id", "lang as label"), most).collect()
+    rows = [(r.text, r.label) for r in sorted(sample)]
     return LanguageModel(sorted({x for _, x in rows})).fit(*map(list, zip(*rows))) if rows else None
 
 

@@ -101,9 +101,8 @@ class AttentionModel:
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> AttentionModel | None:
     """A model learned from at most ``most`` documents with a quality label; None without any."""
-    known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = labelled_sample(docs.select("doc_id", "text").join(known, "doc_id"), most)
-    rows = sorted((r.doc_id, r.text, r.quality) for r in chosen.collect())
+    known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
+    rows = sorted(map(tuple, labelled_sample(docs, known, most).collect()))
     if not rows:
         return None
     bags = [encode_passages(text) for _, text, _ in rows]
