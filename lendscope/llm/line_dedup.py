@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.shared import same_document, text_of
+from lendscope.llm.shared import join_document_facts, text_of
 
 WINDOW_LINES = 3
 
@@ -58,7 +58,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFram
     whole = docs.select(F.struct(*rest).alias("doc"), F.col("doc_id"),
                         F.xxhash64(text_of()).alias("text_key"))
     repeats = later_places(docs, window)
-    joined = (whole.join(repeats, same_document(whole, repeats), "left")
+    joined = (join_document_facts(whole, repeats, "left")
               .select("doc", "starts", F.split("doc.text", "\n", -1).alias("lines")))
     # What is kept lies between the end of one covered window and the start of the next.
     gaps = F.zip_with(

@@ -26,6 +26,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def same_document(left: DataFrame, right: DataFrame) -> Column:
-    """Join condition on (doc_id, text_key) that also matches a NULL doc_id with itself."""
-    return (left["doc_id"].eqNullSafe(right["doc_id"])) & (left["text_key"] == right["text_key"])
+def join_document_facts(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with ``facts`` on (doc_id, text_key), where a NULL doc_id matches itself."""
+    facts = facts.withColumnsRenamed({"doc_id": "fact_id", "text_key": "fact_key"})
+    same = F.col("doc_id").eqNullSafe(F.col("fact_id")) & (F.col("text_key") == F.col("fact_key"))
+    return docs.join(facts, same, how).drop("fact_id", "fact_key")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from lendscope.llm.components import component_labels
-from lendscope.llm.shared import checkpointed, same_document, text_of
+from lendscope.llm.shared import checkpointed, join_document_facts, text_of
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -179,5 +179,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS,
     kept = near_duplicate_classes(docs, shingle, max_bits).filter("is_kept").select("doc_id", "text_key")
     whole = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id",
                         F.xxhash64(text_of()).alias("text_key"))
-    return (whole.join(kept, same_document(whole, kept), "left_semi")
+    return (join_document_facts(whole, kept, "left_semi")
             .dropDuplicates(["doc_id", "text_key"]).select("doc.*"))

@@ -18,6 +18,11 @@ from lendscope.llm.simhash import drop_near_duplicates
 from lendscope.llm.suffix_dedup import remove_repeated_bytes
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, where there is one, as the length of the changed text."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier rejects go; it learns from the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
@@ -26,7 +31,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Later copies of repeated three-line passages go; the documents stay."""
-    return drop_repeated_lines(docs).select(*docs.columns)
+    return _measured(drop_repeated_lines(docs).select(*docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def without_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     left = remove_repeated_bytes(docs.withColumnsRenamed({c: f"own_{c}" for c in ("kept", "removed")}))
     text = F.when(F.size("removed") > 0, readable("kept")).otherwise(F.col("text"))
-    return left.withColumn("text", text).drop("kept", "removed").toDF(*docs.columns)
+    return _measured(left.withColumn("text", text).drop("kept", "removed").toDF(*docs.columns))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

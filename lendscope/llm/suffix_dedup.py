@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from lendscope.llm.column_bwt import repeated_windows
-from lendscope.llm.shared import checkpointed, same_document, stored, text_of
+from lendscope.llm.shared import checkpointed, join_document_facts, stored, text_of
 
 WINDOW_BYTES = 400
 #: Most segments ordered together by one task.
@@ -106,7 +106,7 @@ def _cut_out(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     wanted = kinds.groupBy("place.doc_id", "place.text_key").agg(F.collect_list(F.struct(
         "anchor", "kind", "n", "segments", "place.start", "place.before", "place.bytes")).alias("wanted"))
     texts = docs.select("doc_id", F.xxhash64(text_of()).alias("text_key"), text_of().cast("binary").alias("data"))
-    return (texts.join(wanted, same_document(texts, wanted)).select("data", F.explode("wanted").alias("w"))
+    return (join_document_facts(texts, wanted, "inner").select("data", F.explode("wanted").alias("w"))
             .select("w.anchor", "w.kind", "w.n", "w.segments", "w.before",
                     F.expr("substring(data, int(w.start) + 1, int(w.bytes))").alias("data")))
 
@@ -225,7 +225,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, collectio
     rest = [c for c in docs.columns if c not in ("kept", "removed")]
     whole = docs.select(F.struct(*rest).alias("doc"), "doc_id", F.xxhash64(text_of()).alias("text_key"),
                         text_of().cast("binary").alias("data"))
-    cut = (whole.join(spans, same_document(whole, spans), "left")
+    cut = (join_document_facts(whole, spans, "left")
            .withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<from: long, to: long>>"))))
     gaps = F.zip_with(F.concat(F.array(F.lit(0).cast("long")), F.col("spans.to")),
                       F.concat(F.col("spans.from"), F.array(F.length("data").cast("long"))),

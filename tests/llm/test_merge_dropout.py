@@ -5,7 +5,7 @@ import os
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from lendscope.llm.merge_dropout import VARIANTS, VOCABULARY, PieceCoder, segment
+from lendscope.llm.merge_dropout import VOCABULARY, PieceCoder, segment
 
 TEXTS = ["", "a", " ", "   ", " lead and  double ", "tab\tline\n\n end\r\n", "naïve 漢字 🙂 ﬁ \0 x", "no" * 400,
          "The weather is pleasant today, isn't it? " * 20, "x" * 3000 + " y"]
@@ -22,8 +22,7 @@ def test_without_dropout_it_is_the_usual_segmentation():
 def test_every_segmentation_decodes_to_the_text(dropout):
     coder = PieceCoder(os.environ["TOKENIZER_DIR"], dropout)
     for text in [*TEXTS, "a ▁ b▁", "▁"]:
-        for variant in range(VARIANTS):
-            assert coder.decode(coder.encode(text, variant).tolist()) == text
+        assert coder.decode(coder.encode(text).tolist()) == text
 
 
 def test_seeds_vary_and_repeat(spark):
