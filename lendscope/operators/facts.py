@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lendscope.functions import rules as R
 from lendscope.functions.numeric import pct
-from lendscope.operators.joins import left_join
 
 SALE_COLUMNS = ("sale_date", "cash_price", "loan_price", "financing_markup", "markup_percentage",
                 "product_name", "product_brand", "price_tier", "seller_name", "seller_type",
@@ -32,20 +31,16 @@ LOAN_PERFORMANCE_COLUMNS = (
 )
 
 
-def loan_performance_wide(loans: DataFrame, sales: DataFrame, customers: DataFrame,
-                          split_hot_keys: bool = False) -> DataFrame:
+def loan_performance_wide(loans: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The loan fact with every derived column plus the sale's loan_term.
 
     ``loans``, ``sales`` and ``customers`` are the cleaned tables. A loan with
     two sales appears twice; an unmatched side leaves its columns NULL (so an
-    unmatched loan has a NULL price tier, not Luxury). ``split_hot_keys`` is
-    set when one loan holds very many sales (see ``joins.max_rows_per_key``).
+    unmatched loan has a NULL price tier, not Luxury).
     """
     sale_side = sales.filter(F.col("loan_id").isNotNull()).select("loan_id", *SALE_COLUMNS)
     customer_side = customers.select("loan_id", *CUSTOMER_COLUMNS)
-    # Customers are one version per loan after version selection, so only the
-    # sales side can hold a hot key.
-    joined = (left_join(loans, sale_side, "loan_id", split_hot_keys)
+    joined = (loans.join(sale_side, "loan_id", "left")
               .join(customer_side, "loan_id", "left"))
     return joined.select(
         "*",
@@ -58,10 +53,9 @@ def loan_performance_wide(loans: DataFrame, sales: DataFrame, customers: DataFra
     )
 
 
-def loan_performance(loans: DataFrame, sales: DataFrame, customers: DataFrame,
-                     split_hot_keys: bool = False) -> DataFrame:
+def loan_performance(loans: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The loan fact table: one row per valid loan row and matching sale and customer."""
-    return (loan_performance_wide(loans, sales, customers, split_hot_keys)
+    return (loan_performance_wide(loans, sales, customers)
             .select(*LOAN_PERFORMANCE_COLUMNS))
 
 
@@ -78,17 +72,14 @@ LOAN_CONTEXT_COLUMNS = (
 )
 
 
-def survey_analysis(surveys: DataFrame, loan_facts: DataFrame,
-                    split_hot_keys: bool = False) -> DataFrame:
+def survey_analysis(surveys: DataFrame, loan_facts: DataFrame) -> DataFrame:
     """The survey fact table: each scored response with its loan's state and segment.
 
     Orphan responses stay, with NULL loan columns and the Standard segment.
-    A hot survey key sits on the preserved side, where adaptive execution
-    splits it; ``split_hot_keys`` handles a loan with very many fact rows.
     """
     loan_side = loan_facts.select("loan_id", F.col("sale_date").alias("_sale_date"),
                                   *LOAN_CONTEXT_COLUMNS)
-    joined = left_join(surveys.select(*SURVEY_COLUMNS), loan_side, "loan_id", split_hot_keys)
+    joined = surveys.select(*SURVEY_COLUMNS).join(loan_side, "loan_id", "left")
     return joined.select(
         *SURVEY_COLUMNS, *LOAN_CONTEXT_COLUMNS,
         R.days_since_purchase("_sale_date", "submitted_at").alias("days_since_purchase"),

@@ -29,11 +29,14 @@ def transition_matrix(roll_rates: DataFrame, recent_dates: int = 6) -> DataFrame
 def roll_rate_forecast(credit: DataFrame, horizons: int = 6, recent_dates: int = 6) -> DataFrame:
     """Projected loans per bucket for each of the next ``horizons`` month-ends."""
     state = credit_state_rows(credit)
-    roll = delinquency_roll_rates(credit, state)
+    # Both are a few rows per date or bucket; kept once, they spare every later
+    # step another pass over the extract.
+    ensure_checkpoint_dir(credit.sparkSession)
+    roll = delinquency_roll_rates(credit, state).checkpoint()
     p = transition_matrix(roll, recent_dates)
     single = single_state_buckets(state)
     latest = single.filter(F.col("date") == credit.select(F.max("date")).scalar())
-    start = latest.groupBy(F.col("bucket")).agg(F.count(F.lit(1)).cast("double").alias("loans"))
+    start = latest.groupBy(F.col("bucket")).agg(F.count(F.lit(1)).cast("double").alias("loans")).checkpoint()
     buckets = (p.select(F.col("from_bucket").alias("bucket"))
                .union(p.select(F.col("to_bucket").alias("bucket")))
                .union(start.select("bucket")).union(p.sparkSession.range(1).select(
@@ -46,7 +49,6 @@ def roll_rate_forecast(credit: DataFrame, horizons: int = 6, recent_dates: int =
     # The chain and start vector have one row per bucket (pair); checkpointing
     # them cuts the lineage back to the roll-rate aggregation, so the six
     # projection steps reuse them instead of recomputing it.
-    ensure_checkpoint_dir(credit.sparkSession)
     chain = p.unionByName(stay).checkpoint()
     buckets = buckets.checkpoint()
     v = buckets.join(start, "bucket", "left").select(

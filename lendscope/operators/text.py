@@ -31,9 +31,10 @@ TOPIC_KEYWORDS = {
 
 def reason_words(surveys: DataFrame) -> DataFrame:
     """(submission_id, nps_category, word) for every word of every non-NULL reason."""
-    words = F.split(F.lower("main_reason"), WORD_SEPARATOR)
+    words = F.split("main_reason", WORD_SEPARATOR)
     return (surveys.filter(F.col("main_reason").isNotNull())
             .select("submission_id", "nps_category", F.explode(words).alias("word"))
+            .withColumn("word", F.lower("word"))
             .filter(F.col("word") != ""))
 
 
@@ -66,7 +67,7 @@ def reason_word_counts(surveys: DataFrame, k: int = 50) -> DataFrame:
 
 def reason_topic_flags(surveys: DataFrame) -> DataFrame:
     """One row per response with a non-NULL reason and a boolean per topic."""
-    words = F.split(F.lower("main_reason"), WORD_SEPARATOR)
+    words = F.split("main_reason", WORD_SEPARATOR)
     flags = [F.arrays_overlap(words, F.array(*[F.lit(w) for w in kws])).alias(topic)
              for topic, kws in TOPIC_KEYWORDS.items()]
     return (surveys.filter(F.col("main_reason").isNotNull())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendscope.operators import facts as FT
 from lendscope.operators import staging as S
 from lendscope.plans.build import Build
-from lendscope.sources.store import list_children, mark_complete
+from lendscope.sources.store import is_complete, list_children, mark_complete
 
 HISTORY_COLUMNS = (
     "loan_id", "snapshot_date", "outstanding_balance", "total_paid", "total_due_today",
@@ -31,8 +31,7 @@ def loan_performance_history(build: Build) -> DataFrame:
     """Loan facts of every snapshot date; rows of one date equal that date's loan fact."""
     accepted, _ = S.gate_loans(build.state_rows, build.rate_check)
     loans = S.shape_loans(accepted)
-    wide = FT.loan_performance_wide(loans, build.sales, build.customers,
-                                    build.sales_have_hot_loan)
+    wide = FT.loan_performance_wide(loans, build.sales, build.customers)
     return wide.select(*HISTORY_COLUMNS)
 
 
@@ -47,13 +46,15 @@ def write_history(history: DataFrame, path: str, dates: list[str] | None = None,
     """Store history partitioned by snapshot_date and return the stored table.
 
     ``dates`` limits the write to those snapshot dates (a rebuild of one date
-    touches no other). With ``resume`` the dates already stored are skipped.
+    touches no other). With ``resume``, a run that was stopped skips the dates
+    it has stored; after a complete run every date is written anew, so late
+    restatements, sales and customer versions reach it.
     """
     spark = history.sparkSession
     todo = history
     if dates is not None:
         todo = todo.filter(F.col("snapshot_date").isin(*dates))
-    if resume and dates is None:
+    if resume and dates is None and not is_complete(spark, path):
         done = stored_dates(spark, path)
         if done:
             todo = todo.filter(~F.col("snapshot_date").cast("string").isin(*done))

@@ -1,8 +1,8 @@
 """Jobs: one function per published output, each taking (spark, source_dir).
 
 A job reads the raw tables under ``source_dir``, plans its output with the
-operators of this package and returns the DataFrame without executing it.
-Jobs that must also store their result take an output location.
+operators of this package and returns the DataFrame. Jobs that store their
+result take an output location and return the stored table.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from lendscope.plans import refresh as R
 from lendscope.plans.build import Build
 from lendscope.schemas import CREDIT_SNAPSHOTS, CUSTOMER_RECORDS, RAW_TABLES
 from lendscope.sources.landing import land_credit_extract
-from lendscope.sources.store import VersionedTable, fresh_location, publish_table
+from lendscope.sources.store import VersionedTable, fresh_location, publish_table, publish_view
 from lendscope.sources.survey_export import load_survey_export
 from lendscope.sources.tables import read_raw
 from lendscope.streaming import jobs as SJ
@@ -44,11 +44,16 @@ def _shared_facts_build(spark: SparkSession, source_dir: str) -> Build:
     return _build(spark, source_dir, materialize=True)
 
 
+def _store(df: DataFrame, name: str, output: str | None) -> DataFrame:
+    """``df`` stored at ``output``, replaced in full, or in a new folder for this run."""
+    return publish_table(df, output or fresh_location(df.sparkSession, name))
+
+
 # ------------------------------------------------------------------ staging
 
-def clean_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current demographics per loan, ages counted to the latest snapshot date."""
-    return _build(spark, source_dir).customers
+def clean_customers_job(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
+    """Current demographics per loan, ages counted to ``as_of`` or the latest snapshot date."""
+    return Build.from_source(spark, source_dir, as_of=as_of).customers
 
 
 def clean_loans_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,9 +71,9 @@ def clean_surveys_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir).surveys
 
 
-def rejected_loans_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current credit rows rejected by the loan quality gate, with the first reason."""
-    return _build(spark, source_dir).rejected
+def rejected_loans_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Current credit rows rejected by the loan quality gate, with the first reason, stored as a quarantine table."""
+    return _store(_build(spark, source_dir).rejected, "rejected_loans", output)
 
 
 def classify_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,21 +84,21 @@ def classify_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------------- facts
 
-def loan_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The loan fact table at the latest snapshot date."""
-    return _build(spark, source_dir).loan_facts
+def loan_performance_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """The loan fact table at the latest snapshot date, stored."""
+    return _store(_build(spark, source_dir).loan_facts, "loan_performance", output)
 
 
-def survey_analysis_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The survey fact table."""
-    return _build(spark, source_dir).survey_facts
+def survey_analysis_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """The survey fact table, stored."""
+    return _store(_build(spark, source_dir).survey_facts, "survey_analysis", output)
 
 
 # ------------------------------------------------------------------ reports
 
 def collections_queue_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Open overdue loans ranked for collections."""
-    return _shared_facts_build(spark, source_dir).queue
+    """Open overdue loans ranked for collections, also published as the view collections_queue."""
+    return publish_view(_shared_facts_build(spark, source_dir).queue, "collections_queue")
 
 
 def collections_queue_latest_survey_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,8 +117,9 @@ def top_priority_loans_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def satisfaction_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Satisfaction versus repayment by NPS category, segment and product-price group."""
-    return _build(spark, source_dir).report
+    """Satisfaction versus repayment by NPS category, segment and product-price group, also
+    published as the view satisfaction_report."""
+    return publish_view(_build(spark, source_dir).report, "satisfaction_report")
 
 
 def summary_by_nps_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,9 +294,10 @@ def repeat_respondents_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return SV.repeat_respondents(_build(spark, source_dir).surveys)
 
 
-def double_submissions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Answers submitted twice under different submission ids."""
-    return SV.double_submissions(read_raw(spark, source_dir, "nps_submissions"))
+def double_submissions_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Answers submitted twice under different submission ids, stored for review."""
+    return _store(SV.double_submissions(read_raw(spark, source_dir, "nps_submissions")),
+                  "double_submissions", output)
 
 
 def survey_coverage_by_bucket_job(spark: SparkSession, source_dir: str) -> DataFrame:

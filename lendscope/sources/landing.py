@@ -34,7 +34,9 @@ def land_credit_extract(spark: SparkSession, batch: DataFrame, table_path: str,
                         quarantine_path: str) -> DataFrame:
     """Merge one delivered batch into the stored extract and return the stored table."""
     good, bad = split_credit_batch(batch)
-    bad.write.mode("append").parquet(quarantine_path)
+    if is_complete(spark, quarantine_path):  # a batch delivered again adds nothing
+        bad = bad.subtract(spark.read.schema(bad.schema).parquet(quarantine_path))
+    bad.distinct().write.mode("append").parquet(quarantine_path)
     merged = good
     if is_complete(spark, table_path):
         stored = spark.read.schema(CREDIT_SNAPSHOTS).parquet(table_path)

@@ -25,8 +25,9 @@ EXPORT_FIELD_ORDER = (
 )
 
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
-CSV_LINE = rf"^{_FIELD}(?:,{_FIELD})*+$"
-CSV_FIELD = rf"(?:^|,)({_FIELD})"
+CSV_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+# Every field follows a comma once the line is given one in front.
+CSV_FIELD = rf",({_FIELD})"
 INTEGER = r"^-?[0-9]{1,9}$"
 
 PARSED_COLUMNS = ("file_name", "line_no", *SURVEY_ANSWER_FIELDS)
@@ -34,7 +35,7 @@ PARSED_COLUMNS = ("file_name", "line_no", *SURVEY_ANSWER_FIELDS)
 
 def field_value(token: Column) -> Column:
     """A raw CSV token as text: quotes removed, doubled quotes halved, empty as NULL."""
-    inner = F.regexp_replace(F.regexp_extract(token, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(token, r'(?s)^"(.*)"\z', 1), '""', '"')
     value = F.when(token.startswith('"'), inner).otherwise(token)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
@@ -45,7 +46,8 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     well_formed = F.col("line").rlike(CSV_LINE)
     checked = data.select(
         "file_name", "line_no", "line", well_formed.alias("_ok"),
-        F.when(well_formed, F.regexp_extract_all("line", F.lit(CSV_FIELD), 1)).alias("_tok"))
+        F.when(well_formed, F.regexp_extract_all(
+            F.concat(F.lit(","), "line"), F.lit(CSV_FIELD), 1)).alias("_tok"))
     n = F.size("_tok")
     score = F.col("_tok")[4]
     score_ok = (score == "") | score.rlike(INTEGER)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import collections as C
 from lendscope.operators import reports as RP
+from lendscope.operators import facts as FT
 from lendscope.plans import jobs
 from lendscope.plans.build import Build
 from lendscope.sources.tables import RawTables
@@ -125,14 +126,14 @@ def test_history_rebuilds_one_date_only(spark, sf001, scratch):
         b.raw.credit.select("date").distinct().count()
 
 
-def test_hot_key_join_form_gives_the_same_rows(spark, sf001):
-    plain = Build.from_source(spark, sf001)
-    split = Build.from_source(spark, sf001, hot_key_rows=1)
-    assert not plain.sales_have_hot_loan and split.sales_have_hot_loan
-    assert split.surveys_have_hot_loan
-
-    def rows(df):
-        return sorted(tuple(map(str, r)) for r in df.collect())
-    assert rows(split.loan_facts) == rows(plain.loan_facts)
-    assert rows(split.survey_facts) == rows(plain.survey_facts)
-    assert rows(split.queue) == rows(plain.queue)
+def test_joins_of_a_loan_with_two_sales_and_three_responses(spark, sf001):
+    b = Build.from_source(spark, sf001)
+    one = b.loans.limit(1).checkpoint()
+    loan = one.first()["loan_id"]
+    sales = b.sales.limit(2).withColumn("loan_id", F.lit(loan)).checkpoint()
+    surveys = b.surveys.limit(3).withColumn("loan_id", F.lit(loan)).checkpoint()
+    facts = FT.loan_performance(one, sales, b.customers)
+    assert facts.count() == 2
+    assert sorted(r.cash_price for r in facts.collect()) == sorted(r.cash_price for r in sales.collect())
+    answers = FT.survey_analysis(surveys, facts).groupBy("submission_id").count().collect()
+    assert sorted(r["count"] for r in answers) == [2, 2, 2]

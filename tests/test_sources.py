@@ -107,3 +107,27 @@ def test_state_row_merge_is_idempotent_and_touches_only_batch_dates(spark, scrat
     state = merge_state_rows(spark, late, path)
     assert {f: os.path.getmtime(os.path.join(jan, f)) for f in os.listdir(jan)} == before
     assert sorted((r.date, r.days_past_due) for r in state.collect()) == [(d1, 5), (d2, 40)]
+
+
+def test_export_lines_with_an_empty_first_field_and_line_breaks_in_quotes(spark):
+    # Lines made up for the test.
+    rest = "Yes,No,Yes,No,No,Yes,App"
+    lines = [(2, f',R1,2025-01-02 10:00,L1,7,"a\nb",,{rest}'), (3, f'S3,R1,2025-01-02 10:00,L1,7,"x  ""y""",z,{rest}'),
+             (4, "S4,R1,2025-01-02 10:00,L1,7,c,d,Yes,No,Yes,No,No,Yes"), (5, f'S5,R1,t,L1,7,"a"b,,{rest}')]
+    parsed, rejected = parse_export_lines(spark.createDataFrame(
+        [("f", n, x) for n, x in lines], "file_name string, line_no long, line string"))
+    rows = {r.line_no: r for r in parsed.collect()}
+    assert (rows[2].submission_id, rows[2].respondent_id, rows[2].main_reason) == (None, "R1", "a\nb")
+    assert (rows[3].main_reason, rows[3].improvement_suggestion) == ('x  "y"', "z")
+    assert rows[4].preferred_channel is None and rows[4].battery_issue == "No"
+    assert [(r.line_no, r.reason) for r in rejected.collect()] == [(5, "malformed_quotes")]
+
+
+def test_landing_a_batch_again_adds_nothing_to_the_quarantine(spark, scratch):
+    row = (None, dt.date(2025, 1, 31), *[None] * (len(CREDIT_SNAPSHOTS) - 2))
+    good = ("L1", *row[1:])
+    batch = spark.createDataFrame([row, row, good], ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in CREDIT_SNAPSHOTS))
+    for _ in range(2):
+        land_credit_extract(spark, batch, f"{scratch}/table", f"{scratch}/quarantine")
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
