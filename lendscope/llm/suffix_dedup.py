@@ -182,13 +182,13 @@ def counted_repeats(cut: DataFrame, window: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, collection: int = COLLECTION) -> DataFrame:
     """(doc_id, text_key, spans): the merged byte ranges of each text that repeated windows cover."""
-    parts = stored(segments(docs, window), "text_segments")
-    kinds = parts.groupBy("anchor", "kind").agg(
+    every = stored(segments(docs, window), "text_segments")
+    busy = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("anchor")
+    parts = stored(every.join(busy, "anchor"), "repeated_anchors")  # all that can hold a repeated window
+    kinds = checkpointed(parts.groupBy("anchor", "kind").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(
-            "doc_id", "text_key", "start", "before", (F.col("windows") + window - 1).alias("bytes"))).alias("place"))
-    again = (kinds.groupBy("anchor").agg(F.sum("n").alias("uses"), F.count(F.lit(1)).alias("segments"))
-             .filter("uses > 1").drop("uses"))
-    kinds = checkpointed(kinds.join(again, "anchor"))
+            "doc_id", "text_key", "start", "before", (F.col("windows") + window - 1).alias("bytes"))).alias("place")))
+    kinds = kinds.join(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("segments")), "anchor")
     cut = stored(_cut_out(docs, kinds.filter("segments > 1")), "repeated_segments")
     whole = kinds.filter("n > 1").select("anchor", "kind", F.array(F.struct(
         F.lit(0).cast("long").alias("from"), F.col("place.bytes").alias("to"))).alias("spans"))
