@@ -148,7 +148,8 @@ def main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE,
     marked = F.exists("blocks", lambda b: b["main"])
     parsed = parsed.withColumn("blocks", F.when(marked, F.filter("blocks", lambda b: b["main"]))
                                .otherwise(F.col("blocks")))
-    low = low_importance(parsed, least_importance, least_pages)
+    # Stored first, so that Spark knows its size: it is sent to all tasks only if it is small.
+    low = stored(low_importance(parsed, least_importance, least_pages), "site_boilerplate")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.exists(
         "low", lambda place: (b["place"] == place) | b["place"].startswith(F.concat(place, F.lit("/")))), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
