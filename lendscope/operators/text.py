@@ -67,7 +67,7 @@ def reason_word_counts(surveys: DataFrame, k: int = 50) -> DataFrame:
 
 def reason_topic_flags(surveys: DataFrame) -> DataFrame:
     """One row per response with a non-NULL reason and a boolean per topic."""
-    words = F.split("main_reason", WORD_SEPARATOR)
+    words = F.transform(F.split("main_reason", WORD_SEPARATOR), F.lower)
     flags = [F.arrays_overlap(words, F.array(*[F.lit(w) for w in kws])).alias(topic)
              for topic, kws in TOPIC_KEYWORDS.items()]
     return (surveys.filter(F.col("main_reason").isNotNull())
