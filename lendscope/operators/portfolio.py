@@ -158,57 +158,6 @@ def restated_snapshots(credit: DataFrame) -> DataFrame:
         (F.col("_last.dpd") - F.col("_first.dpd")).cast("int").alias("dpd_change"))
 
 
-def arrears_concentration(loans: DataFrame, shares=(1, 10), partitions: int = 64) -> DataFrame:
-    """Share of arrears held by the worst 1% and 10% of loan rows.
-
-    An exact top-k sum without sorting all rows in one task. Rows are first
-    collapsed to (value, count), so a value held by very many rows is one row.
-    The distinct values are range-partitioned in descending order; per-range
-    totals (one row per range) locate the range holding each boundary, and
-    only that range is ranked to find the boundary value v. Then
-
-        top = sum of ranges before + sum of values above v in the range
-              + (top_rows - rows above v) * v.
-    """
-    x = F.col("arrears_amount")
-    values = (loans.filter(x.isNotNull()).groupBy(x.alias("v"))
-              .agg(F.count(F.lit(1)).alias("c")))
-    ranged = (values.repartitionByRange(partitions, F.desc("v"))
-              .withColumn("pid", F.spark_partition_id()))
-    per_range = ranged.groupBy("pid").agg(F.sum("c").alias("pc"), F.sum(F.col("v") * F.col("c"))
-                                          .alias("ps"))
-    # Window over one row per range: bounded by the number of ranges.
-    upto = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = per_range.select("pid", "pc", "ps",
-                              F.coalesce(F.sum("pc").over(upto), F.lit(0)).alias("before_c"),
-                              F.coalesce(F.sum("ps").over(upto), F.lit(0)).alias("before_s"))
-    totals = per_range.agg(F.coalesce(F.sum("pc"), F.lit(0)).alias("n"),
-                           F.sum("ps").alias("total"))
-    targets = (totals.select("n", "total", F.explode(F.array(*[F.lit(s) for s in shares]))
-                             .alias("top_percent"))
-               .withColumn("top_rows", F.expr("cast((n * top_percent + 99) div 100 as bigint)")))
-    # A range join of len(shares) rows with one row per range: both sides are
-    # bounded by parameters, not by the data.
-    boundary = targets.join(ranges, (F.col("before_c") < F.col("top_rows"))
-                            & (F.col("top_rows") <= F.col("before_c") + F.col("pc")))
-    in_range = ranged.join(boundary.select("pid", "top_percent", "top_rows", "before_c", "before_s"),
-                           "pid")
-    w = Window.partitionBy("top_percent").orderBy(F.desc("v")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = in_range.select("*", F.sum("c").over(w).alias("cum_c"),
-                             F.sum(F.col("v") * F.col("c")).over(w).alias("cum_s"))
-    hit = ranked.filter((F.col("before_c") + F.col("cum_c") - F.col("c") < F.col("top_rows"))
-                        & (F.col("top_rows") <= F.col("before_c") + F.col("cum_c")))
-    top = hit.select("top_percent", (F.col("before_s") + F.col("cum_s") - F.col("v") * F.col("c")
-                                     + (F.col("top_rows") - F.col("before_c") - F.col("cum_c")
-                                        + F.col("c")) * F.col("v")).alias("top_arrears"))
-    out = targets.join(top, "top_percent", "left")
-    top_arrears = F.coalesce(F.col("top_arrears"), F.lit(0)).cast("decimal(38,2)")
-    return out.select(F.col("top_percent").cast("int").alias("top_percent"), "top_rows",
-                      top_arrears.alias("top_arrears"),
-                      exact_round_ratio(top_arrears * 100, F.col("total"), 2).alias("top_share_pct"))
-
-
 DELINQUENT_BUCKETS = ("1-30", "31-60", "61-90", "91-120", "121+")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions import rules as R
@@ -43,6 +43,27 @@ def customer_state(records: DataFrame, current: DataFrame | None = None) -> Data
                         ["updated_at"])
 
 
+def customer_versions(records: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """All distinct customer rows delivered so far, in any batches and order."""
+    rows = records.select(*CUSTOMER_RECORDS.fieldNames())
+    return (rows if current is None else current.unionByName(rows)).distinct()
+
+
+def customer_history(versions: DataFrame) -> DataFrame:
+    """Every customer version with the period in which it was the latest known.
+
+    A version holds from its ``updated_at`` until the loan's next one; versions that tie share a
+    period. The window runs over a loan's distinct version times.
+    """
+    following = F.lead("updated_at").over(Window.partitionBy("loan_id").orderBy("updated_at"))
+    periods = versions.select("loan_id", "updated_at").distinct().select(
+        F.col("loan_id").alias("_loan"), F.col("updated_at").alias("valid_from"), following.alias("valid_to"))
+    same = F.col("loan_id").eqNullSafe(F.col("_loan")) & F.col("updated_at").eqNullSafe(F.col("valid_from"))
+    return versions.join(periods, same).select(
+        "loan_id", "gender", "date_of_birth", "monthly_income", "valid_from", "valid_to",
+        F.col("valid_to").isNull().alias("is_current"))
+
+
 def merge_into(store: VersionedTable, batch: DataFrame, merge, version: int | None = None) -> int:
     """Merge one batch into a stored state table and commit the result.
 

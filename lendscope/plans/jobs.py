@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import approx as AP
 from lendscope.operators import collections as C
+from lendscope.operators import distribution as DS
 from lendscope.operators import forecast as FC
 from lendscope.operators import graph as G
 from lendscope.operators import models as MD
+from lendscope.operators import movements as MV
 from lendscope.operators import portfolio as PF
 from lendscope.operators import quality as Q
 from lendscope.operators import reports as RP
@@ -212,8 +214,37 @@ def restated_snapshots_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrears_concentration_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of arrears held by the worst 1% and 10% of loan rows."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return PF.arrears_concentration(_build(spark, source_dir).loans, partitions=parts)
+    return DS.arrears_concentration(_build(spark, source_dir).loans)
+
+
+def collection_efficiency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash received against instalments that fell due, per month and bucket."""
+    b = _build(spark, source_dir)
+    return MV.collection_efficiency(b.raw.credit, b.state_rows)
+
+
+def delinquency_episodes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each loan's separate spells of being overdue and how they ended."""
+    b = _build(spark, source_dir)
+    return MV.delinquency_episodes(b.raw.credit, b.state_rows)
+
+
+def portfolio_bridge_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's change in outstanding balance by cause."""
+    b = _build(spark, source_dir)
+    return MV.portfolio_bridge(b.raw.credit, b.state_rows)
+
+
+def loss_provision_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provision for expected credit losses per delinquency bucket."""
+    b = _build(spark, source_dir)
+    return MV.loss_provision(b.raw.credit, b.state_rows)
+
+
+def ledger_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Financed sales without an account, accounts without a sale, and differing prices."""
+    b = _build(spark, source_dir)
+    return MV.ledger_reconciliation(b.sales, ST.credit_state(b.raw.credit))
 
 
 def cure_rate_by_bucket_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -316,6 +347,11 @@ def app_usage_vs_repayment_job(spark: SparkSession, source_dir: str) -> DataFram
     return SV.app_usage_vs_repayment(_build(spark, source_dir).survey_facts)
 
 
+def satisfaction_correlation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly survey scores go together with repayment."""
+    return DS.satisfaction_correlation(_build(spark, source_dir).survey_facts)
+
+
 def household_links_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans grouped into households through shared survey respondents."""
     return G.household_links(_build(spark, source_dir).surveys)
@@ -387,6 +423,13 @@ def customer_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read()
 
 
+def customer_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge customer records into a stored history and return each version's period of validity."""
+    store = VersionedTable(spark, fresh_location(spark, "customer_history"), CUSTOMER_RECORDS)
+    ST.merge_into(store, read_raw(spark, source_dir, "customer_records"), ST.customer_versions)
+    return ST.customer_history(store.read())
+
+
 def loan_performance_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loan fact of every snapshot date, stored partitioned by date."""
     history = H.loan_performance_history(_build(spark, source_dir))
