@@ -1,8 +1,8 @@
 """Approximate aggregates for dashboards over very large tables.
 
 Distinct respondents use HyperLogLog++ (``approx_count_distinct``), quantiles
-use Greenwald-Khanna summaries (``percentile_approx``), and top sellers use
-mergeable Misra-Gries heavy-hitter summaries built per partition. All three
+use Greenwald-Khanna summaries (``percentile_approx``), and top sellers use a
+frequent-item sketch (``approx_top_k``). All three
 keep a bounded amount of state per group, whatever the data volume.
 """
 
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group's rows.
 QUANTILE_ACCURACY = 10000
-# Counters kept per partition: counts are under-estimated by at most
-# rows / (counters + 1), i.e. under 0.05% of the rows.
-HEAVY_HITTER_COUNTERS = 2000
+# Sellers the frequent-item sketch keeps track of: counts are off by less than 0.01% of the rows.
+TRACKED_SELLERS = 50_000
 
 
 def approx_respondents_by_month(surveys: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -38,52 +37,18 @@ def approx_dpd_quantiles(loan_facts: DataFrame, accuracy: int = QUANTILE_ACCURAC
                       F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99"))
 
 
-def misra_gries_summarizer(counters: int):
-    """A mapInPandas function giving one partition's Misra-Gries summary.
-
-    The summary holds at most ``counters`` (key, count) pairs. Each Arrow batch
-    is counted exactly and merged in; when more than ``counters`` keys remain,
-    the (counters+1)-th largest count is subtracted from all and non-positive
-    ones dropped, which bounds the under-count of any key by
-    rows / (counters + 1). The function is built here, with no reference to
-    this package, so it is shipped to executors by value.
-    """
-    null_key = "\x00null"
-
-    def summarize(batches):
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["key"].fillna(null_key).value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        keys = summary.index.to_series()
-        yield pd.DataFrame({"key": keys.where(keys != null_key, None).values,
-                            "count": summary.values.astype("int64"),
-                            "is_null": (keys == null_key).values})
-
-    return summarize
-
-
 def approx_top_sellers(sales: DataFrame, min_share_pct: float = 1.0,
-                       counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+                       tracked: int = TRACKED_SELLERS) -> DataFrame:
     """Sellers holding at least ``min_share_pct`` of financed sales, without exact counts.
 
-    Partition summaries are added up (the under-count bounds add up to
-    N / (counters + 1) overall). A seller is reported when its estimate plus
-    half that bound reaches 0.75 of the share threshold, so every seller at or
-    above the threshold is found and none below half of it is reported.
+    A seller is reported from 0.75 of the threshold on. The sketch's error is far below the rest,
+    so every seller at or above the threshold is found and none below half of it is reported. At
+    most ``200 / min_share_pct`` sellers can hold half the threshold. NULL names count as one seller.
     """
-    financed = sales.filter(F.col("loan_id").isNotNull()).select(F.col("seller_name").alias("key"))
-    summaries = financed.mapInPandas(misra_gries_summarizer(counters),
-                                     "key string, count bigint, is_null boolean")
-    n = financed.select(F.count(F.lit(1))).scalar()
-    merged = summaries.groupBy("key", "is_null").agg(F.sum("count").alias("count"))
-    est = (F.col("count") + n / (2 * (counters + 1))).cast("bigint")
-    keep = est * 100 >= n * (0.75 * min_share_pct)
-    return (merged.filter(keep).select(
-        F.col("key").alias("seller_name"), est.alias("estimated_sales"),
-        (est * 100 / n).cast("double").alias("share_pct")))
+    most = int(200 / min_share_pct) + 1
+    financed = sales.filter(F.col("loan_id").isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(seller_name, {most}, {tracked})").alias("top"))
+    found = financed.select("n", F.explode("top").alias("s"))
+    return found.filter(F.col("s.count") * 100 >= F.col("n") * (0.75 * min_share_pct)).select(
+        F.col("s.item").alias("seller_name"), F.col("s.count").alias("estimated_sales"),
+        (F.col("s.count") * 100 / F.col("n")).cast("double").alias("share_pct"))

@@ -15,7 +15,8 @@ import datetime as _dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (HashingTF, Imputer, OneHotEncoder, RegexTokenizer, StandardScaler, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from lendscope.operators.portfolio import single_state_buckets
 
 SEED = 17
+#: Slots that the words of a text feature are hashed into.
+TEXT_SLOTS = 256
 
 
 def _single_state_rows(state: DataFrame) -> DataFrame:
@@ -79,8 +82,8 @@ def _feature_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("f_")]
 
 
-def _classifier(features: list[str], categorical: tuple[str, ...] = ()) -> Pipeline:
-    """Impute, index categories, assemble, scale and fit a logistic regression."""
+def _classifier(features: list[str], categorical: tuple[str, ...] = (), texts: tuple[str, ...] = ()) -> Pipeline:
+    """Impute, index categories, hash the words of texts, assemble, scale and fit a logistic regression."""
     imputed = [f"{c}_i" for c in features]
     stages = [Imputer(inputCols=features, outputCols=imputed, strategy="median")]
     encoded = []
@@ -88,6 +91,10 @@ def _classifier(features: list[str], categorical: tuple[str, ...] = ()) -> Pipel
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
         stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec"))
         encoded.append(f"{c}_vec")
+    for c in texts:
+        stages.append(RegexTokenizer(inputCol=c, outputCol=f"{c}_words", pattern=r"[^\p{L}\p{N}]+"))
+        stages.append(HashingTF(inputCol=f"{c}_words", outputCol=f"{c}_vec", numFeatures=TEXT_SLOTS, binary=True))
+        encoded.append(f"{c}_vec")
     stages += [VectorAssembler(inputCols=imputed + encoded, outputCol="raw_features",
                                handleInvalid="keep"),
                StandardScaler(inputCol="raw_features", outputCol="features"),
@@ -202,17 +209,21 @@ DETRACTOR_FLAGS = ("is_happy_with_device", "is_happy_with_service", "uses_app",
 DETRACTOR_CATEGORIES = ("preferred_contact_channel", "delinquency_bucket", "risk_category",
                         "loan_status_summary", "product_brand", "price_tier", "gender",
                         "age_group", "income_bracket", "payment_status")
+DETRACTOR_TEXTS = ("main_reason", "improvement_suggestion", "product_name")
 
 
 def detractor_frame(survey_facts: DataFrame) -> DataFrame:
-    """Survey fact rows as model inputs: numeric, flag and category features plus the label."""
+    """Survey fact rows as model inputs: numeric, flag, time, category and text features plus the label."""
     num = [F.col(c).cast("double").alias(f"f_{c}") for c in DETRACTOR_NUMERIC]
     flags = [F.col(c).cast("double").alias(f"f_{c}") for c in DETRACTOR_FLAGS]
     cats = [F.when(F.col(c).isNull(), "(none)").when(F.trim(F.col(c).cast("string")) == "",
                                                        "(empty)")
             .otherwise(F.col(c).cast("string")).alias(f"c_{c}") for c in DETRACTOR_CATEGORIES]
+    times = [part("submitted_at").cast("double").alias(f"f_{name}")
+             for name, part in (("month", F.month), ("weekday", F.dayofweek), ("hour", F.hour))]
+    texts = [F.coalesce(c, F.lit("")).alias(f"t_{c}") for c in DETRACTOR_TEXTS]
     label = (F.col("nps_category") == "Detractor").cast("double").alias("label")
-    return survey_facts.select("submission_id", *num, *flags, *cats, label)
+    return survey_facts.select("submission_id", *num, *flags, *times, *cats, *texts, label)
 
 
 def detractor_model(survey_facts: DataFrame, holdout: float = 0.2, seed: int = SEED):
@@ -222,7 +233,8 @@ def detractor_model(survey_facts: DataFrame, holdout: float = 0.2, seed: int = S
     frame = frame.withColumn("_holdout", bucket < int(holdout * 1000))
     features = [c for c in frame.columns if c.startswith("f_")]
     categories = tuple(c for c in frame.columns if c.startswith("c_"))
-    model = _fit(_classifier(features, categories), frame.filter(~F.col("_holdout")))
+    texts = tuple(c for c in frame.columns if c.startswith("t_"))
+    model = _fit(_classifier(features, categories, texts), frame.filter(~F.col("_holdout")))
     scored = _probability(model.transform(frame), "detractor_score")
     per_submission = scored.groupBy("submission_id").agg(
         F.avg("detractor_score").cast("double").alias("detractor_score"))
