@@ -183,7 +183,9 @@ def counted_repeats(cut: DataFrame, window: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, collection: int = COLLECTION) -> DataFrame:
     """(doc_id, text_key, spans): the merged byte ranges of each text that repeated windows cover."""
     every = stored(segments(docs, window), "text_segments")
-    busy = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("anchor")
+    # Stored before the join, so that Spark can split the segments of a very common anchor.
+    busy = stored(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("anchor"),
+                  "repeated_anchor_keys")
     parts = stored(every.join(busy, "anchor"), "repeated_anchors")  # all that can hold a repeated window
     kinds = checkpointed(parts.groupBy("anchor", "kind").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(
