@@ -2,8 +2,10 @@
 
 Comparing all suffixes of all texts at once would take as many rounds over the whole collection as
 the longest text has bytes. Instead, equal strings are first brought together: every window of 400
-bytes is filed under its anchor, the 200-byte gram in it with the least hash, so equal windows have
-the same anchor at the same offset. Neighbouring windows with one anchor form a segment. A segment
+bytes is filed under its anchor, the 100-byte gram in it with the least hash, so equal windows have
+the same anchor at the same offset. Neighbouring windows with one anchor form a segment; the shorter
+the gram, the fewer the segments, but the more often one repeats by chance. A text that goes round
+in circles has the same segment over and over; such a run is one row with a count. A segment
 whose whole text occurs twice needs no sorting. What is left of the anchors that occur more than
 once is cut out of the texts, aligned at the anchor and ordered column by column, which gives the
 common prefixes and so the repeated windows (see ``column_bwt``).
@@ -28,6 +30,8 @@ from lendscope.llm.column_bwt import repeated_windows
 from lendscope.llm.shared import checkpointed, join_document_facts, stored, text_of
 
 WINDOW_BYTES = 400
+#: An anchor has one byte for so many of a window.
+ANCHOR_PART = 4
 #: Most segments ordered together by one task.
 COLLECTION = 8192
 _BASE = 0x9E3779B97F4A7C15
@@ -57,8 +61,11 @@ class WindowHashes:
 
 
 def text_segments(data: np.ndarray, hashes: WindowHashes, window: int) -> tuple[np.ndarray, ...]:
-    """(anchor hash, segment hash, start, bytes before the anchor, windows) of a text's segments."""
-    gram = window // 2
+    """(anchor hash, segment hash, start, bytes before the anchor, windows, times) of a text's segments.
+
+    A segment that follows itself ``times`` times, each ``windows`` bytes on, is named once.
+    """
+    gram = window // ANCHOR_PART
     sums = hashes.sums(data)
     at = np.arange(len(data) - gram + 1)
     grams = hashes.of(sums, at, at + gram)
@@ -73,12 +80,15 @@ def text_segments(data: np.ndarray, hashes: WindowHashes, window: int) -> tuple[
     start = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     windows = np.diff(np.append(start, len(anchor)))
     place = anchor[start]
-    return grams[place], hashes.of(sums, start, start + windows + window - 1), start, place - start, windows
+    found = grams[place], hashes.of(sums, start, start + windows + window - 1), place - start
+    first = np.flatnonzero(np.append(True, np.any([x[1:] != x[:-1] for x in found], axis=0)))
+    anchors, kinds, before = (x[first] for x in found)
+    return anchors, kinds, start[first], before, windows[first], np.diff(np.append(first, len(start)))
 
 
 def segments(docs: DataFrame, window: int) -> DataFrame:
     """One row per segment of every text, with the document it is in."""
-    names = ["doc_id", "text_key", "anchor", "kind", "start", "before", "windows"]
+    names = ["doc_id", "text_key", "anchor", "kind", "start", "before", "windows", "times"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WindowHashes()
@@ -122,7 +132,7 @@ SPANS = "anchor long, kind long, spans array<struct<from: long, to: long>>"
 
 def ordered_repeats(cut: DataFrame, window: int, collection: int = COLLECTION) -> DataFrame:
     """Repeated spans within segments, from the suffix order of collections of whole anchors."""
-    reach = window - window // 2
+    reach = window - window // ANCHOR_PART
 
     def solve(rows: list[dict]) -> pa.RecordBatch:
         codes = np.zeros((len(rows), reach + window), np.uint8)
@@ -184,11 +194,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, collection: int
     """(doc_id, text_key, spans): the merged byte ranges of each text that repeated windows cover."""
     every = stored(segments(docs, window), "text_segments")
     # Stored before the join, so that Spark can split the segments of a very common anchor.
-    busy = stored(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("anchor"),
+    busy = stored(every.groupBy("anchor").agg(F.sum("times").alias("uses")).filter("uses > 1").select("anchor"),
                   "repeated_anchor_keys")
     parts = stored(every.join(busy, "anchor"), "repeated_anchors")  # all that can hold a repeated window
     kinds = checkpointed(parts.groupBy("anchor", "kind").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct(
+        F.sum("times").alias("n"), F.min(F.struct(
             "doc_id", "text_key", "start", "before", (F.col("windows") + window - 1).alias("bytes"))).alias("place")))
     kinds = kinds.join(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("segments")), "anchor")
     cut = stored(_cut_out(docs, kinds.filter("segments > 1")), "repeated_segments")
@@ -210,9 +220,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, collection: int
             out.append(joined)
         return pd.Series(out)
 
-    return (parts.join(spans, ["anchor", "kind"]).select("doc_id", "text_key", "start", F.explode("spans").alias("s"))
+    # A segment that follows itself is repeated as a whole, and so is the run of its places.
+    last = F.col("start") + (F.col("times") - 1) * F.col("windows")
+    return (parts.join(spans, ["anchor", "kind"])
+            .select("doc_id", "text_key", "start", last.alias("last"), F.explode("spans").alias("s"))
             .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct(
-                (F.col("start") + F.col("s.from")).alias("from"), (F.col("start") + F.col("s.to")).alias("to"))).alias("s"))
+                (F.col("start") + F.col("s.from")).alias("from"), (F.col("last") + F.col("s.to")).alias("to"))).alias("s"))
             .select("doc_id", "text_key", merged("s").alias("spans")))
 
 

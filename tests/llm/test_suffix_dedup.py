@@ -50,6 +50,8 @@ def made_up_texts():
     texts += [prose(rng.integers(1, 30)) + passage + prose(rng.integers(1, 30)) for _ in range(30)]
     texts += [prose(50) + page[a:a + 150] + prose(20) for a in range(0, 600, 40)]
     texts += [prose(100) + "\n" + (again := prose(40)) + "\n" + prose(3) + again]
+    # Texts that go round in circles, often and just once more than a window.
+    texts += [prose(30) + "over and " * n + prose(30) for n in (12, 13, 60, 61)] + ["0123456789abc" * 9]
     return texts + [prose(80) for _ in range(20)]
 
 
