@@ -1,9 +1,10 @@
 """SentencePiece encoding with seeded merge dropout, and its decoding.
 
 Pieces of a merge-type vocabulary are built by joining neighbours, best merge first. Here each
-merge that comes off the agenda is skipped when a hash keyed by the seed and the word, taken for that
-merge and place, falls below the dropout rate. Every seed gives other segmentations, the same seed
-gives the same ones again, and all of them decode to the text.
+merge that comes off the agenda is skipped when its own hash falls below the dropout rate. The hash is
+keyed by the seed, the document, the word's place in it and the merge's turn on the word's agenda, so a
+word is cut in different ways across a text and across texts. Every seed gives other segmentations, the
+same seed gives the same ones again, and all of them decode to the text.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -28,6 +30,16 @@ _APART = "\0"
 _NEVER = 1 << 40
 _LONG_WORD = 200
 _WORD = re.compile(r" *[^ ]+| +")
+#: Turns of a word's agenda that are drawn for all words of a text at once.
+_TURNS = 32
+_STEP, _MIX_1, _MIX_2 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """A well mixed 64-bit hash of each number (the finaliser of SplitMix64)."""
+    x = (x ^ (x >> np.uint64(30))) * _MIX_1
+    x = (x ^ (x >> np.uint64(27))) * _MIX_2
+    return x ^ (x >> np.uint64(31))
 
 
 class PieceCoder:
@@ -44,26 +56,30 @@ class PieceCoder:
         self._byte = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
         self._bytes_of = {i: model.id_to_piece(i).replace(_SPACE, " ").encode() for i in plain}
         self._bytes_of |= {i: bytes([b]) for b, i in self._byte.items()}
-        self._below = round(dropout * 256)
+        self._below = np.uint64(round(dropout * 2**32))
         self._seed, self._remembered = seed, remembered
-        self._known: dict[str, bytes] = {}
+        # By word and skipped turns (as bits): the bits of all turns that were taken, and the ids.
+        self._known: dict[tuple[str, int], tuple[int, bytes]] = {}
 
-    def _pieces(self, word: str) -> list[str]:
-        from xxhash import xxh3_128_digest
+    def _skips(self, places: np.ndarray, turns: int) -> np.ndarray:
+        """Whether each turn is skipped, for words with these keys: one row a word."""
+        hashes = _mixed(places[:, None] + np.arange(1, turns + 1, dtype=np.uint64) * _STEP)
+        return hashes >> np.uint64(32) < self._below
 
+    def _pieces(self, word: str, skipped: Container[int]) -> tuple[list[str], int]:
+        """The word's pieces when these turns of its agenda are skipped, and the number of turns."""
         # A written U+2581 is kept from merging, so that it decodes as itself and not as a space.
         parts = ([_SPACE if c == " " else _APART + c if c == _SPACE else c for c in word] if _SPACE in word
                  else list(word.replace(" ", _SPACE)))
-        order, below = self._order.get, self._below
-        # Which byte of the word's keyed hash decides on a merge depends on the merge and its place.
-        key = xxh3_128_digest(word.encode("utf-8", "replace"), self._seed)
+        order, turn = self._order.get, -1
         if len(parts) > _LONG_WORD:
-            return self._long_pieces(parts, key)
+            return self._long_pieces(parts, skipped)
         # The agenda holds the order of merging each part with the next one; the least goes first.
         agenda = [order(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
         while agenda and (rank := min(agenda)) < _NEVER:
             at = agenda.index(rank)
-            if key[rank + len(agenda) - at & 15] < below:
+            turn += 1
+            if turn in skipped:
                 agenda[at] = _NEVER
                 continue
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
@@ -72,11 +88,12 @@ class PieceCoder:
                 agenda[at - 1] = order(parts[at - 1] + parts[at], _NEVER)
             if at < len(agenda):
                 agenda[at] = order(parts[at] + parts[at + 1], _NEVER)
-        return parts
+        return parts, turn + 1
 
-    def _long_pieces(self, parts: list[str], key: bytes) -> list[str]:
+    def _long_pieces(self, parts: list[str], skipped: Container[int]) -> tuple[list[str], int]:
         """The same with a heap as agenda, whose cost hardly grows with the word."""
         after, before, agenda = [*range(1, len(parts) + 1)], [*range(-1, len(parts) - 1)], []
+        turn = -1
 
         def propose(i: int, j: int) -> None:
             if i >= 0 and j < len(parts) and (rank := self._order.get(joined := parts[i] + parts[j])):
@@ -88,18 +105,19 @@ class PieceCoder:
             rank, i, j, joined = heappop(agenda)
             if not parts[i] or not parts[j] or parts[i] + parts[j] != joined:
                 continue  # one of the two has been merged meanwhile
-            if key[rank + i & 15] < self._below:
+            turn += 1
+            if turn in skipped:
                 continue
             parts[i], parts[j], after[i] = joined, "", after[j]
             if after[j] < len(parts):
                 before[after[j]] = i
             propose(before[i], i)
             propose(i, after[i])
-        return [p for p in parts if p]
+        return [p for p in parts if p], turn + 1
 
-    def _encoded(self, word: str) -> bytes:
+    def _encoded(self, pieces: list[str]) -> bytes:
         ids = array("i")
-        for piece in self._pieces(word):
+        for piece in pieces:
             known = self._id.get(piece)
             if known is None:
                 ids.extend(self._byte[b] for b in piece[-1].encode("utf-8", "replace"))
@@ -107,44 +125,74 @@ class PieceCoder:
                 ids.append(known)
         return ids.tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """Piece ids of a text; the empty text has none."""
+    def _cut(self, word: str, skips: int, place: int) -> bytes:
+        """Ids of the word whose first turns are skipped where ``skips`` has a bit."""
+        known, skipped = self._known, 0
+        while found := known.get((word, skipped)):
+            differing = skips & found[0] ^ skipped
+            if not differing:
+                return found[1]
+            skipped |= differing & -differing
+        if len(word) <= _TURNS:
+            chosen, rest = [], skips
+            while rest:
+                chosen.append((rest & -rest).bit_length() - 1)
+                rest &= rest - 1
+            pieces, turns = self._pieces(word, chosen)
+            if turns <= _TURNS:
+                taken, ids = (1 << turns) - 1, self._encoded(pieces)
+                if len(known) < self._remembered:
+                    known[word, skips & taken] = taken, ids
+                return ids
+        # Each part and each merge puts at most one and two merges on the agenda.
+        drawn = self._skips(np.array([place], np.uint64), 3 * len(word))[0]
+        return self._encoded(self._pieces(word, set(np.flatnonzero(drawn).tolist()))[0])
+
+    def encode(self, text: str, document: int | None = None) -> np.ndarray:
+        """Piece ids of a document's text; the empty text has none."""
+        from xxhash import xxh3_64_intdigest
+
         if not text:
             return np.empty(0, np.int32)
-        known = self._known
-
-        def new(word: str) -> bytes:
-            ids = self._encoded(word)
-            if len(known) < self._remembered and len(word) < 40:
-                known[word] = ids
-            return ids
-
         words = _WORD.findall(" " + text) if "  " in text or text[0] == " " or text[-1] == " " else (
             (" " + text.replace(" ", "\0 ")).split("\0") if "\0" not in text else _WORD.findall(" " + text))
-        get = known.get
-        return np.frombuffer(b"".join([get(w) or new(w) for w in words]), np.int32)
+        # The text is in the key as well, so that documents without an id differ too.
+        key = np.uint64(xxh3_64_intdigest(f"{self._seed} {document} {text}".encode("utf-8", "replace")))
+        ids, cut = [], self._cut
+        for at in range(0, len(words), 4096):
+            part = words[at:at + 4096]
+            places = _mixed(key + np.arange(at + 1, at + len(part) + 1, dtype=np.uint64) * _STEP)
+            skips = np.packbits(self._skips(places, _TURNS), axis=1, bitorder="little").view("<u4")[:, 0]
+            ids += map(cut, part, skips.tolist(), places.tolist())
+        return np.frombuffer(b"".join(ids), np.int32)
 
     def decode(self, ids) -> str:
         """The text that was encoded."""
         return b"".join(map(self._bytes_of.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _coder(folder: str, dropout: float, seed: int) -> PieceCoder:
+    """One coder for all tasks of a Python worker, as its memory of words takes time to fill."""
+    return PieceCoder(folder, dropout, seed)
+
+
 def segment(docs: DataFrame, tokenizer_dir: str | None = None, dropout: float = DROPOUT,
             seed: int = 0) -> DataFrame:
     """(doc_id, ids, restored): each text's piece ids, and the text that they decode to.
 
     ``dropout`` 0 gives the vocabulary's usual segmentation, and another ``seed`` another set of
-    segmentations. A NULL text counts as empty and has no ids. Rows are independent, so repeated
-    ids or texts are harmless.
+    segmentations. A NULL text counts as empty and has no ids. Rows are independent; only rows
+    that agree in both id and text are sure to be cut alike.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(folder, dropout, seed)
+        coder = _coder(folder, dropout, seed)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                coded = [coder.encode(text.as_py()) for text in part.column(1)]
+                coded = [coder.encode(text.as_py(), doc.as_py()) for doc, text in zip(part.column(0), part.column(1))]
                 ends = np.cumsum([0, *map(len, coded)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(coded)))
                 restored = pa.array([coder.decode(x.tolist()) for x in coded], pa.string())

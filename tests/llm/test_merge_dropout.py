@@ -1,6 +1,7 @@
 """Segmentations under merge dropout decode to the text and can be made again."""
 
 import os
+import random
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -25,6 +26,25 @@ def test_every_segmentation_decodes_to_the_text(dropout):
         assert coder.decode(coder.encode(text).tolist()) == text
 
 
+def test_each_occurrence_of_a_word_is_cut_anew():
+    folder, rng = os.environ["TOKENIZER_DIR"], random.Random(1)
+    coder = PieceCoder(folder, 0.1)
+    for word in "weather pleasant information the".split():
+        whole, = PieceCoder(folder, 0).encode(word)
+        texts = [coder.encode(" ".join([word] * 4000), document) for document in (1, 2)]
+        assert texts[0].tolist() != texts[1].tolist()
+        drawn = [coder._pieces(" " + word, [i for i in range(40) if rng.random() < 0.1])[0] for _ in range(8000)]
+        expected = sum(len(pieces) == 1 for pieces in drawn) / 8000
+        assert expected < 0.95 and abs(sum((ids == whole).sum() for ids in texts) / 8000 - expected) < 0.03
+
+
+def test_a_text_without_spaces_has_dropout_throughout():
+    folder, text = os.environ["TOKENIZER_DIR"], "theweatherispleasant" * 100
+    usual = len(PieceCoder(folder, 0).encode(text))
+    for seed in range(30):
+        assert len(PieceCoder(folder, 0.1, seed).encode(text)) > usual * 1.05
+
+
 def test_seeds_vary_and_repeat(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)] + [(None, None, 1), (0, "", 1)],
                                  "doc_id long, text string, ids int")
