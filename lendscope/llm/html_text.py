@@ -1,31 +1,36 @@
 """Main text of web pages by site style trees.
 
-The pages of a host are merged into one tree: a node is a place in the markup (the tags and classes
-that lead to it), and it counts the contents and the layouts that the host's pages have there.
+The pages of a host are merged into one tree: a node is a place in the markup (the tags that
+lead to it), and it counts the contents and the layouts that the host's pages have there.
 Boilerplate looks alike on page after page, so the entropy of both is low; an article's is high.
-Branches of low importance are removed from each page. What the markup itself declares to be a menu,
-an advert, a form and so on goes in any case, and if a page marks its article, nothing else counts.
+A host with few pages is too small to tell, so there only the markup counts.
+
+What the markup declares is evidence in a node's importance: text in a marked article gains, other
+text on such a page loses, and a declared menu, advert, form and so on is worth as much as the share of
+the site's text that it holds, so that a wrapper of the whole page loses little by its name. Nodes of
+low importance are removed from each page.
 
 Only hashes of blocks are aggregated, per host, place and content, so a host with a third of all
-pages combines before the shuffle. Copies of a page count once, and a host with few pages is too
-small to tell, so there only the markup decides.
+pages combines before the shuffle. Copies of a page count once.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from lendscope.llm.shared import stored, text_of
 
-#: Least importance of a branch that stays, and least distinct pages of a host to judge by.
+#: Least importance of a node that stays.
 LEAST_IMPORTANCE = 0.3
-LEAST_PAGES = 30
+#: Share of the article's marks, against entropy, in the importance of nodes on pages that have them.
+MARKS_SHARE = 0.25
 #: Share of content, against layout, in a node's importance.
 CONTENT_SHARE = 0.9
 
@@ -39,40 +44,72 @@ _INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var".split())
 _MAIN_TAGS = frozenset("article main".split())
-_NOISE_TAGS = frozenset("aside button dialog footer form head menu nav select".split())
+_NOISE_TAGS = frozenset("aside button dialog footer form menu nav select".split())
 _NOISE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
 #: Open elements that the start of another one ends; every block ends a paragraph.
-_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
+_CLOSES = {"body": {"head"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def page_blocks(html: str) -> list[tuple[str, str, bool]]:
-    """(place, text, whether in a marked article) of each block outside declared boilerplate."""
-    blocks, parts = [], []
-    muted, depth = "", 0  # an inline element that is boilerplate, and how deep it nests
-    stack = [("", "", False, False)]  # tag, place, noise, in an article
+class Block(NamedTuple):
+    """Text at a place of a page."""
+
+    place: str
+    text: str
+    #: Characters in the smallest declared boilerplate around it, or else in the page; and in the page.
+    held: int
+    size: int
+    #: Whether it is in a marked article; None if the page marks none.
+    marked: bool | None
+
+
+def page_blocks(html: str) -> list[Block]:
+    """All visible blocks in page order; inline boilerplate follows the block that it interrupts."""
+    found, parts, asides = [], [], []
+    inline, inline_place, depth, inside = "", "", 0, []  # a declared inline element, its nesting and text
+    held = []  # characters in each declared element
+    stack = [("", "", (), False)]  # tag, place, numbers of the declared elements around, in an article
+
+    def add(place: str, texts: list[str], declared: tuple[int, ...], main: bool) -> None:
+        if text := " ".join("".join(texts).split()):
+            found.append((place, text, declared, main))
+            for i in declared:
+                held[i] += len(text)
+
+    def end_inline() -> None:
+        nonlocal inline
+        if inline:
+            held.append(0)
+            asides.append((inline_place, [*inside], (*stack[-1][2], len(held) - 1), stack[-1][3]))
+            inline = ""
+            inside.clear()
 
     def flush() -> None:
-        _, place, noise, main = stack[-1]
-        text = "" if noise else " ".join("".join(parts).split())
-        if text:
-            blocks.append((place, text, main))
+        add(stack[-1][1], parts, *stack[-1][2:])
+        for aside in asides:
+            add(*aside)
         parts.clear()
+        asides.clear()
 
     for token in _TOKEN.finditer(html):
         raw, closing, tag = token[0], token[2], (token[3] or "").lower()
-        if muted:
-            if tag == muted:
+        if inline:
+            if tag == inline:
                 depth += -1 if closing else 1
-            elif closing and any(tag == s[0] for s in stack):
+            elif closing and tag not in _INLINE_TAGS and any(tag == s[0] for s in stack):
                 depth = 0
-            if depth or tag == muted:
-                muted = muted if depth else ""
+            if depth or tag == inline:
+                if tag:
+                    inside.append("" if tag in _INLINE_TAGS else " ")
+                elif raw[0] != "<" or raw == "<":
+                    inside.append(unescape(raw))
+                if not depth:
+                    end_inline()
                 continue
-            muted = ""
+            end_inline()
         if not tag:
             if raw[0] != "<" or raw == "<":
                 parts.append(unescape(raw))
@@ -80,7 +117,7 @@ def page_blocks(html: str) -> list[tuple[str, str, bool]]:
             parts.append(" ")
         elif tag in _INLINE_TAGS:
             if not closing and _is_noise(tag, token[4]):
-                muted, depth = tag, 1
+                inline, inline_place, depth = tag, f"{stack[-1][1]}/{_node(tag, token[4])}", 1
         elif closing:
             flush()
             if at := next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0):
@@ -92,11 +129,20 @@ def page_blocks(html: str) -> list[tuple[str, str, bool]]:
             flush()
             if stack[-1][0] == "p" or stack[-1][0] in _CLOSES.get(tag, ()):
                 stack.pop()
-            _, place, noise, main = stack[-1]
-            stack.append((tag, f"{place}/{tag}", noise or _is_noise(tag, token[4]) or tag == "header" and not main,
-                          main or tag in _MAIN_TAGS))
+            _, place, declared, main = stack[-1]
+            if _is_noise(tag, token[4]) or tag == "header" and not main:
+                declared = (*declared, len(held))
+                held.append(0)
+            stack.append((tag, f"{place}/{_node(tag, token[4])}", declared, main or tag in _MAIN_TAGS))
+    end_inline()
     flush()
-    return blocks
+    size, marks = sum(len(text) for _, text, _, _ in found), any(main for *_, main in found)
+    return [Block(place, text, min((held[i] for i in declared), default=size), size, main if marks else None)
+            for place, text, declared, main in found]
+
+
+def _node(tag: str, attributes: str) -> str:
+    return tag
 
 
 def _is_noise(tag: str, attributes: str) -> bool:
@@ -106,31 +152,47 @@ def _is_noise(tag: str, attributes: str) -> bool:
         not _NOISE_NAMES.isdisjoint(_WORDS.findall("".join(m).lower())) for m in _NAMES.findall(attributes))
 
 
-BLOCKS = "array<struct<place: string, text: string, main: boolean>>"
+BLOCKS = "array<struct<place: string, text: string, held: int, size: int, marked: boolean>>"
 
 
-def low_importance(pages: DataFrame, least_importance: float, least_pages: int) -> DataFrame:
-    """(host, low): the places of each host's style tree whose branches are boilerplate."""
+def node_entropy(pages: DataFrame) -> DataFrame:
+    """(host, place, pages, entropy, held, marked) of each node in the hosts' style trees."""
     distinct = pages.select("host", F.xxhash64("blocks").alias("page"), "blocks").select(
         "host", "page", F.xxhash64(F.transform("blocks", lambda b: b["place"])).alias("layout"),
         F.explode("blocks").alias("b"))
-    nodes = (distinct.groupBy("host", F.col("b.place").alias("place"), "page")
-             .agg(F.min("layout").alias("layout"), F.sum(F.xxhash64("b.text").cast("decimal(38,0)")).alias("content")))
-
-    def entropy(of: str) -> DataFrame:
-        uses = nodes.groupBy("host", "place", of).agg(F.count(F.lit(1)).alias("n"))
-        total = uses.groupBy("host", "place").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
-        return total.select("host", "place", "pages",
-                            (1 - F.col("s") / (F.col("pages") * F.log("pages"))).alias(f"{of}_entropy"))
-
-    importance = (CONTENT_SHARE * F.col("content_entropy") + (1 - CONTENT_SHARE) * F.col("layout_entropy"))
-    both = entropy("content").filter(F.col("pages") >= least_pages).join(
-        entropy("layout").filter(F.col("pages") >= least_pages).drop("pages"), ["host", "place"])
-    return both.filter(importance < least_importance).groupBy("host").agg(F.collect_set("place").alias("low"))
-
-
-def main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE,
-              least_pages: int = LEAST_PAGES) -> DataFrame:
+    # Means, which copies of a page leave as they are.
+    nodes = distinct.groupBy("host", F.col("b.place").alias("place"), "page").agg(
+        F.min("layout").alias("layout"), F.avg(F.xxhash64("b.text").cast("decimal(20,0)")).alias("content"),
+        F.avg("b.held").alias("held"), F.avg("b.size").alias("size"),
+        F.avg(F.col("b.marked").cast("int")).alias("marked"))
+
+    def entropy(of: str, *others: Column) -> DataFrame:
+        uses = nodes.groupBy("host", "place", of).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("held").alias("held"), F.sum("size").alias("size"),
+            F.sum("marked").alias("marked"), F.count("marked").alias("marks"))
+        total = uses.groupBy("host", "place").agg(
+            F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"), *others)
+        # One page tells nothing, and then the value has no weight.
+        value = F.when(F.col("pages") > 1, 1 - F.col("s") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
+        return total.withColumn(f"{of}_entropy", value).drop("s")
+
+    both = entropy("content", (F.sum("held") / F.sum("size")).alias("held"),
+                   F.try_divide(F.sum("marked"), F.sum("marks")).alias("marked")).join(
+        entropy("layout").drop("pages"), ["host", "place"])
+    return both.select("host", "place", "pages", "held", "marked", (
+        CONTENT_SHARE * F.col("content_entropy") + (1 - CONTENT_SHARE) * F.col("layout_entropy")).alias("entropy"))
+
+
+def low_importance(nodes: DataFrame, least_importance: float) -> DataFrame:
+    """(host, low): the places of each host's style tree that are boilerplate."""
+    # Hosts with few pages are too small to tell.
+    entropy = F.when(F.col("pages") >= 30, F.col("entropy")).otherwise(1.0)
+    importance = F.col("held") * F.coalesce((1 - MARKS_SHARE) * entropy + MARKS_SHARE * F.col("marked"), entropy)
+    return (nodes.filter(importance < least_importance)
+            .groupBy("host").agg(F.collect_set("place").alias("low")))
+
+
+def main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE) -> DataFrame:
     """``pages`` with ``text``, the main text of the whole ``html``, in place of any such column.
 
     White space within a block becomes one space, and blocks are joined by newlines in page order.
@@ -139,18 +201,15 @@ def main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE,
     """
     @pandas_udf(BLOCKS)
     def blocks(html: pd.Series) -> pd.Series:
-        return pd.Series([[{"place": p, "text": t, "main": m} for p, t, m in page_blocks(h)] for h in html])
+        return pd.Series([[b._asdict() for b in page_blocks(h)] for h in html])
 
     rest = [c for c in pages.columns if c not in ("html", "text")]
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url"), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     parsed = stored(pages.select(F.struct(*rest).alias("page"), host.alias("host"),
                                  blocks(text_of("html")).alias("blocks")), "page_blocks")
-    marked = F.exists("blocks", lambda b: b["main"])
-    parsed = parsed.withColumn("blocks", F.when(marked, F.filter("blocks", lambda b: b["main"]))
-                               .otherwise(F.col("blocks")))
-    # Stored first, so that Spark knows its size: it is sent to all tasks only if it is small.
-    low = stored(low_importance(parsed, least_importance, least_pages), "site_boilerplate")
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.exists(
-        "low", lambda place: (b["place"] == place) | b["place"].startswith(F.concat(place, F.lit("/")))), F.lit(False)))
+    # Stored first, so that Spark knows their size: they are sent to all tasks only if they are small.
+    nodes = stored(node_entropy(parsed), "site_nodes")
+    low = stored(low_importance(nodes, least_importance), "site_boilerplate")
+    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["place"]), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return parsed.join(low, "host", "left").select("page.*", text.alias("text"))

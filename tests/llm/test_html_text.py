@@ -3,20 +3,40 @@
 from lendscope.llm.html_text import main_text, page_blocks
 
 
+STORY = "A long story about the town and the river. " * 5
+
+
 def texts(html):
-    return [t for _, t, _ in page_blocks(html)]
+    return [b.text for b in page_blocks(html)]
+
+
+def main_texts(spark, *pages):
+    """Main texts of pages on hosts of their own."""
+    rows = [(i, f"https://host{i}.example/", html) for i, html in enumerate(pages)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text.replace(STORY.strip(), "S").split("\n") for r in sorted(found)]
 
 
-def test_markup_of_boilerplate_and_broken_pages():
+def test_blocks_of_broken_pages():
     assert texts("<p>a &amp;  b&nbsp;c<br>d<p><b>e</b>f<div>g</div>") == ["a & b c d", "ef", "g"]
-    assert texts("<nav>x</nav><div class='side ads'>x</div><header>x</header><main><header><h1>t</h1></header></main>") == ["t"]
     assert texts('<p title="a>b">one<!-- <p>no --> two<script>"</p>"</script></p><style>x') == ["one two"]
-    assert texts('<p>a <span class="ad">x <span>y</span> z</span>b</p>') == ["a b"]
-    assert texts('<div><a class="banner">x<p>y</div>z') == ["z"]
     assert texts("1 < 2 <p>&lt;b&gt;") == ["1 < 2", "<b>"]
+    assert texts('<p>a <span class="ad">x <span>y</span> z</span>b</p>') == ["a b", "x y z"]
     assert texts("") == texts("<ul></ul>") == []
 
 
+def test_markup_of_boilerplate(spark):
+    assert main_texts(
+        spark,
+        f"<nav>x</nav><div class='side ads'>x</div><header>x</header><main><header><h1>t</h1></header>{STORY}</main>",
+        f'<p>{STORY}<span class="ad">x <span>y</span> z</span></p>',
+        f'<div><a class="banner">x<p>y</div>{STORY}') == [["t", "S"], ["S"], ["S"]]
+
+
+def test_text_outside_marked_teasers_stays(spark):
+    assert main_texts(spark, f"<div><p>{STORY}</p></div><article>More</article>") == [["S", "More"]]
+
+
 def test_site_tree_removes_what_all_pages_share(spark):
     schema = "page_id long, url string, html string, host string"
     page = "<div><div>All rights reserved</div><section><p>Story {0} begins.</p>{1}</section></div>"
