@@ -44,6 +44,7 @@ _INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var".split())
 _MAIN_TAGS = frozenset("article main".split())
+_WHOLE_TAGS = _MAIN_TAGS | {"html", "body"}
 _NOISE_TAGS = frozenset("aside button dialog footer form menu nav select".split())
 _NOISE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -148,7 +149,7 @@ def _node(tag: str, attributes: str) -> str:
 def _is_noise(tag: str, attributes: str) -> bool:
     if tag in _NOISE_TAGS:
         return True
-    return bool(attributes) and any(
+    return bool(attributes) and tag not in _WHOLE_TAGS and any(
         not _NOISE_NAMES.isdisjoint(_WORDS.findall("".join(m).lower())) for m in _NAMES.findall(attributes))
 
 

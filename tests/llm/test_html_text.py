@@ -33,6 +33,14 @@ def test_markup_of_boilerplate(spark):
         f'<div><a class="banner">x<p>y</div>{STORY}') == [["t", "S"], ["S"], ["S"]]
 
 
+def test_names_do_not_remove_wrappers_of_the_page(spark):
+    assert main_texts(
+        spark,
+        f'<head><body class="has-sidebar"><nav>x</nav><p>{STORY}</p></body>',
+        f'<div class="content no-sidebar"><nav>x</nav><p>{STORY}</p></div>',
+        f'<article class="post comment-open"><p>{STORY}</p></article>') == [["S"]] * 3
+
+
 def test_text_outside_marked_teasers_stays(spark):
     assert main_texts(spark, f"<div><p>{STORY}</p></div><article>More</article>") == [["S", "More"]]
 
