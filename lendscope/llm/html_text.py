@@ -1,7 +1,7 @@
 """Main text of web pages by site style trees.
 
-The pages of a host are merged into one tree: a node is a place in the markup (the tags that
-lead to it), and it counts the contents and the layouts that the host's pages have there.
+The pages of a host are merged into one tree: a node is a place in the markup (the tags and classes
+that lead to it), and it counts the contents and the layouts that the host's pages have there.
 Boilerplate looks alike on page after page, so the entropy of both is low; an article's is high.
 A host with few pages is too small to tell, so there only the markup counts.
 
@@ -38,7 +38,9 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[a-z]+")
+_DIGITS = re.compile(r"\d+")
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -143,7 +145,11 @@ def page_blocks(html: str) -> list[Block]:
 
 
 def _node(tag: str, attributes: str) -> str:
-    return tag
+    """The tag and its classes, whose numbers are often the page's own; a page has one html and body."""
+    names = _CLASS.search(attributes) if attributes and tag not in ("html", "body") else None
+    if not names:
+        return tag
+    return ".".join([tag, *sorted(_DIGITS.sub("0", "".join(filter(None, names.groups())).lower()).split())])
 
 
 def _is_noise(tag: str, attributes: str) -> bool:
