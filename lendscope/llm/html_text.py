@@ -3,7 +3,7 @@
 The pages of a host are merged into one tree: a node is a place in the markup (the tags and classes
 that lead to it), and it counts the contents and the layouts that the host's pages have there.
 Boilerplate looks alike on page after page, so the entropy of both is low; an article's is high.
-A host with few pages is too small to tell, so there only the markup counts.
+With few pages of a host, the entropy at the same place on other hosts counts as well.
 
 What the markup declares is evidence in a node's importance: text in a marked article gains, other
 text on such a page loses, and a declared menu, advert, form and so on is worth as much as the share of
@@ -31,6 +31,8 @@ from lendscope.llm.shared import stored, text_of
 LEAST_IMPORTANCE = 0.3
 #: Share of the article's marks, against entropy, in the importance of nodes on pages that have them.
 MARKS_SHARE = 0.25
+#: Weight of what is known from other hosts, in pages; and of full importance among those hosts.
+OTHERS_WEIGHT = 0.5
 #: Share of content, against layout, in a node's importance.
 CONTENT_SHARE = 0.9
 
@@ -192,10 +194,15 @@ def node_entropy(pages: DataFrame) -> DataFrame:
 
 def low_importance(nodes: DataFrame, least_importance: float) -> DataFrame:
     """(host, low): the places of each host's style tree that are boilerplate."""
-    # Hosts with few pages are too small to tell.
-    entropy = F.when(F.col("pages") >= 30, F.col("entropy")).otherwise(1.0)
+    # Each host has up to one vote on a place, however many pages it has.
+    vote = 1 - 1 / F.col("pages")
+    places = nodes.groupBy("place").agg(F.sum(vote).alias("votes"), F.sum(vote * F.col("entropy")).alias("voted"))
+    elsewhere = ((F.col("voted") - vote * F.col("entropy") + OTHERS_WEIGHT)
+                 / (F.col("votes") - vote + OTHERS_WEIGHT))
+    entropy = (((F.col("pages") - 1) * F.col("entropy") + OTHERS_WEIGHT * elsewhere)
+               / (F.col("pages") - 1 + OTHERS_WEIGHT))
     importance = F.col("held") * F.coalesce((1 - MARKS_SHARE) * entropy + MARKS_SHARE * F.col("marked"), entropy)
-    return (nodes.filter(importance < least_importance)
+    return (nodes.join(places, "place").filter(importance < least_importance)
             .groupBy("host").agg(F.collect_set("place").alias("low")))
 
 
