@@ -11,6 +11,7 @@ time, so padding is at most one partial window for a thousand partitions.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from array import array
 from bisect import bisect_left, insort
@@ -29,6 +30,8 @@ END_OF_DOCUMENT = 0
 #: Partial windows merged by one task.
 MERGED_TOGETHER = 1024
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The same vocabulary with its added tokens, which stand for themselves wherever a text has them.
+ADDED_TOKENS = "byte_bpe_50k.json"
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "ids binary, partial boolean")
 _WIDTH = 4
@@ -40,7 +43,8 @@ class Encoder:
     """Byte-level BPE ids as little-endian unsigned 32-bit integers, with a bounded word memory.
 
     This vocabulary never joins text across a single space that is followed by a word, so words
-    are encoded one by one and common ones come from memory.
+    are encoded one by one and common ones come from memory. Texts with an added token, such as
+    <|endoftext|>, are encoded whole, as white space before it counts as the end of a text.
     """
 
     def __init__(self, tokenizer_dir: str, remembered: int = 300_000):
@@ -48,8 +52,10 @@ class Encoder:
 
         with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+        with open(os.path.join(tokenizer_dir, ADDED_TOKENS), encoding="utf-8") as file:
+            self._added = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
         self._encoding = tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks,
-                                           special_tokens={})
+                                           special_tokens=self._added)
         self._words: dict[str, bytes] = {}
         self._remembered = remembered
 
@@ -63,6 +69,8 @@ class Encoder:
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
         if "  " in text or text.endswith(" "):
             return self._plain(text)
         known, new = self._words.get, self._new_word

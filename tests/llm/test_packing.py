@@ -10,13 +10,12 @@ from lendscope.llm.packing import Encoder, pack_documents
 
 
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 TEXTS = ["", None, "a", " leading", "trailing ", "two  spaces  and\t\ttabs \n mixed\n\n\n end", "x" * 5000,
-         "don't 's 12 345 — “quotes” ß 漢字 🙂 <|endoftext|>", "word " * 3000 + "end", " \n ", "a b 　 c"]
+         "don't 's 12 345 — “quotes” ß 漢字 🙂 <|endoftext|>", "word " * 3000 + "end", " \n ", "<|endoftext|>",
+         "a\n <|endoftext|> b<|endoftext|><|endoftext|>\n\n c <|endoftext", "a b 　 c"]
 
 
 def test_word_memory_gives_the_tokenizer_ids():
