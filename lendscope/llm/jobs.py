@@ -9,10 +9,13 @@ from lendscope.llm.html_text import main_text
 from lendscope.llm.impact_index import top_inner_products
 from lendscope.llm.language import identify_language, train_language_model
 from lendscope.llm.line_dedup import drop_repeated_lines
+from lendscope.llm.manifest import folded, manifest, record_hash
 from lendscope.llm.merge_dropout import segment
+from lendscope.llm.fill_in_middle import fill_in_middle
 from lendscope.llm.packing import pack_documents
 from lendscope.llm.quality import score_quality, train_quality_model
 from lendscope.llm.samples import fold
+from lendscope.llm.sharding import ROW_BYTES, SHARDS, shard_documents
 from lendscope.llm.simhash import near_duplicate_classes
 from lendscope.llm.suffix_dedup import remove_repeated_bytes
 from lendscope.llm.vp_tree import nearest_vectors
@@ -88,3 +91,38 @@ def merge_dropout_job(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = segment(_read(spark, source_dir, "documents"))
     return docs.select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.length("restored").alias("n_chars"),
                        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"))
+
+
+def dataset_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's proof of membership, and whether it still holds for a partly altered table.
+
+    In a third of the documents the text is lower-cased as a trial alteration, which proofs must expose.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0,
+                     F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    docs = _read(spark, source_dir, "documents").select(*columns)
+    docs = docs.withColumn("found", record_hash(*map(F.col, columns[:-1]), altered))
+    proofs = manifest(docs, columns, by="lang", key="doc_id", carry=("found",))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        folded(F.col("found"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def fill_in_middle_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-middle training, with digests of the outputs."""
+    return fill_in_middle(_read(spark, source_dir, "documents"), texts=False)
+
+
+def sharded_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard and the place there of every document, in 40 shards of near equal size."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.withColumns({"size": (F.octet_length(text) + ROW_BYTES).cast("long"),
+                             "text_crc32": F.crc32(text.cast("binary"))})
+    return shard_documents(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
