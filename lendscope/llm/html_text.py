@@ -6,9 +6,9 @@ Boilerplate looks alike on page after page, so the entropy of both is low; an ar
 With few pages of a host, the entropy at the same place on other hosts counts as well.
 
 What the markup declares is evidence in a node's importance: text in a marked article gains, other
-text on such a page loses, and a declared menu, advert, form and so on is worth as much as the share of
-the site's text that it holds, so that a wrapper of the whole page loses little by its name. Nodes of
-low importance are removed from each page.
+text on such a page loses, and a declared menu, advert, form or comment section loses by the share of pages
+that declare it, however long it is. A wrapper that holds the article doesn't count as declared, whatever its
+name: without it next to nothing would be left of the page. Nodes of low importance are removed from each page.
 
 Only hashes of blocks are aggregated, per host, place and content, so a host with a third of all
 pages combines before the shuffle. Copies of a page count once.
@@ -35,6 +35,8 @@ MARKS_SHARE = 0.25
 OTHERS_WEIGHT = 0.5
 #: Share of content, against layout, in a node's importance.
 CONTENT_SHARE = 0.9
+#: Least share of a page's text that an article has, next to wrappers that could hold it.
+ARTICLE_SHARE = 0.05
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -50,6 +52,8 @@ _INLINE_TAGS = frozenset(
 _MAIN_TAGS = frozenset("article main".split())
 _WHOLE_TAGS = _MAIN_TAGS | {"html", "body"}
 _NOISE_TAGS = frozenset("aside button dialog footer form menu nav select".split())
+#: Declared boilerplate by their tag alone; a form or a named element can be a wrapper of the page.
+_NEVER_WRAPPERS = _NOISE_TAGS - {"form"} | {"header"}
 _NOISE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
@@ -64,9 +68,8 @@ class Block(NamedTuple):
 
     place: str
     text: str
-    #: Characters in the smallest declared boilerplate around it, or else in the page; and in the page.
-    held: int
-    size: int
+    #: Whether it is in declared boilerplate.
+    declared: bool
     #: Whether it is in a marked article; None if the page marks none.
     marked: bool | None
 
@@ -75,20 +78,18 @@ def page_blocks(html: str) -> list[Block]:
     """All visible blocks in page order; inline boilerplate follows the block that it interrupts."""
     found, parts, asides = [], [], []
     inline, inline_place, depth, inside = "", "", 0, []  # a declared inline element, its nesting and text
-    held = []  # characters in each declared element
+    tags = []  # of each declared element
     stack = [("", "", (), False)]  # tag, place, numbers of the declared elements around, in an article
 
     def add(place: str, texts: list[str], declared: tuple[int, ...], main: bool) -> None:
         if text := " ".join("".join(texts).split()):
             found.append((place, text, declared, main))
-            for i in declared:
-                held[i] += len(text)
 
     def end_inline() -> None:
         nonlocal inline
         if inline:
-            held.append(0)
-            asides.append((inline_place, [*inside], (*stack[-1][2], len(held) - 1), stack[-1][3]))
+            tags.append(inline)
+            asides.append((inline_place, [*inside], (*stack[-1][2], len(tags) - 1), stack[-1][3]))
             inline = ""
             inside.clear()
 
@@ -136,16 +137,39 @@ def page_blocks(html: str) -> list[Block]:
                 stack.pop()
             _, place, declared, main = stack[-1]
             if _is_noise(tag, token[4]) or tag == "header" and not main:
-                declared = (*declared, len(held))
-                held.append(0)
+                declared = (*declared, len(tags))
+                tags.append(tag)
             stack.append((tag, f"{place}/{_node(tag, token[4])}", declared, main or tag in _MAIN_TAGS))
     end_inline()
     flush()
-    size, marks = sum(len(text) for _, text, _, _ in found), any(main for *_, main in found)
-    return [Block(place, text, min((held[i] for i in declared), default=size), size, main if marks else None)
+    marks, wrappers = any(main for *_, main in found), _wrappers(found, tags)
+    return [Block(place, text, not wrappers.issuperset(declared), main if marks else None)
             for place, text, declared, main in found]
 
 
+def _wrappers(found: list[tuple], tags: list[str]) -> set[int]:
+    """The declared elements that hold the page's article: those without which nearly no text is left."""
+    wrappers, inside = set(), [[] for _ in tags]
+    around = [len(declared) for *_, declared, _ in found]  # declared elements that are no wrappers
+    for at, (*_, declared, _) in enumerate(found):
+        for i in declared:
+            inside[i].append(at)
+    size = [len(text) for _, text, *_ in found]
+    free = [at for at, n in enumerate(around) if not n]
+    left, marked = sum(size[at] for at in free), any(found[at][3] for at in free)
+    for i in sorted(range(len(tags)), key=lambda i: -sum(size[at] for at in inside[i])):
+        if marked or left >= ARTICLE_SHARE * sum(size):
+            break
+        if tags[i] in _NEVER_WRAPPERS:
+            continue
+        wrappers.add(i)
+        for at in inside[i]:
+            around[at] -= 1
+            if not around[at]:
+                left, marked = left + size[at], marked or found[at][3]
+    return wrappers
+
+
 def _node(tag: str, attributes: str) -> str:
     """The tag and its classes, whose numbers are often the page's own; a page has one html and body."""
     names = _CLASS.search(attributes) if attributes and tag not in ("html", "body") else None
@@ -161,23 +185,23 @@ def _is_noise(tag: str, attributes: str) -> bool:
         not _NOISE_NAMES.isdisjoint(_WORDS.findall("".join(m).lower())) for m in _NAMES.findall(attributes))
 
 
-BLOCKS = "array<struct<place: string, text: string, held: int, size: int, marked: boolean>>"
+BLOCKS = "array<struct<place: string, text: string, declared: boolean, marked: boolean>>"
 
 
 def node_entropy(pages: DataFrame) -> DataFrame:
-    """(host, place, pages, entropy, held, marked) of each node in the hosts' style trees."""
+    """(host, place, pages, entropy, declared, marked) of each node in the hosts' style trees."""
     distinct = pages.select("host", F.xxhash64("blocks").alias("page"), "blocks").select(
         "host", "page", F.xxhash64(F.transform("blocks", lambda b: b["place"])).alias("layout"),
         F.explode("blocks").alias("b"))
     # Means, which copies of a page leave as they are.
     nodes = distinct.groupBy("host", F.col("b.place").alias("place"), "page").agg(
         F.min("layout").alias("layout"), F.avg(F.xxhash64("b.text").cast("decimal(20,0)")).alias("content"),
-        F.avg("b.held").alias("held"), F.avg("b.size").alias("size"),
+        F.avg(F.col("b.declared").cast("int")).alias("declared"),
         F.avg(F.col("b.marked").cast("int")).alias("marked"))
 
     def entropy(of: str, *others: Column) -> DataFrame:
         uses = nodes.groupBy("host", "place", of).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("held").alias("held"), F.sum("size").alias("size"),
+            F.count(F.lit(1)).alias("n"), F.sum("declared").alias("declared"),
             F.sum("marked").alias("marked"), F.count("marked").alias("marks"))
         total = uses.groupBy("host", "place").agg(
             F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"), *others)
@@ -185,10 +209,10 @@ def node_entropy(pages: DataFrame) -> DataFrame:
         value = F.when(F.col("pages") > 1, 1 - F.col("s") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
         return total.withColumn(f"{of}_entropy", value).drop("s")
 
-    both = entropy("content", (F.sum("held") / F.sum("size")).alias("held"),
+    both = entropy("content", (F.sum("declared") / F.sum("n")).alias("declared"),
                    F.try_divide(F.sum("marked"), F.sum("marks")).alias("marked")).join(
         entropy("layout").drop("pages"), ["host", "place"])
-    return both.select("host", "place", "pages", "held", "marked", (
+    return both.select("host", "place", "pages", "declared", "marked", (
         CONTENT_SHARE * F.col("content_entropy") + (1 - CONTENT_SHARE) * F.col("layout_entropy")).alias("entropy"))
 
 
@@ -201,7 +225,7 @@ def low_importance(nodes: DataFrame, least_importance: float) -> DataFrame:
                  / (F.col("votes") - vote + OTHERS_WEIGHT))
     entropy = (((F.col("pages") - 1) * F.col("entropy") + OTHERS_WEIGHT * elsewhere)
                / (F.col("pages") - 1 + OTHERS_WEIGHT))
-    importance = F.col("held") * F.coalesce((1 - MARKS_SHARE) * entropy + MARKS_SHARE * F.col("marked"), entropy)
+    importance = (1 - F.col("declared")) * F.coalesce((1 - MARKS_SHARE) * entropy + MARKS_SHARE * F.col("marked"), entropy)
     return (nodes.join(places, "place").filter(importance < least_importance)
             .groupBy("host").agg(F.collect_set("place").alias("low")))
 

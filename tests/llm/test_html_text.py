@@ -41,6 +41,19 @@ def test_names_do_not_remove_wrappers_of_the_page(spark):
         f'<article class="post comment-open"><p>{STORY}</p></article>') == [["S"]] * 3
 
 
+def test_long_comments_and_forms_beside_the_article_go(spark):
+    comments = "".join(f"<li>Reader {i} says that this is so, and {i} times more</li>" for i in range(60))
+    options = "".join(f"<option>Country number {i}</option>" for i in range(100))
+    assert main_texts(
+        spark,
+        f'<p>{STORY}</p><section class="comments"><ul>{comments}</ul></section>',
+        f'<article><p>{STORY}</p></article><section class="comments"><ul>{comments * 20}</ul></section>',
+        f'<article><p>{STORY}</p><section class="comments"><article>{comments}</article></section></article>',
+        f"<p>{STORY}</p><form><select>{options}</select>{options}</form>",
+        f'<form id="page"><nav>x</nav><p>{STORY}</p></form>',
+        f'<div class="has-sidebar"><p>{STORY}</p><div id="comments">{comments}</div></div>') == [["S"]] * 6
+
+
 def test_text_outside_marked_teasers_stays(spark):
     assert main_texts(spark, f"<div><p>{STORY}</p></div><article>More</article>") == [["S", "More"]]
 
