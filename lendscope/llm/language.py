@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from lendscope.llm.samples import labelled_sample
@@ -181,6 +182,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     """``docs`` with ``lang_pred`` and ``score`` (its share of the text's words), replacing such columns.
 
     A text that is NULL or has no letter, and every text when there is no model, is ``und`` with score 0.
+    Rows are independent, so equal texts get equal results, in repeated rows too.
     """
     @pandas_udf("lang_pred string, score double")
     def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -190,4 +192,4 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*rest, language(text_of()).alias("_language")).select(*rest, "_language.*")
+    return docs.select(F.struct(*rest).alias("doc"), language(text_of()).alias("found")).select("doc.*", "found.*")

@@ -115,6 +115,7 @@ def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher is better) and ``predicted`` (1: good), replacing such columns.
 
     A NULL text scores like an empty one. Without a model every document scores 0.5.
+    Rows are independent, so equal texts score alike, in repeated rows too.
     """
     @pandas_udf("double")
     def quality(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Longest text that a model learns from; texts of any length are scored.
-SAMPLE_CHARS = 20_000
-
 
 def fold(doc_id: str = "doc_id", folds: int = 5):
     """The part a document falls in when ids are dealt into ``folds`` parts by CRC-32 of their text."""
@@ -24,6 +21,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     chosen = (labels.filter("doc_id is not null and label is not null")
               .groupBy("doc_id").agg(F.min("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return (docs.select("doc_id", "text").filter(F.length("text").between(1, SAMPLE_CHARS))
+    return (docs.select("doc_id", "text").filter("text != ''")
             .join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
             .select("doc_id", "text", "label"))
