@@ -17,7 +17,7 @@ from lendscope.llm.quality import score_quality, train_quality_model
 from lendscope.llm.samples import fold
 from lendscope.llm.sharding import ROW_BYTES, SHARDS, shard_documents
 from lendscope.llm.simhash import near_duplicate_classes
-from lendscope.llm.suffix_dedup import remove_repeated_bytes
+from lendscope.llm.suffix_dedup import readable, remove_repeated_bytes
 from lendscope.llm.vp_tree import nearest_vectors
 
 
@@ -77,7 +77,8 @@ def repeated_bytes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = remove_repeated_bytes(_read(spark, source_dir, "documents").select("doc_id", "text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select("doc_id", size.alias("n_bytes"), (size - F.length("kept")).alias("n_removed"),
-                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                       readable("kept").alias("text"))
 
 
 def page_text_job(spark: SparkSession, source_dir: str) -> DataFrame:

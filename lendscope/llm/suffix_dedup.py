@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from lendscope.llm.column_bwt import repeated_windows
 from lendscope.llm.shared import checkpointed, join_document_facts, stored, text_of
@@ -229,6 +230,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, collection: int
             .select("doc_id", "text_key", merged("s").alias("spans")))
 
 
+@pandas_udf(StringType())
+def readable(kept: pd.Series) -> pd.Series:
+    """Kept bytes as text; of a character that was cut in two, nothing stays."""
+    return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
+
+
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, collection: int = COLLECTION) -> DataFrame:
     """``docs`` with ``kept`` (the bytes left of each text) and ``removed`` (the spans taken out).
 
