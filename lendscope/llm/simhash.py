@@ -175,9 +175,12 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = SHINGLE_WORDS,
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS,
                          max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document left of each class of near duplicates; all columns pass through."""
+    """``docs`` with one document left of each class of near duplicates; all columns pass through.
+
+    Of rows that share ``doc_id`` and text, the one whose columns have the least hash stays.
+    """
     kept = near_duplicate_classes(docs, shingle, max_bits).filter("is_kept").select("doc_id", "text_key")
     whole = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id",
                         F.xxhash64(text_of()).alias("text_key"))
     return (join_document_facts(whole, kept, "left_semi")
-            .dropDuplicates(["doc_id", "text_key"]).select("doc.*"))
+            .groupBy("doc_id", "text_key").agg(F.min_by("doc", F.xxhash64("doc")).alias("doc")).select("doc.*"))

@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from lendscope.llm.line_dedup import drop_repeated_lines
 from lendscope.llm.packing import pack_documents
 from lendscope.llm.quality import score_quality, train_quality_model
 from lendscope.llm.shared import stored
 from lendscope.llm.simhash import drop_near_duplicates
-from lendscope.llm.suffix_dedup import remove_repeated_bytes
+from lendscope.llm.suffix_dedup import readable, remove_repeated_bytes
+
+#: Least bytes in fifty words of prose, at four letters and a space a word.
+PASSAGE_BYTES = 250
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -23,15 +25,26 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _unmixed(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but id and text renamed, so that none clashes with what an operator adds."""
+    return docs.withColumnsRenamed({c: f"own {c}" for c in docs.columns if c not in ("doc_id", "text")})
+
+
+def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that the documents had, under their own names."""
+    return docs.select(*(F.col(c if c in ("doc_id", "text") else f"`own {c}`").alias(c) for c in columns))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier rejects go; it learns from the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    return score_quality(docs, train_quality_model(docs, labels)).filter("predicted = 1").select(*docs.columns)
+    scored = score_quality(_unmixed(docs), train_quality_model(docs, labels))
+    return _restored(scored.filter("predicted = 1"), docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Later copies of repeated three-line passages go; the documents stay."""
-    return _measured(drop_repeated_lines(docs).select(*docs.columns))
+    return _measured(_restored(drop_repeated_lines(_unmixed(docs)), docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,14 +53,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strings of 400 bytes that occur more than once go; of a character cut in two, nothing stays."""
-    @pandas_udf("string")
-    def readable(kept):
-        return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
-
-    left = remove_repeated_bytes(docs.withColumnsRenamed({c: f"own_{c}" for c in ("kept", "removed")}))
+    """Passages of fifty words or more that occur more than once go, all copies of them."""
+    left = remove_repeated_bytes(_unmixed(docs), PASSAGE_BYTES)
     text = F.when(F.size("removed") > 0, readable("kept")).otherwise(F.col("text"))
-    return _measured(left.withColumn("text", text).drop("kept", "removed").toDF(*docs.columns))
+    return _measured(_restored(left.withColumn("text", text), docs.columns))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
