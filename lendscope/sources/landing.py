@@ -87,11 +87,6 @@ def read_credit_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 # -------------------------------------------------------------------- CSV
 
-def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A headed CSV file read with a declared schema; an empty field is NULL."""
-    return spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE")
-
-
 def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     """A survey CSV export read in its true field order (submission time third, loan key fourth).
 

@@ -28,7 +28,7 @@ _FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
 CSV_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 # Every field follows a comma once the line is given one in front.
 CSV_FIELD = rf",({_FIELD})"
-INTEGER = r"^-?[0-9]{1,9}$"
+INTEGER = r"^-?[0-9]+\z"
 
 PARSED_COLUMNS = ("file_name", "line_no", *SURVEY_ANSWER_FIELDS)
 
@@ -49,8 +49,8 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(well_formed, F.regexp_extract_all(
             F.concat(F.lit(","), "line"), F.lit(CSV_FIELD), 1)).alias("_tok"))
     n = F.size("_tok")
-    score = F.col("_tok")[4]
-    score_ok = (score == "") | score.rlike(INTEGER)
+    score = field_value(F.col("_tok")[4])
+    score_ok = score.isNull() | (score.rlike(INTEGER) & score.try_cast("int").isNotNull())
     reason = (F.when(~F.col("_ok"), "malformed_quotes")
               .when(~n.isin(13, 14), "field_count")
               .when(~score_ok, "non_integer_score"))

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
+import pytest
+
 from lendscope.schemas import CREDIT_SNAPSHOTS
+from lendscope.sources.csv_inputs import column_profile, load_csv_inputs
 from lendscope.sources.landing import land_credit_extract
 from lendscope.sources.survey_export import parse_export_lines
 
@@ -41,6 +45,48 @@ def test_parse_export_lines(spark):
                        ("f.csv", 6): "non_integer_score"}
 
 
+def test_scores_of_the_export(spark):
+    # Survey lines made up for the test: scores in every permitted and some forbidden forms.
+    scores = ["7", '"8"', '""', "", "-1", "1234567890", "99999999999", '"7.0"', " 7", '"sev""en"']
+    lines = [("f.csv", i + 2, f"S{i},R,2025-01-02 10:00,L,{score},x,,Yes,No,Yes,No,No,Yes,App")
+             for i, score in enumerate(scores)]
+    parsed, rejected = parse_export_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    assert {r.submission_id: r.nps_score for r in parsed.collect()} == {
+        "S0": 7, "S1": 8, "S2": None, "S3": None, "S4": -1, "S5": 1234567890}
+    assert {(r.line_no, r.reason) for r in rejected.collect()} == {(n, "non_integer_score") for n in (8, 9, 10, 11)}
+
+
+def test_csv_inputs_keep_every_text_as_it_is(spark, scratch):
+    # Customer records made up for the test, with texts that CSV readers like to change.
+    header = "LOAN_ID,GENDER,DATE_OF_BIRTH,MONTHLY_INCOME,UPDATED_AT\n"
+    files = {"a": header + 'L1,"","say ""hi"", ok",1200.50,2025-01-02 10:00:00.123456\n'
+                           'L1,,NULL,,2025-01-02 10:00:00\n'
+                           '"L 2"," Male ","two\nlines\r\nand\r more",0.00,2025-01-02 10:00:00\n',
+             "b": header, "c": header + '\\N,#no comment,\\",-1.00,2025-01-02 10:00:00\n' * 2}
+    folder = f"{scratch}/in/customer_records.csv"
+    os.makedirs(folder)
+    for name, text in files.items():
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    tables = load_csv_inputs(spark, f"{scratch}/in", f"{scratch}/out", ["customer_records"])
+    noon = dt.datetime(2025, 1, 2, 10)
+    assert os.path.exists(f"{scratch}/out/customer_records/_SUCCESS")
+    assert sorted(map(tuple, tables["customer_records"].collect()), key=str) == sorted([
+        ("L1", "", 'say "hi", ok', D("1200.50"), noon.replace(microsecond=123456)), ("L1", None, "NULL", None, noon),
+        ("L 2", " Male ", "two\nlines\r\nand\r more", D("0.00"), noon),
+        ("\\N", "#no comment", '\\"', D("-1.00"), noon), ("\\N", "#no comment", '\\"', D("-1.00"), noon)], key=str)
+    profile = {r.column_name: tuple(r)[2:] for r in column_profile(tables).collect()}
+    assert profile == {"loan_id": (5, 0, 3), "gender": (5, 1, 3), "date_of_birth": (5, 0, 4),
+                       "monthly_income": (5, 1, 3), "updated_at": (5, 0, 2)}
+
+
+def test_a_csv_value_of_the_wrong_type_stops_the_load(spark, scratch):
+    with open(f"{scratch}/customer_records.csv", "w", encoding="utf-8") as file:
+        file.write("LOAN_ID,GENDER,DATE_OF_BIRTH,MONTHLY_INCOME,UPDATED_AT\nL1,F,x,much,2025-01-02 10:00:00\n")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        load_csv_inputs(spark, scratch, f"{scratch}/out", ["customer_records"])
+
+
 def test_landing_is_idempotent(spark, scratch):
     def row(loan, date, paid):
         return (loan, date, 1, D(paid), D("1"), D("1"), 0, D("1"), D("0"), "x", "x", "Active",
