@@ -8,7 +8,7 @@ keep a bounded amount of state per group, whatever the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative standard error of the distinct-count sketch (1%).
@@ -19,6 +19,31 @@ QUANTILE_ACCURACY = 10000
 TRACKED_SELLERS = 50_000
 
 
+#: Log2 of the places in a stored month's sketch: estimates are off by about 0.8%.
+SKETCH_SIZE = 14
+
+
+def monthly_respondent_sketches(surveys: DataFrame) -> DataFrame:
+    """(month, sketch, responses): a mergeable summary of each month's respondents, at most 16 KB."""
+    rows = surveys.filter("submitted_at is not null and respondent_id is not null")
+    return rows.groupBy(F.trunc(F.to_date("submitted_at"), "month").alias("month")).agg(
+        F.hll_sketch_agg("respondent_id", SKETCH_SIZE).alias("sketch"), F.count(F.lit(1)).alias("responses"))
+
+
+def respondents_in_any_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct respondents, and exact responses, of every span of months.
+
+    Reads the monthly summaries only: from each first month on, they are merged one by one.
+    """
+    # The windows run over months, a few hundred at most.
+    so_far = sketches.withColumn("months", F.collect_list("month").over(Window.orderBy("month")))
+    spans = so_far.select(F.explode("months").alias("from_month"), F.col("month").alias("to_month"), "sketch", "responses")
+    span = Window.partitionBy("from_month").orderBy("to_month")
+    return spans.select(
+        "from_month", "to_month", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(span)).alias("distinct_respondents"),
+        F.sum("responses").over(span).alias("responses"))
+
+
 def approx_respondents_by_month(surveys: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct respondents and exact responses per submission month."""
     rows = surveys.filter(F.col("submitted_at").isNotNull() & F.col("respondent_id").isNotNull())

@@ -14,12 +14,17 @@ def _null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "lef
     return left.join(r, left[key].eqNullSafe(r["_k"]), how).drop("_k")
 
 
-def first_payment_default_by_seller(sales: DataFrame, credit: DataFrame) -> DataFrame:
-    """Share of each seller's financed loans that fell into first payment default."""
+def first_payment_defaults(credit: DataFrame) -> DataFrame:
+    """(loan_id, fpd): whether each loan ever fell into first payment default."""
     fpd_row = (F.coalesce(F.lower("account_status_l1").contains("first payment default"),
                           F.lit(False))
                | F.coalesce(F.col("account_status_l2") == "FPD", F.lit(False)))
-    per_loan = credit.groupBy("loan_id").agg(F.max(fpd_row).alias("fpd"))
+    return credit.groupBy("loan_id").agg(F.max(fpd_row).alias("fpd"))
+
+
+def first_payment_default_by_seller(sales: DataFrame, credit: DataFrame) -> DataFrame:
+    """Share of each seller's financed loans that fell into first payment default."""
+    per_loan = first_payment_defaults(credit)
     sold = sales.filter(F.col("loan_id").isNotNull()).select("seller_name", "loan_id").distinct()
     loans = sold.join(per_loan, "loan_id")
     out = loans.groupBy("seller_name").agg(
@@ -29,6 +34,39 @@ def first_payment_default_by_seller(sales: DataFrame, credit: DataFrame) -> Data
                       "fpd_loans", share2("fpd_loans", "financed_loans").alias("fpd_pct"))
 
 
+#: Multiple of the usual default rate above which a seller's score rises, and the score of an alarm.
+TOLERATED, ALARM_SCORE = 1.5, 5.0
+
+
+def seller_default_alarm(sales: DataFrame, credit: DataFrame) -> DataFrame:
+    """Per seller and month of sale, a running score of excess first payment defaults, with alarms.
+
+    The score is a cumulative sum (CUSUM) of defaults beyond 1.5 times the usual rate. It never falls
+    below 0 and starts anew after an alarm, so each month depends on the one before: a seller's months, one
+    short row each, are folded in order.
+    """
+    sold = (sales.filter("loan_id is not null and sale_date is not null")
+            .select("seller_name", F.trunc("sale_date", "month").alias("month"), "loan_id").distinct())
+    months = sold.join(first_payment_defaults(credit), "loan_id").groupBy("seller_name", "month").agg(
+        F.count(F.lit(1)).alias("loans"), F.count_if("fpd").alias("defaults"))
+    usual = months.agg(F.sum("defaults") / F.sum("loans")).scalar()
+    excess = F.col("defaults") - F.lit(TOLERATED) * usual * F.col("loans")
+    sellers = months.withColumn("excess", excess).groupBy("seller_name").agg(
+        F.sort_array(F.collect_list(F.struct("month", "loans", "defaults", "excess"))).alias("months"))
+
+    def step(done, month):
+        last = F.element_at(done, -1)
+        before = F.when((F.size(done) == 0) | last["alarm"], 0.0).otherwise(last["score"])
+        score = F.greatest(before + month["excess"], F.lit(0.0))
+        return F.concat(done, F.array(F.struct(
+            month["month"].alias("month"), month["loans"].alias("loans"), month["defaults"].alias("defaults"),
+            score.alias("score"), (score > ALARM_SCORE).alias("alarm"))))
+
+    nothing = F.array().cast("array<struct<month: date, loans: bigint, defaults: bigint, score: double, alarm: boolean>>")
+    return sellers.select("seller_name", F.explode(F.aggregate("months", nothing, step)).alias("m")).select(
+        "seller_name", "m.*")
+
+
 def seller_scorecard(sales: DataFrame, loan_facts: DataFrame) -> DataFrame:
     """Per seller: volume, returns, markup and current delinquency of the loans sold."""
     volume = sales.groupBy("seller_name").agg(

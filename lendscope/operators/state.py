@@ -64,6 +64,30 @@ def customer_history(versions: DataFrame) -> DataFrame:
         F.col("valid_to").isNull().alias("is_current"))
 
 
+def credit_versions(credit: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """All distinct credit rows delivered so far, in any batches and order."""
+    rows = credit.select(*CREDIT_SNAPSHOTS.fieldNames())
+    return (rows if known is None else known.unionByName(rows)).distinct()
+
+
+def credit_state_as_known(versions: DataFrame) -> DataFrame:
+    """Every delivered version of each month-end position with the time in which it was the latest known.
+
+    The window runs over the distinct delivery times of one loan and date, which are few even for a
+    loan with very many rows. See ``credit_known_at`` for the rows of one moment.
+    """
+    times = versions.select("loan_id", "date", "extracted_at").distinct()
+    following = F.lead("extracted_at").over(Window.partitionBy("loan_id", "date").orderBy("extracted_at"))
+    return (versions.join(times.withColumn("known_to", following), ["loan_id", "date", "extracted_at"])
+            .select(*CREDIT_SNAPSHOTS.fieldNames()[:-1], F.col("extracted_at").alias("known_from"), "known_to"))
+
+
+def credit_known_at(history: DataFrame, moment) -> DataFrame:
+    """The credit rows that were the latest known at ``moment``, as a column or text: no later correction shows."""
+    at = F.lit(moment).cast("timestamp_ntz")
+    return history.filter((F.col("known_from") <= at) & (F.col("known_to").isNull() | (F.col("known_to") > at)))
+
+
 def merge_into(store: VersionedTable, batch: DataFrame, merge, version: int | None = None) -> int:
     """Merge one batch into a stored state table and commit the result.
 

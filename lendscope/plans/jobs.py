@@ -17,6 +17,7 @@ from lendscope.operators import forecast as FC
 from lendscope.operators import graph as G
 from lendscope.operators import models as MD
 from lendscope.operators import movements as MV
+from lendscope.operators import outlook as OL
 from lendscope.operators import portfolio as PF
 from lendscope.operators import quality as Q
 from lendscope.operators import reports as RP
@@ -241,6 +242,17 @@ def loss_provision_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return MV.loss_provision(b.raw.credit, b.state_rows)
 
 
+def recovery_outlook_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The queue's recovery outlook against what overdue loans paid by the next month-end."""
+    b = _build(spark, source_dir)
+    return OL.recovery_outlook_backtest(b.raw.credit, b.state_rows, b.surveys)
+
+
+def time_to_default_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of loans still free of default after each month on book."""
+    return OL.time_to_default_curve(_build(spark, source_dir).state_rows)
+
+
 def ledger_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Financed sales without an account, accounts without a sale, and differing prices."""
     b = _build(spark, source_dir)
@@ -277,6 +289,12 @@ def first_payment_default_by_seller_job(spark: SparkSession, source_dir: str) ->
     return SL.first_payment_default_by_seller(b.sales, b.raw.credit)
 
 
+def seller_default_alarm_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alarms for sellers whose new loans default more often than usual."""
+    b = _build(spark, source_dir)
+    return SL.seller_default_alarm(b.sales, b.raw.credit)
+
+
 def seller_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-seller volume, returns, markup and delinquency."""
     b = _build(spark, source_dir)
@@ -381,6 +399,12 @@ def approx_respondents_by_month_job(spark: SparkSession, source_dir: str) -> Dat
     return AP.approx_respondents_by_month(_build(spark, source_dir).surveys)
 
 
+def respondents_in_any_period_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Estimated distinct respondents of every span of months, from stored monthly summaries."""
+    sketches = AP.monthly_respondent_sketches(_build(spark, source_dir).surveys)
+    return AP.respondents_in_any_period(_store(sketches, "respondent_sketches", output))
+
+
 def approx_dpd_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate days-past-due percentiles per risk category."""
     return AP.approx_dpd_quantiles(_build(spark, source_dir).loan_facts)
@@ -430,6 +454,13 @@ def customer_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ST.customer_history(store.read())
 
 
+def credit_state_as_known_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the credit extract into a stored history and return when each version was the latest known."""
+    store = VersionedTable(spark, fresh_location(spark, "credit_versions"), CREDIT_SNAPSHOTS)
+    ST.merge_into(store, read_raw(spark, source_dir, "credit_snapshots"), ST.credit_versions)
+    return ST.credit_state_as_known(store.read())
+
+
 def loan_performance_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loan fact of every snapshot date, stored partitioned by date."""
     history = H.loan_performance_history(_build(spark, source_dir))
