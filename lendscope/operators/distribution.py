@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import pct
+from lendscope.sources.store import kept_once
 
 #: Ranges that each doubling of a value's size is cut into.
 RANGES_PER_DOUBLING = 16
@@ -57,13 +58,14 @@ CORRELATED = ("days_past_due", "arrears_amount", "payment_completion_rate")
 def satisfaction_correlation(survey_facts: DataFrame, measures: tuple[str, ...] = CORRELATED) -> DataFrame:
     """Linear and rank correlation of survey scores with each repayment measure.
 
-    Works on how often each pair of values occurs; equal values share the mean of their ranks.
+    Works on how often each pair of values occurs, which is stored once; equal values share the mean of their ranks.
     """
     pair = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("y"))
                                for m in measures]))
     joint = (survey_facts.select(F.col("nps_score").cast("double").alias("x"), pair.alias("p"))
              .select("p.measure", "x", "p.y").filter("x is not null and y is not null")
              .groupBy("measure", "x", "y").agg(F.count(F.lit(1)).alias("c")))
+    joint = kept_once(joint)  # read six times below
 
     def ranks(side: str) -> DataFrame:
         values = joint.groupBy("measure", F.col(side).alias("v")).agg(F.sum("c").alias("c"))

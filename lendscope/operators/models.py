@@ -22,29 +22,49 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.operators.portfolio import single_state_buckets
+from lendscope.functions.text import strict_date
+from lendscope.operators.staging import credit_state_rows
+from lendscope.operators.versions import first_version_rows
+from lendscope.sources.store import kept_once
 
 SEED = 17
 #: Slots that the words of a text feature are hashed into.
 TEXT_SLOTS = 256
 
 
-def _single_state_rows(state: DataFrame) -> DataFrame:
-    """State rows of loans with exactly one state row at their date."""
-    single = single_state_buckets(state).select("loan_id", "date")
-    return state.join(single, ["loan_id", "date"])
+def customers_by_date(loan_dates: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per (loan_id, date): income and age by the customer version that held at the end of that day.
+
+    ``periods`` is the customer history; a loan has a handful of versions, so the pairs with its
+    month-ends stay few.
+    """
+    known = periods.select(
+        F.col("loan_id").alias("_loan"), "valid_from", "valid_to", F.col("monthly_income").cast("double").alias("_income"),
+        F.year(strict_date("date_of_birth", periods.schema["date_of_birth"].dataType)).alias("_born"))
+    end = F.date_add("date", 1).cast("timestamp_ntz")
+    held = (F.col("valid_from") < end) & (F.col("valid_to").isNull() | (F.col("valid_to") >= end))
+    return (loan_dates.join(known, (F.col("loan_id") == F.col("_loan")) & held).groupBy("loan_id", "date").agg(
+        F.max("_income").alias("f_income"), F.max(F.year("date") - F.col("_born")).cast("double").alias("f_age")))
 
 
-def loan_month_features(state: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
+def loan_month_features(credit: DataFrame, sales: DataFrame, periods: DataFrame) -> DataFrame:
     """Per (loan_id, date) with one state row: numeric features known at that date.
 
-    Lags and running maxima look only backwards along the loan's own monthly
-    history (at most one row per month), so nothing after the date leaks in.
+    Figures are those delivered first for each month-end, so no later restatement shows, and customers are
+    as recorded by then (``periods`` is the customer history). Lags and running maxima look only
+    backwards along the loan's own monthly history (at most one row per month). ``days_past_due`` is
+    the corrected figure, for labels and for choosing loans; no feature uses it.
     """
-    rows = _single_state_rows(state)
+    single = credit_state_rows(credit).groupBy("loan_id", "date").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("days_past_due").alias("days_past_due")).filter("_rows = 1")
+    figures = ("days_past_due", "arrears", "balance", "total_paid", "total_due_today", "weekly_rate", "sale_date",
+               "account_status_l1")
+    first = first_version_rows(credit, ["loan_id", "date"], "extracted_at").groupBy("loan_id", "date").agg(
+        *(F.max(c).alias("first_dpd" if c == "days_past_due" else c) for c in figures))
+    rows = single.drop("_rows").join(first, ["loan_id", "date"])
     hist = Window.partitionBy("loan_id").orderBy("date")
     upto = hist.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dpd = F.coalesce(F.col("days_past_due"), F.lit(0)).cast("double")
+    dpd = F.coalesce(F.col("first_dpd"), F.lit(0)).cast("double")
     due = F.col("total_due_today").cast("double")
     base = rows.select(
         "loan_id", "date", "days_past_due",
@@ -69,10 +89,8 @@ def loan_month_features(state: DataFrame, sales: DataFrame, customers: DataFrame
     sale = (sales.filter(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(
         F.max(F.col("cash_price").cast("double")).alias("f_cash_price"),
         F.max("markup_percentage").alias("f_markup_pct")))
-    cust = customers.groupBy("loan_id").agg(
-        F.max(F.col("monthly_income").cast("double")).alias("f_income"),
-        F.max(F.col("current_age").cast("double")).alias("f_age"))
-    return (with_hist.join(sale, "loan_id", "left").join(cust, "loan_id", "left")
+    cust = customers_by_date(base.select("loan_id", "date"), periods)
+    return (with_hist.join(sale, "loan_id", "left").join(cust, ["loan_id", "date"], "left")
             .withColumn("f_instalment_to_income",
                         F.when(F.col("f_income") > 0,
                                F.col("f_weekly_rate") * 4 / F.col("f_income"))))
@@ -141,16 +159,16 @@ def delinquency_examples(features: DataFrame, horizon_months: int = 3) -> DataFr
             .join(target, ["loan_id", "_target_date"]))
 
 
-def delinquency_risk_model(state: DataFrame, sales: DataFrame, customers: DataFrame,
+def delinquency_risk_model(credit: DataFrame, sales: DataFrame, periods: DataFrame,
                            cutoff="2024-12-31", model_path: str | None = None):
     """Train on labels known by ``cutoff``; return (model, scores of the latest date)."""
-    feats = loan_month_features(state, sales, customers)
+    feats = kept_once(loan_month_features(credit, sales, periods))
     examples = delinquency_examples(feats)
     train = examples.filter(F.col("_target_date") <= _date_col(cutoff))
     model = _fit(_classifier(_feature_columns(feats)), train)
     if model_path:
-        save_model(state.sparkSession, model, model_path, cutoff)
-    latest = feats.filter(F.col("date") == state.select(F.max("date")).scalar())
+        save_model(credit.sparkSession, model, model_path, cutoff)
+    latest = feats.filter(F.col("date") == credit.select(F.max("date")).scalar())
     scored = _probability(model.transform(latest), "risk_score")
     return model, scored.select("loan_id", F.col("date").alias("snapshot_date"), "risk_score")
 
@@ -181,19 +199,19 @@ def cure_examples(features: DataFrame) -> DataFrame:
             .join(target.filter(F.col("label").isNotNull()), ["loan_id", "_target_date"]))
 
 
-def cure_propensity_model(state: DataFrame, sales: DataFrame, customers: DataFrame,
+def cure_propensity_model(credit: DataFrame, sales: DataFrame, periods: DataFrame,
                           surveys: DataFrame, cutoff="2024-12-31",
                           model_path: str | None = None):
     """Train on labels known by ``cutoff``; score overdue loans at the latest date."""
-    feats = loan_month_features(state, sales, customers)
+    feats = kept_once(loan_month_features(credit, sales, periods))
     feats = feats.join(survey_features_by_date(feats, surveys), ["loan_id", "date"], "left")
     feats = feats.fillna(0.0, subset=["f_surveys", "f_detractor"])
     examples = cure_examples(feats)
     train = examples.filter(F.col("_target_date") <= _date_col(cutoff))
     model = _fit(_classifier(_feature_columns(feats)), train)
     if model_path:
-        save_model(state.sparkSession, model, model_path, cutoff)
-    latest = feats.filter((F.col("date") == state.select(F.max("date")).scalar())
+        save_model(credit.sparkSession, model, model_path, cutoff)
+    latest = feats.filter((F.col("date") == credit.select(F.max("date")).scalar())
                           & (F.col("days_past_due") > 0))
     scored = _probability(model.transform(latest), "cure_score")
     return model, scored.select("loan_id", F.col("date").alias("snapshot_date"), "cure_score")
@@ -249,11 +267,11 @@ CLUSTER_FEATURES = ("f_dpd", "f_paid_ratio", "f_arrears_ratio", "f_dpd_max", "f_
                     "f_income", "f_age", "f_instalment_to_income")
 
 
-def customer_clusters(state: DataFrame, sales: DataFrame, customers: DataFrame,
+def customer_clusters(credit: DataFrame, sales: DataFrame, periods: DataFrame,
                       k: int = 5, seed: int = SEED) -> DataFrame:
     """Segment loans at the latest date by repayment, price and demographics (k-means)."""
-    feats = loan_month_features(state, sales, customers)
-    latest = feats.filter(F.col("date") == state.select(F.max("date")).scalar())
+    feats = kept_once(loan_month_features(credit, sales, periods))
+    latest = feats.filter(F.col("date") == credit.select(F.max("date")).scalar())
     cols = list(CLUSTER_FEATURES)
     imputed = [f"{c}_i" for c in cols]
     pipeline = Pipeline(stages=[

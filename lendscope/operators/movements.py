@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import pct
 from lendscope.operators.portfolio import bucket_or_unknown
+from lendscope.sources.store import kept_once
 
 LOSS_DATES = 12
 
@@ -116,22 +117,28 @@ def portfolio_bridge(credit: DataFrame, state: DataFrame) -> DataFrame:
         F.coalesce(c, F.lit(0)).cast("decimal(38,2)").alias(name) for name, c in columns.items()])
 
 
-def loss_provision(credit: DataFrame, state: DataFrame, dates: int = LOSS_DATES) -> DataFrame:
+def loss_provision(state: DataFrame, dates: int = LOSS_DATES) -> DataFrame:
     """Expected credit loss per bucket: exposure times the share written off within ``dates`` dates.
 
     The share is observed on every date that has that many later ones, over loans with one state
     row there that is not written off.
     """
+    # Both sides come from these sums, which are small beside the extract and stored once.
+    sums = kept_once(state.groupBy(
+        "loan_id", "date", bucket_or_unknown().alias("delinquency_bucket"), _written_off().alias("lost")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("balance").alias("balance")))
     later = _life().rowsBetween(1, Window.unboundedFollowing)
-    history = _per_loan(credit, state, dpd=F.max("days_past_due"), lost=F.max(_written_off())).select(
-        "rows", "lost", "after", bucket_or_unknown("dpd").alias("delinquency_bucket"),
+    loans = sums.groupBy("loan_id", "date").agg(
+        F.sum("rows").alias("rows"), F.max("lost").alias("lost"), F.max("delinquency_bucket").alias("delinquency_bucket"))
+    history = loans.join(numbered_dates(sums), "date").select(
+        "rows", "lost", "after", "delinquency_bucket",
         F.coalesce(F.min(F.when(F.col("lost"), F.col("n"))).over(later) <= F.col("n") + dates, F.lit(False))
         .alias("loses"))
     rates = (history.filter((F.col("rows") == 1) & ~F.col("lost") & (F.col("after") >= dates))
              .groupBy("delinquency_bucket").agg(F.count(F.lit(1)).alias("observed"),
                                                 F.count_if("loses").alias("lost")))
-    latest = state.filter((F.col("date") == credit.select(F.max("date")).scalar()) & ~_written_off())
-    exposed = latest.groupBy(bucket_or_unknown().alias("delinquency_bucket")).agg(F.sum("balance").alias("exposure"))
+    latest = sums.filter((F.col("date") == sums.select(F.max("date")).scalar()) & ~F.col("lost"))
+    exposed = latest.groupBy("delinquency_bucket").agg(F.sum("balance").alias("exposure"))
     both = (rates.join(exposed, "delinquency_bucket", "full").fillna(0, ["observed", "lost"])
             .withColumn("exposure", F.coalesce("exposure", F.lit(0)).cast("decimal(38,2)"))
             .withColumn("loss_rate", F.expr("try_divide(double(lost), double(observed))")))

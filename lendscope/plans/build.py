@@ -12,13 +12,15 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.operators import collections as C
 from lendscope.operators import facts as FT
 from lendscope.operators import quality as Q
 from lendscope.operators import reports as RP
 from lendscope.operators import staging as S
-from lendscope.sources.store import ensure_checkpoint_dir, has_checkpoint_dir
+from lendscope.operators import state as ST
+from lendscope.sources.store import kept_once
 from lendscope.sources.tables import RawTables
 
 
@@ -44,19 +46,32 @@ class Build:
     def from_source(cls, spark: SparkSession, source_dir: str, **params) -> "Build":
         return cls(RawTables.load(spark, source_dir), **params)
 
+    def _date(self, given):
+        """The given date or the extract's latest one, which a build that stores its steps looks up once."""
+        return S.as_date_column(given or self._latest, self.raw.credit)
+
+    @cached_property
+    def _latest(self):
+        return self.raw.credit.select(F.max("date")).first()[0] if self.materialize else None
+
     @cached_property
     def snapshot(self):
-        return S.as_date_column(self.snapshot_date, self.raw.credit)
+        return self._date(self.snapshot_date)
 
     @cached_property
     def customers(self) -> DataFrame:
-        as_of = S.as_date_column(self.as_of, self.raw.credit)
-        return S.clean_customers(self.raw.customers, as_of)
+        return S.clean_customers(self.raw.customers, self._date(self.as_of))
+
+    @cached_property
+    def customer_periods(self) -> DataFrame:
+        """Every customer version with the period in which it held."""
+        return ST.customer_history(ST.customer_versions(self.raw.customers))
 
     @cached_property
     def current_credit(self) -> DataFrame:
         """Credit rows of the snapshot date, latest version per loan, before the gate."""
-        return S.current_credit_rows(self.raw.credit, self.snapshot)
+        rows = S.current_credit_rows(self.raw.credit, self.snapshot)
+        return kept_once(rows) if self.materialize else rows
 
     @cached_property
     def _gated(self) -> tuple[DataFrame, DataFrame]:
@@ -86,10 +101,7 @@ class Build:
         twice (each branch prunes it to other columns, so no shuffle is reused).
         Without a checkpoint folder in the session the plan is used as it is."""
         wide = FT.loan_performance_wide(self.loans, self.sales, self.customers)
-        if self.materialize and has_checkpoint_dir(wide.sparkSession):
-            ensure_checkpoint_dir(wide.sparkSession)
-            wide = wide.checkpoint()
-        return wide
+        return kept_once(wide) if self.materialize else wide
 
     @cached_property
     def state_rows(self) -> DataFrame:

@@ -238,8 +238,7 @@ def portfolio_bridge_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loss_provision_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Provision for expected credit losses per delinquency bucket."""
-    b = _build(spark, source_dir)
-    return MV.loss_provision(b.raw.credit, b.state_rows)
+    return MV.loss_provision(_build(spark, source_dir).state_rows)
 
 
 def recovery_outlook_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -535,7 +534,7 @@ def delinquency_risk_model_job(spark: SparkSession, source_dir: str) -> DataFram
     """Score open loans for > 30 days past due three months on; model trained to 2024-12-31."""
     b = _build(spark, source_dir)
     root = fresh_location(spark, "delinquency_risk_model")
-    _, scores = MD.delinquency_risk_model(b.state_rows, b.sales, b.customers,
+    _, scores = MD.delinquency_risk_model(b.raw.credit, b.sales, b.customer_periods,
                                           cutoff="2024-12-31", model_path=f"{root}/model")
     return publish_table(scores, f"{root}/scores")
 
@@ -544,7 +543,7 @@ def cure_propensity_model_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Score overdue loans for being current at the next month-end."""
     b = _build(spark, source_dir)
     root = fresh_location(spark, "cure_propensity_model")
-    _, scores = MD.cure_propensity_model(b.state_rows, b.sales, b.customers, b.surveys,
+    _, scores = MD.cure_propensity_model(b.raw.credit, b.sales, b.customer_periods, b.surveys,
                                          cutoff="2024-12-31", model_path=f"{root}/model")
     return publish_table(scores, f"{root}/scores")
 
@@ -558,4 +557,4 @@ def detractor_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Segment loans at the latest date by repayment behaviour, price and demographics."""
     b = _build(spark, source_dir)
-    return MD.customer_clusters(b.state_rows, b.sales, b.customers)
+    return MD.customer_clusters(b.raw.credit, b.sales, b.customer_periods)

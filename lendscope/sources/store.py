@@ -52,6 +52,17 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
                 or spark.conf.get("spark.checkpoint.dir", None))
 
 
+def kept_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once, in the session's checkpoint folder, for plans that read it several times.
+
+    Without such a folder the plan is used as it is, and gives the same rows.
+    """
+    if not has_checkpoint_dir(df.sparkSession):
+        return df
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of job ``name``."""
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex}"

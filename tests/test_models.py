@@ -4,18 +4,27 @@ from __future__ import annotations
 
 import datetime as dt
 
+from decimal import Decimal as D
+
 from pyspark.sql import functions as F
 
 from lendscope.operators import models as MD
+from lendscope.operators import state as ST
 from lendscope.plans.build import Build
+from lendscope.schemas import CREDIT_SNAPSHOTS, CUSTOMER_RECORDS
+
+
+def credit_row(loan, date, dpd, paid, at=None):
+    return (loan, date, 1, D(paid), D(100), D(500), dpd, D(0), D(0), "x", "Existing Active", "Active",
+            dt.date(2024, 12, 5), D(5), D(1), at or dt.datetime.combine(date, dt.time(12)))
 
 
 def test_delinquency_model_beats_days_past_due(spark, sf001):
     b = Build.from_source(spark, sf001)
-    model, scores = MD.delinquency_risk_model(b.state_rows, b.sales, b.customers, "2024-12-31")
+    model, scores = MD.delinquency_risk_model(b.raw.credit, b.sales, b.customer_periods, "2024-12-31")
     assert scores.filter((F.col("risk_score") < 0) | (F.col("risk_score") > 1)).count() == 0
     assert scores.count() == scores.select("loan_id").distinct().count()
-    feats = MD.loan_month_features(b.state_rows, b.sales, b.customers)
+    feats = MD.loan_month_features(b.raw.credit, b.sales, b.customer_periods)
     test = MD.delinquency_examples(feats).filter(F.col("date") == dt.date(2024, 12, 31))
     scored = MD._probability(model.transform(test), "risk_score")
     model_auc = MD.area_under_roc(scored, "risk_score")
@@ -25,10 +34,10 @@ def test_delinquency_model_beats_days_past_due(spark, sf001):
 
 def test_cure_model_beats_days_past_due(spark, sf001):
     b = Build.from_source(spark, sf001)
-    model, scores = MD.cure_propensity_model(b.state_rows, b.sales, b.customers, b.surveys,
+    model, scores = MD.cure_propensity_model(b.raw.credit, b.sales, b.customer_periods, b.surveys,
                                              "2024-12-31")
     assert scores.filter(F.col("cure_score").isNull()).count() == 0
-    feats = MD.loan_month_features(b.state_rows, b.sales, b.customers)
+    feats = MD.loan_month_features(b.raw.credit, b.sales, b.customer_periods)
     feats = feats.join(MD.survey_features_by_date(feats, b.surveys), ["loan_id", "date"], "left")
     feats = feats.fillna(0.0, subset=["f_surveys", "f_detractor"])
     test = MD.cure_examples(feats).filter(F.col("date") == dt.date(2025, 2, 28))
@@ -48,6 +57,27 @@ def test_detractor_model_held_out_auc(spark, sf001):
 
 def test_clusters_cover_latest_loans(spark, sf001):
     b = Build.from_source(spark, sf001)
-    clusters = MD.customer_clusters(b.state_rows, b.sales, b.customers, k=4)
+    clusters = MD.customer_clusters(b.raw.credit, b.sales, b.customer_periods, k=4)
     assert clusters.select("cluster").distinct().count() == 4
     assert clusters.count() == clusters.select("loan_id").distinct().count()
+
+
+def test_later_news_leaves_earlier_features_alone(spark):
+    jan, feb = dt.date(2025, 1, 31), dt.date(2025, 2, 28)
+    credit = [credit_row("A", jan, 10, 5), credit_row("A", feb, 40, 6)]
+    people = [("A", "F", "1990-05-01", D(30000), dt.datetime(2024, 1, 1))]
+    sales = spark.createDataFrame([("A", 900.0, 10.0)], "loan_id string, cash_price double, markup_percentage double")
+
+    def features(credit, people):
+        periods = ST.customer_history(ST.customer_versions(spark.createDataFrame(people, CUSTOMER_RECORDS)))
+        rows = MD.loan_month_features(spark.createDataFrame(credit, CREDIT_SNAPSHOTS), sales, periods)
+        return {r.date: r.asDict() for r in rows.collect()}
+
+    before = features(credit, people)
+    after = features(credit + [credit_row("A", jan, 0, 99, at=dt.datetime(2025, 2, 20))],
+                     people + [("A", "F", "1991-05-01", D(90000), dt.datetime(2025, 2, 3))])
+    assert before[jan]["f_income"] == 30000 and before[jan]["f_age"] == 35
+    assert {k: v for k, v in after[jan].items() if k != "days_past_due"} == {
+        k: v for k, v in before[jan].items() if k != "days_past_due"}
+    assert after[jan]["days_past_due"] == 0  # the label of earlier months is the corrected figure
+    assert after[feb]["f_income"] == 90000 and after[feb]["f_dpd_lag1"] == 10
