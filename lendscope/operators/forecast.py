@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.operators.portfolio import EXITED, delinquency_roll_rates, single_state_buckets
+from lendscope.operators.portfolio import EXITED, UNKNOWN_BUCKET, delinquency_roll_rates, single_state_buckets
 from lendscope.operators.staging import credit_state_rows
 from lendscope.sources.store import ensure_checkpoint_dir
 
@@ -66,3 +66,31 @@ def roll_rate_forecast(credit: DataFrame, horizons: int = 6, recent_dates: int =
         result = result.unionByName(part)
     return result.select(F.col("horizon").cast("int").alias("horizon"), "bucket",
                          F.col("projected_loans").cast("double").alias("projected_loans"))
+
+
+def cash_forecast(loans: DataFrame, efficiency: DataFrame, weeks: int = 52, recent_dates: int = 6) -> DataFrame:
+    """Instalments due in each coming week per delinquency bucket, and what will probably be collected.
+
+    A loan owes its weekly rate until its balance is used up, so what is owed after a week is the balance less
+    all instalments up to it. Summing that once per week in one pass gives both what falls due and what
+    is left. ``efficiency`` is the collection efficiency report.
+    """
+    status = F.coalesce(F.lower("account_status_primary"), F.lit(""))
+    open_loans = loans.filter((F.col("loan_amount").isNotNull()) & (F.col("weekly_rate") > 0)
+                              & ~status.contains("paid off") & ~status.contains("write off"))
+    left = [F.sum(F.greatest(F.col("loan_amount") - F.col("weekly_rate") * week, F.lit(0)).cast("decimal(28,2)"))
+            .cast("decimal(38,2)") for week in range(weeks + 1)]
+    owed = open_loans.groupBy(F.coalesce("delinquency_bucket", F.lit(UNKNOWN_BUCKET)).alias("delinquency_bucket")).agg(
+        F.max("snapshot_date").alias("today"), F.array(*left).alias("owed"))
+    due = owed.select("delinquency_bucket", "today", "owed", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week"))
+
+    recent = efficiency.select("from_date").distinct().orderBy(F.desc("from_date")).limit(recent_dates)
+    sums = efficiency.join(recent, "from_date").groupBy(F.col("from_bucket").alias("delinquency_bucket")).agg(
+        F.sum("received").cast("double").alias("received"), F.sum("fell_due").cast("double").alias("fell_due"))
+    rates = sums.select("delinquency_bucket",
+                        F.when(F.col("fell_due") > 0, F.col("received") / F.col("fell_due")).alias("collection_rate"))
+    scheduled = (F.get("owed", F.col("week") - 1) - F.get("owed", "week")).cast("decimal(38,2)")
+    return due.join(rates, "delinquency_bucket", "left").select(
+        "week", "delinquency_bucket", F.date_add("today", F.col("week") * 7).alias("due_date"),
+        scheduled.alias("scheduled"), F.get("owed", "week").alias("still_owed"), "collection_rate",
+        (scheduled.cast("double") * F.col("collection_rate")).alias("expected"))

@@ -20,6 +20,7 @@ from lendscope.functions.text import (
     strict_minute_timestamp,
 )
 from lendscope.operators.versions import latest_version_rows, max_scalar
+from lendscope.schemas import SURVEY_ANSWER_FIELDS
 
 RATE_CHECKS = ("amount", "fraction")
 
@@ -204,10 +205,15 @@ CLEAN_SURVEY_COLUMNS = (
 def clean_surveys(surveys: DataFrame, promoter_min: int = 9, passive_min: int = 7,
                   app_pattern: str = "%satisfied%") -> DataFrame:
     """Scored responses: repaired, one row per submission, categorised, with flags."""
+    return shape_surveys(surveys.filter(F.col("nps_score").isNotNull()).dropDuplicates(["submission_id"]),
+                         promoter_min, passive_min, app_pattern)
+
+
+def shape_surveys(surveys: DataFrame, promoter_min: int = 9, passive_min: int = 7,
+                  app_pattern: str = "%satisfied%") -> DataFrame:
+    """Scored responses repaired, categorised and with flags; every row stays."""
     ts_type = surveys.schema["submitted_at"].dataType
-    scored = (repair_survey_fields(surveys)
-              .filter(F.col("nps_score").isNotNull())
-              .dropDuplicates(["submission_id"]))
+    scored = repair_survey_fields(surveys)
     delay, support, battery = (R.is_yes("payment_delay"), R.is_yes("support_difficulty"),
                                R.is_yes("battery_issue"))
     return scored.select(
@@ -227,6 +233,20 @@ def clean_surveys(surveys: DataFrame, promoter_min: int = 9, passive_min: int =
     )
 
 
+def survey_history(surveys: DataFrame, export: DataFrame) -> DataFrame:
+    """Current surveys and the legacy export's as one table, cleaned alike; ``source`` tells them apart.
+
+    A submission that the current surveys hold, scored or not, is taken from there. Export rows that agree
+    in every answer count once, whatever file they stand in, so loading a file again adds nothing.
+    """
+    answers = export.select(*SURVEY_ANSWER_FIELDS).distinct()
+    known = surveys.select(F.col("submission_id").alias("_known")).distinct()
+    older = answers.filter("nps_score is not null").join(known, F.col("submission_id") == F.col("_known"), "left_anti")
+    return (clean_surveys(surveys).withColumn("source", F.lit("current"))
+            .unionByName(shape_surveys(older).withColumn("source", F.lit("export")))
+            .select("source", *CLEAN_SURVEY_COLUMNS))
+
+
 def classify_scores(table: DataFrame, score_col: str = "nps_score", promoter_min: int = 9,
                     passive_min: int = 7, out_col: str = "nps_category") -> DataFrame:
     """Add the NPS category of any score column with the caller's thresholds."""

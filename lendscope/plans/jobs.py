@@ -18,6 +18,7 @@ from lendscope.operators import graph as G
 from lendscope.operators import models as MD
 from lendscope.operators import movements as MV
 from lendscope.operators import outlook as OL
+from lendscope.operators import patterns as PT
 from lendscope.operators import portfolio as PF
 from lendscope.operators import quality as Q
 from lendscope.operators import reports as RP
@@ -31,7 +32,7 @@ from lendscope.plans import refresh as R
 from lendscope.plans.build import Build
 from lendscope.schemas import CREDIT_SNAPSHOTS, CUSTOMER_RECORDS, RAW_TABLES
 from lendscope.sources.landing import land_credit_extract
-from lendscope.sources.store import VersionedTable, fresh_location, publish_table, publish_view
+from lendscope.sources.store import VersionedTable, fresh_location, kept_once, publish_table, publish_view
 from lendscope.sources.survey_export import load_survey_export
 from lendscope.sources.tables import read_raw
 from lendscope.streaming import jobs as SJ
@@ -247,6 +248,17 @@ def recovery_outlook_backtest_job(spark: SparkSession, source_dir: str) -> DataF
     return OL.recovery_outlook_backtest(b.raw.credit, b.state_rows, b.surveys)
 
 
+def delinquency_paths_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Courses through the delinquency buckets that at least 1% of the loans take."""
+    return PT.delinquency_paths(_build(spark, source_dir).state_rows)
+
+
+def cash_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Instalments due in each of the next 52 weeks and what will probably be collected."""
+    b = _build(spark, source_dir)
+    return FC.cash_forecast(b.loans, kept_once(MV.collection_efficiency(b.raw.credit, b.state_rows)))
+
+
 def time_to_default_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of loans still free of default after each month on book."""
     return OL.time_to_default_curve(_build(spark, source_dir).state_rows)
@@ -369,6 +381,18 @@ def satisfaction_correlation_job(spark: SparkSession, source_dir: str) -> DataFr
     return DS.satisfaction_correlation(_build(spark, source_dir).survey_facts)
 
 
+def answer_combinations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Survey answers that occur together in at least 5% of the responses."""
+    return PT.answer_combinations(_build(spark, source_dir).surveys)
+
+
+def survey_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current and legacy surveys as one stored table; unreadable export lines go to a quarantine."""
+    run = fresh_location(spark, "survey_history")
+    export = load_survey_export(read_raw(spark, source_dir, "survey_export_lines"), f"{run}/export", f"{run}/quarantine")
+    return publish_table(S.survey_history(read_raw(spark, source_dir, "nps_submissions"), export), f"{run}/table")
+
+
 def household_links_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans grouped into households through shared survey respondents."""
     return G.household_links(_build(spark, source_dir).surveys)
