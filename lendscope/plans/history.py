@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from lendscope.operators import facts as FT
 from lendscope.operators import staging as S
 from lendscope.plans.build import Build
+from lendscope.sources.landing import write_by_date
 from lendscope.sources.store import is_complete, list_children, mark_complete
 
+#: Snapshot dates written by one job, and so lost at most when a run stops.
+DATES_PER_JOB = 12
+
 HISTORY_COLUMNS = (
     "loan_id", "snapshot_date", "outstanding_balance", "total_paid", "total_due_today",
     "arrears_amount", "days_past_due", "delinquency_bucket", "is_delinquent",
@@ -42,23 +46,24 @@ def stored_dates(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_history(history: DataFrame, path: str, dates: list[str] | None = None,
-                  resume: bool = True) -> DataFrame:
+                  resume: bool = True, dates_per_job: int = DATES_PER_JOB) -> DataFrame:
     """Store history partitioned by snapshot_date and return the stored table.
 
-    ``dates`` limits the write to those snapshot dates (a rebuild of one date
-    touches no other). With ``resume``, a run that was stopped skips the dates
-    it has stored; after a complete run every date is written anew, so late
-    restatements, sales and customer versions reach it.
+    A few dates are written at a time, oldest first. With ``resume``, a run that was stopped goes on with
+    the first date it hasn't stored; after a complete run every date is written anew, so late
+    restatements, sales and customer versions reach it. ``dates`` limits the write to those
+    snapshot dates (a rebuild of one date touches no other).
     """
     spark = history.sparkSession
-    todo = history
-    if dates is not None:
-        todo = todo.filter(F.col("snapshot_date").isin(*dates))
-    if resume and dates is None and not is_complete(spark, path):
-        done = stored_dates(spark, path)
-        if done:
-            todo = todo.filter(~F.col("snapshot_date").cast("string").isin(*done))
-    (todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
+    todo = dates
+    if todo is None:
+        done = stored_dates(spark, path) if resume and not is_complete(spark, path) else []
+        every = history.select(F.col("snapshot_date").cast("string")).distinct().collect()  # month-ends
+        todo = sorted(d for d, in every if d not in done)
+        if not every:
+            write_by_date(history, path, "snapshot_date")
+    for i in range(0, len(todo), dates_per_job):
+        some = [F.lit(d).cast("date") for d in todo[i:i + dates_per_job]]
+        write_by_date(history.filter(F.col("snapshot_date").isin(some)), path, "snapshot_date")
     mark_complete(spark, path)
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    return spark.read.schema(history.schema).parquet(path).select(*HISTORY_COLUMNS)

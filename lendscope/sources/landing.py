@@ -30,6 +30,29 @@ def split_credit_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def write_by_date(rows: DataFrame, table_path: str, column: str = "date") -> None:
+    """Write each date of ``rows`` anew; other dates stay.
+
+    Rows are first dealt by date into files of even size: one task doesn't write a small file for
+    every date, and a very large date is split over several.
+    """
+    (rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(table_path))
+
+
+def _replace_dates(merged: DataFrame, table_path: str) -> None:
+    """Write merged rows by date, through a copy if they come in part from the table itself."""
+    spark = merged.sparkSession
+    if is_complete(spark, table_path):
+        staging = f"{table_path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
+        merged.write.mode("overwrite").parquet(staging)
+        write_by_date(spark.read.parquet(staging), table_path)
+        remove_own(spark, staging)
+    else:
+        write_by_date(merged, table_path)
+    mark_complete(spark, table_path)
+
+
 def land_credit_extract(spark: SparkSession, batch: DataFrame, table_path: str,
                         quarantine_path: str) -> DataFrame:
     """Merge one delivered batch into the stored extract and return the stored table."""
@@ -42,13 +65,7 @@ def land_credit_extract(spark: SparkSession, batch: DataFrame, table_path: str,
         stored = spark.read.schema(CREDIT_SNAPSHOTS).parquet(table_path)
         touched = good.select("date").distinct()
         merged = stored.join(touched, "date", "left_semi").select(*good.columns).unionByName(good)
-    merged = merged.distinct()
-    staging = f"{table_path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path))
-    remove_own(spark, staging)
-    mark_complete(spark, table_path)
+    _replace_dates(merged.distinct(), table_path)
     return read_credit_table(spark, table_path)
 
 
@@ -70,13 +87,7 @@ def merge_state_rows(spark: SparkSession, batch: DataFrame, table_path: str) ->
         stored = spark.read.schema(CREDIT_SNAPSHOTS).parquet(table_path)
         touched = rows.select("date").distinct()
         merged = stored.join(touched, "date", "left_semi").select(*rows.columns).unionByName(rows)
-    merged = latest_version_rows(merged, ["loan_id", "date"], "extracted_at")
-    staging = f"{table_path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path))
-    remove_own(spark, staging)
-    mark_complete(spark, table_path)
+    _replace_dates(latest_version_rows(merged, ["loan_id", "date"], "extracted_at"), table_path)
     return read_credit_table(spark, table_path)
 
 

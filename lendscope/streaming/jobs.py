@@ -151,18 +151,14 @@ def collections_queue_stream(credit_stream: DataFrame, surveys_stream: DataFrame
     credit_path = f"{run.output}/credit"
     surveys_path = f"{run.output}/surveys"
     queue_store = VersionedTable(spark, f"{run.output}/queue")
-    # Both streams' batch callbacks run in this process; one publish at a time
-    # keeps their snapshot numbers from colliding.
+    # Both streams' batch callbacks run in this process. One lands and publishes at a time, so that
+    # no publish reads files that are being replaced and snapshot numbers don't collide.
     publishing = threading.Lock()
 
     def surveys_landed() -> bool:
         return any(n.startswith("batch=") for n in list_children(spark, surveys_path))
 
     def publish() -> None:
-        with publishing:
-            _publish()
-
-    def _publish() -> None:
         if not is_complete(spark, credit_path):
             return
         credit = read_credit_table(spark, credit_path)
@@ -178,12 +174,14 @@ def collections_queue_stream(credit_stream: DataFrame, surveys_stream: DataFrame
         queue_store.commit(queue.select(*STREAM_QUEUE_COLUMNS))
 
     def on_credit(batch: DataFrame, batch_id: int) -> None:
-        land_credit_extract(spark, batch, credit_path, f"{run.output}/quarantine")
-        publish()
+        with publishing:
+            land_credit_extract(spark, batch, credit_path, f"{run.output}/quarantine")
+            publish()
 
     def on_surveys(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{surveys_path}/batch={batch_id}")
-        publish()
+        with publishing:
+            batch.write.mode("overwrite").parquet(f"{surveys_path}/batch={batch_id}")
+            publish()
 
     q1 = _run(credit_stream.writeStream.foreachBatch(on_credit)
               .option("checkpointLocation", f"{run.checkpoint}/credit"), once)

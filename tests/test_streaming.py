@@ -9,9 +9,10 @@ from lendscope.operators import staging as S
 from lendscope.operators import state as ST
 from lendscope.operators.portfolio import threshold_crossings
 from lendscope.operators.surveys import nps_monthly_trend
+from lendscope.plans.build import Build
 from lendscope.schemas import CREDIT_SNAPSHOTS, NPS_SUBMISSIONS
 from lendscope.sources.store import VersionedTable
-from lendscope.sources.tables import read_raw
+from lendscope.sources.tables import RawTables, read_raw
 from lendscope.streaming import jobs as SJ
 
 
@@ -63,3 +64,17 @@ def test_monthly_nps_stream(spark, sf001, scratch):
     got = VersionedTable(spark, run.output).read()
     want = nps_monthly_trend(S.clean_surveys(raw))
     assert rows(got.select(*want.columns)) == rows(want)
+
+
+def test_collections_queue_over_batches_and_restart(spark, sf001, scratch):
+    raw = RawTables.load(spark, sf001)
+    credit = split_into_files(raw.credit, "extracted_at", f"{scratch}/credit")
+    surveys = split_into_files(raw.surveys, "received_at", f"{scratch}/surveys")
+    run = SJ.StreamRun(f"{scratch}/ck", f"{scratch}/out")
+    for _ in range(2):  # the second start finds nothing new and changes nothing
+        *_, queue = SJ.collections_queue_stream(
+            SJ.read_stream(spark, credit, CREDIT_SNAPSHOTS, 1), SJ.read_stream(spark, surveys, NPS_SUBMISSIONS, 1),
+            raw.customers, raw.sales, run)
+        assert queue.latest_version() == 6  # one publish per delivery
+    want = Build(raw).queue
+    assert rows(queue.read()) == rows(want.select(*queue.read().columns))
