@@ -1,9 +1,12 @@
 """Line and near-duplicate removal against brute force, on small made-up documents."""
 
+import random
+import re
 from itertools import product
 
 import numpy as np
 import pytest
+import xxhash
 
 from lendscope.llm.line_dedup import drop_repeated_lines
 from lendscope.llm.simhash import drop_near_duplicates, near_duplicate_classes, simhash
@@ -78,7 +81,18 @@ def test_one_document_of_each_class_stays(spark):
 
 
 def test_fingerprint_counts_repeated_shingles():
-    import xxhash
     assert simhash("a b c") & (2**64 - 1) == xxhash.xxh64_intdigest(b"a b c", 42)
     assert simhash("A  b\nc a b c a b c") == simhash("a b c a b c a b c")
     assert simhash(" \n") == 0
+
+
+def test_fingerprint_equals_a_count_bit_by_bit():
+    rng = random.Random(2)
+    for n in [0, 1, 2, 3, 4, 40, 333]:
+        text = "".join(rng.choice(["Ab", "ÄB", "c", "漢"]) + rng.choice([" ", "\t", "\n", " \r"]) for _ in range(n))
+        lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text)
+        words = re.findall(r"[^\x20\x09-\x0D]+", lower)
+        runs = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, min(len(words), 1)))]
+        hashes = [xxhash.xxh64_intdigest(run.encode(), 42) for run in runs]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash(text) & (2**64 - 1) == bits

@@ -1,6 +1,7 @@
 """Quality and language models: held-out accuracy, gradients and odd rows."""
 
 import os
+from itertools import product
 
 import numpy as np
 import pytest
@@ -41,6 +42,27 @@ def test_words_of_mixed_text_are_labelled_one_by_one():
     assert words.sum(1) == pytest.approx(1)
 
 
+def test_word_probabilities_equal_a_sum_over_all_labellings():
+    rng, model = np.random.default_rng(3), LanguageModel(["a", "b", "c"])
+    model.moves = rng.normal(size=(3, 3)).astype(np.float32)
+    sizes = [5, 1, 4]
+    scores = rng.normal(size=(sum(sizes), 3)).astype(np.float32)
+    chain, at = np.repeat([0, 1, 2], sizes), np.concatenate([np.arange(n) for n in sizes])
+    expected, moves, first = np.zeros_like(scores), np.zeros((3, 3)), 0
+    for size in sizes:
+        paths = list(product(range(3), repeat=size))
+        weight = np.array([np.exp(sum(scores[first + i, x] for i, x in enumerate(path))
+                                  + sum(model.moves[x, y] for x, y in zip(path, path[1:]))) for path in paths])
+        for path, share in zip(paths, weight / weight.sum()):
+            for i, x in enumerate(path):
+                expected[first + i, x] += share
+            for x, y in zip(path, path[1:]):
+                moves[x, y] += share
+        first += size
+    words, found = model.marginals(scores, chain, at)
+    assert words == pytest.approx(expected, abs=1e-4) and found == pytest.approx(moves, abs=1e-3)
+
+
 def test_attention_gradient_matches_differences():
     rng = np.random.default_rng(0)
     x, starts, label = rng.normal(size=(9, 5)), np.array([0, 2, 3]), np.array([1, 0, 1])
