@@ -1,4 +1,4 @@
-"""Scoring models: delinquency risk, cure propensity, detractors and customer clusters.
+"""Scoring models: delinquency risk, cure propensity, detractors, returned handsets and customer clusters.
 
 Examples and features are built with joins and aggregations on the loans'
 monthly state rows; training and scoring use Spark ML (logistic regression
@@ -100,7 +100,8 @@ def _feature_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("f_")]
 
 
-def _classifier(features: list[str], categorical: tuple[str, ...] = (), texts: tuple[str, ...] = ()) -> Pipeline:
+def _classifier(features: list[str], categorical: tuple[str, ...] = (), texts: tuple[str, ...] = (),
+                text_slots: int = TEXT_SLOTS, penalty: float = 0.001) -> Pipeline:
     """Impute, index categories, hash the words of texts, assemble, scale and fit a logistic regression."""
     imputed = [f"{c}_i" for c in features]
     stages = [Imputer(inputCols=features, outputCols=imputed, strategy="median")]
@@ -111,13 +112,13 @@ def _classifier(features: list[str], categorical: tuple[str, ...] = (), texts: t
         encoded.append(f"{c}_vec")
     for c in texts:
         stages.append(RegexTokenizer(inputCol=c, outputCol=f"{c}_words", pattern=r"[^\p{L}\p{N}]+"))
-        stages.append(HashingTF(inputCol=f"{c}_words", outputCol=f"{c}_vec", numFeatures=TEXT_SLOTS, binary=True))
+        stages.append(HashingTF(inputCol=f"{c}_words", outputCol=f"{c}_vec", numFeatures=text_slots, binary=True))
         encoded.append(f"{c}_vec")
     stages += [VectorAssembler(inputCols=imputed + encoded, outputCol="raw_features",
                                handleInvalid="keep"),
                StandardScaler(inputCol="raw_features", outputCol="features"),
                LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
-                                  regParam=0.001)]
+                                  regParam=penalty)]
     return Pipeline(stages=stages)
 
 
@@ -261,6 +262,37 @@ def detractor_model(survey_facts: DataFrame, holdout: float = 0.2, seed: int = S
     return model, per_submission, held_out
 
 
+# ------------------------------------------------------- returned handsets
+
+SALE_NUMBERS = ("loan_age_days", "cash_price", "loan_price", "markup_percentage", "current_age", "monthly_income")
+SALE_CATEGORIES = ("price_tier", "seller_type", "gender", "age_group", "income_bracket")
+SALE_TEXTS = ("product_name", "seller_name")
+
+
+def return_scores(loans: DataFrame) -> DataFrame:
+    """``loans`` (one row each) with ``match_score``, the learned chance that the handset is returned.
+
+    Learned from the sale and the customer only, never from payments or status. A missing number
+    counts as 0 and is marked as missing.
+    """
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"f_{c}") for c in SALE_NUMBERS]
+    missing = [F.col(c).isNull().cast("double").alias(f"f_no_{c}") for c in SALE_NUMBERS]
+    season = [F.coalesce(part("sale_date").cast("double"), F.lit(0.0)).alias(f"f_{name}")
+              for name, part in (("month", F.month), ("weekday", F.dayofweek))]
+    squares = [(F.col(f"f_{c}") ** 2).alias(f"f_{c}_squared") for c in ("loan_age_days", "cash_price")]
+    categories = [F.coalesce(F.nullif(F.trim(c), F.lit("")), F.lit("(none)")).alias(f"c_{c}") for c in SALE_CATEGORIES]
+    texts = [F.coalesce(c, F.lit("")).alias(f"t_{c}") for c in SALE_TEXTS]
+    rows = (loans.select("*", *numbers, *missing, *season, *categories, *texts,
+                         F.col("is_returned").cast("double").alias("label")).select("*", *squares))
+    if rows.isEmpty():
+        return loans.withColumn("match_score", F.lit(None).cast("double"))
+    features = [c for c in rows.columns if c.startswith("f_")]
+    # Few slots and a strong penalty: loans need comparable scores, not the sharpest forecast.
+    pipeline = _classifier(features, tuple(f"c_{c}" for c in SALE_CATEGORIES), tuple(f"t_{c}" for c in SALE_TEXTS),
+                           text_slots=32, penalty=0.01)
+    return _probability(_fit(pipeline, rows).transform(rows), "match_score").select(*loans.columns, "match_score")
+
+
 # ----------------------------------------------------------------- clusters
 
 CLUSTER_FEATURES = ("f_dpd", "f_paid_ratio", "f_arrears_ratio", "f_dpd_max", "f_cash_price",

@@ -15,6 +15,7 @@ from lendscope.operators import collections as C
 from lendscope.operators import distribution as DS
 from lendscope.operators import forecast as FC
 from lendscope.operators import graph as G
+from lendscope.operators import matching as MT
 from lendscope.operators import models as MD
 from lendscope.operators import movements as MV
 from lendscope.operators import outlook as OL
@@ -572,6 +573,11 @@ def cure_propensity_model_job(spark: SparkSession, source_dir: str) -> DataFrame
     return publish_table(scores, f"{root}/scores")
 
 
+def return_effect_matched_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each returned loan beside a kept one that was as likely to be returned, and their gap in repayment."""
+    return MT.return_effect_matched(_build(spark, source_dir).loan_facts)
+
+
 def detractor_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every scored survey response for being a detractor."""
     _, scores, _ = MD.detractor_model(_build(spark, source_dir).survey_facts)
