@@ -32,35 +32,43 @@ def impact_segments(vectors: np.ndarray, levels: int = IMPACT_LEVELS) -> list[tu
     return out
 
 
-def impact_search(levels: int = IMPACT_LEVELS):
-    """A search function over one shard; see ``lendscope.llm.shards``."""
-    def search(ids, vectors, query_ids, queries, k):
-        vectors, queries = vectors.astype(np.int64), queries.astype(np.int64)
-        n, k = len(ids), min(k, len(ids))
-        score = np.zeros((n, len(queries)), np.int64)
-        own = ids[:, None] == query_ids[None]
-        norm = np.sqrt((queries ** 2).sum(1))
-        for segments, left in impact_segments(vectors, levels):
-            for component, rows, values in segments:
-                score[rows] += values[:, None] * queries[:, component]
-            if left.max() > np.abs(vectors).max():
-                continue  # far from any proof yet
-            slack = left[:, None] * norm[None] * (1 + 1e-9)
-            low = np.where(own, -np.inf, score - slack)
-            reach = np.partition(low, n - k, axis=0)[n - k]
-            possible = (score + slack >= reach) & ~own
-            if possible.sum() <= max(8 * k * len(queries), n) or not left.any():
-                break
-        at = np.full((len(queries), k), -1)
-        best = np.zeros((len(queries), k), np.int64)
-        for q in range(len(queries)):
-            rows = np.flatnonzero(possible[:, q])
-            exact = vectors[rows] @ queries[q]
-            top = np.lexsort((ids[rows], -exact))[:k]
-            at[q, :len(top)], best[q, :len(top)] = rows[top], exact[top]
-        return at, best
+def impact_index(levels: int = IMPACT_LEVELS):
+    """Builds a shard's postings and returns the search over them; see ``lendscope.llm.shards``."""
+    def index(ids, vectors):
+        vectors = vectors.astype(np.int64)
+        postings = impact_segments(vectors, levels)
+        return lambda query_ids, queries, k: search_postings(postings, ids, vectors, query_ids, queries, k)
 
-    return search
+    return index
+
+
+def search_postings(postings: list, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray,
+                    queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per query the rows of its ``k`` highest inner products, highest first, and these."""
+    queries = queries.astype(np.int64)
+    n, k = len(ids), min(k, len(ids))
+    score = np.zeros((n, len(queries)), np.int64)
+    own = ids[:, None] == query_ids[None]
+    norm = np.sqrt((queries ** 2).sum(1))
+    for segments, left in postings:
+        for component, rows, values in segments:
+            score[rows] += values[:, None] * queries[:, component]
+        if left.max() > np.abs(vectors).max():
+            continue  # far from any proof yet
+        slack = left[:, None] * norm[None] * (1 + 1e-9)
+        low = np.where(own, -np.inf, score - slack)
+        reach = np.partition(low, n - k, axis=0)[n - k]
+        possible = (score + slack >= reach) & ~own
+        if possible.sum() <= max(8 * k * len(queries), n) or not left.any():
+            break
+    at = np.full((len(queries), k), -1)
+    best = np.zeros((len(queries), k), np.int64)
+    for q in range(len(queries)):
+        rows = np.flatnonzero(possible[:, q])
+        exact = vectors[rows] @ queries[q]
+        top = np.lexsort((ids[rows], -exact))[:k]
+        at[q, :len(top)], best[q, :len(top)] = rows[top], exact[top]
+    return at, best
 
 
 def top_inner_products(table: DataFrame, is_query: str, k: int = 5, scale: int = 256,
@@ -72,5 +80,5 @@ def top_inner_products(table: DataFrame, is_query: str, k: int = 5, scale: int =
     """
     whole = finite_vectors(table).withColumn(
         "embedding", F.transform("embedding", lambda x: F.floor(x * scale).cast("double")))
-    return (nearest(whole, is_query, k, impact_search(), largest_first=True, shard_rows=shard_rows)
+    return (nearest(whole, is_query, k, impact_index(), largest_first=True, shard_rows=shard_rows)
             .withColumn("score", F.col("score").cast("long")))

@@ -1,26 +1,30 @@
 """Nearest rows of a stated query set among all vectors, searched shard by shard.
 
 Vectors are dealt into shards of similar size by a hash of their id, so equal or popular vectors
-spread. Each shard builds its own index in a task and answers the queries in blocks; a window keeps
+spread. A shard's vectors reach its task first, and its index is built once; the queries follow in
+a stream and are answered in blocks, so that no task holds more than a shard and a block. A window keeps
 each query's best rows, and Spark applies that limit before the shuffle as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.shared import checkpointed
 
-SHARD_ROWS = 2048
-QUERY_BLOCK = 1024
-#: Takes ids and vectors of a shard, ids and vectors of queries, and how many to find; returns
-#: per query the positions in the shard and their scores (position -1: none).
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+SHARD_ROWS = 4096
+QUERY_BLOCK = 512
+#: Takes ids and vectors of queries, and how many to find; returns per query the positions in the
+#: shard and their scores (position -1: none).
+Search = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+#: Builds a shard's index from its ids and vectors.
+Index = Callable[[np.ndarray, np.ndarray], Search]
+_FOUND = "query_id long, vec_id long, score double"
 
 
 def finite_vectors(table: DataFrame, allow_zero: bool = True) -> DataFrame:
@@ -38,39 +42,53 @@ def finite_vectors(table: DataFrame, allow_zero: bool = True) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int, search: Search, largest_first: bool,
+def _matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of rows whose vectors have one length."""
+    return rows["vec_id"].to_numpy(), rows["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+
+
+def answers(batches: Iterator[pa.RecordBatch], index: Index, k: int, query_block: int) -> Iterator[pa.RecordBatch]:
+    """What each shard finds for its queries; rows come shard by shard, vectors before queries."""
+    held, ids, search, last = [], None, None, None
+    for batch in batches:
+        keys = [batch[c].to_numpy(zero_copy_only=False) for c in ("width", "shard", "asks")]
+        starts = np.flatnonzero(np.any([np.diff(key.astype(int), prepend=-1) != 0 for key in keys], axis=0))
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            width, shard, asks = (key[start] for key in keys)
+            if (width, shard) != last:
+                held, search, last = [], None, (width, shard)
+            if not asks:
+                held.append(_matrix(batch.slice(start, end - start)))
+                continue
+            if search is None and held:
+                ids, vectors = map(np.concatenate, zip(*held))
+                search, held = index(ids, vectors), []
+            for at in range(start, end if search else start, query_block):
+                query_ids, queries = _matrix(batch.slice(at, min(query_block, end - at)))
+                rows, score = search(query_ids, queries, k)
+                some = rows >= 0
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(query_ids, rows.shape[1])[some.ravel()]), pa.array(ids[rows[some]]),
+                     pa.array(score[some].astype(float))], names=["query_id", "vec_id", "score"])
+
+
+def nearest(vectors: DataFrame, is_query: str, k: int, index: Index, largest_first: bool,
             shard_rows: int = SHARD_ROWS, query_block: int = QUERY_BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` best other vectors, ties to the lesser id.
 
     ``vectors`` has vec_id and embedding; ``is_query`` is an SQL condition on it. Only vectors of equal
     length are compared.
     """
-    vectors = checkpointed(vectors.withColumn("width", F.size("embedding")))
-    found = vectors.agg(F.count(F.lit(1)), F.count_if(F.expr(is_query))).first()
-    shards, blocks = (max(1, -(-n // size)) for n, size in zip(found, (shard_rows, query_block)))
-
-    def every(n: int, name: str):
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
-
-    def dealt(n: int, name: str):
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int").alias(name)
-
-    rows = (vectors.select("*", dealt(shards, "shard")).select("*", every(blocks, "block"))
-            .groupBy("width", "shard", "block"))
-    asked = (vectors.filter(is_query).select("*", dealt(blocks, "block")).select("*", every(shards, "shard"))
-             .groupBy("width", "shard", "block"))
-
-    def answer(shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if shard.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        ids, query_ids = shard["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-        at, score = search(ids, np.stack(shard["embedding"]), query_ids, np.stack(queries["embedding"]), k)
-        some = at >= 0
-        return pd.DataFrame({"query_id": np.repeat(query_ids, at.shape[1])[some.ravel()],
-                             "vec_id": ids[at[some]], "score": score[some].astype(float)})
-
+    vectors = checkpointed(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding",
+                                          F.size("embedding").alias("width")))
+    shards = max(1, -(-vectors.count() // shard_rows))
+    dealt = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    rows = (vectors.select("*", dealt.alias("shard"), F.lit(False).alias("asks"))
+            .union(vectors.filter(is_query).select("*", every.alias("shard"), F.lit(True).alias("asks"))))
+    found = (rows.repartition("width", "shard").sortWithinPartitions("width", "shard", "asks")
+             .mapInArrow(lambda batches: answers(batches, index, k, query_block), _FOUND))
     best = F.desc("score") if largest_first else F.asc("score")
     order = Window.partitionBy("query_id").orderBy(best, F.asc("vec_id"))
-    return (rows.cogroup(asked).applyInPandas(answer, "query_id long, vec_id long, score double")
-            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from lendscope.llm.impact_index import impact_search, top_inner_products
-from lendscope.llm.vp_tree import nearest_vectors
+from lendscope.llm.impact_index import impact_index, top_inner_products
+from lendscope.llm.shards import finite_vectors, nearest
+from lendscope.llm.vp_tree import nearest_vectors, tree_index
 
 SCHEMA = "vec_id long, embedding array<float>, score int"
 EVERY_TENTH = "vec_id % 10 = 0"
@@ -58,7 +59,7 @@ def test_proof_stops_early_on_vectors_with_few_large_components():
     rng = np.random.default_rng(1)
     x = (rng.integers(-2, 3, (500, 20)) * 1.0)
     x[np.arange(500), rng.integers(20, size=500)] = rng.integers(800, 1000, 500)
-    at, best = impact_search()(np.arange(500), x, np.arange(0, 500, 25), x[::25], 3)
+    at, best = impact_index()(np.arange(500), x)(np.arange(0, 500, 25), x[::25], 3)
     for row, q in enumerate(range(0, 500, 25)):
         assert list(zip(at[row], -best[row])) == brute(-(x @ x[q]), 3, q)
 
@@ -70,3 +71,15 @@ def test_few_rows(spark):
         assert search(one.limit(0), EVERY_TENTH).count() == 0
         assert search(one, EVERY_TENTH).count() == 0
         assert [r.vec_id for r in search(two, EVERY_TENTH).collect()] == [3]
+
+
+def test_blocks_and_batches_change_nothing(spark, vectors):
+    """Shards and queries that are spread over several Arrow batches and blocks give the same rows."""
+    rows = finite_vectors(table(spark, vectors))
+    whole = found(nearest(rows, EVERY_TENTH, 4, tree_index(1.0), False))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        cut = found(nearest(rows, EVERY_TENTH, 4, tree_index(1.0), False, shard_rows=90, query_block=3))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(whole) == 60 and cut == {q: [(i, pytest.approx(s, abs=1e-12)) for i, s in v] for q, v in whole.items()}
