@@ -9,6 +9,7 @@ each query's best rows, and Spark applies that limit before the shuffle as well.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.shared import checkpointed
 
-SHARD_ROWS = 4096
-QUERY_BLOCK = 512
+SHARD_ROWS = 2048
+QUERY_BLOCK = 1024
 #: Takes ids and vectors of queries, and how many to find; returns per query the positions in the
 #: shard and their scores (position -1: none).
 Search = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
@@ -47,29 +48,48 @@ def _matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), rows["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, tuple[np.ndarray, np.ndarray]]]:
+    """Runs of rows of one shard and kind: (width, shard), whether they ask, and their ids and vectors."""
+    for batch in batches:
+        keys = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(int) for c in ("width", "shard", "asks")], 1)
+        starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(keys)]
+        for start, end in zip(starts, starts[1:]):
+            if start < end:
+                yield tuple(keys[start, :2]), bool(keys[start, 2]), _matrix(batch.slice(start, end - start))
+
+
 def answers(batches: Iterator[pa.RecordBatch], index: Index, k: int, query_block: int) -> Iterator[pa.RecordBatch]:
     """What each shard finds for its queries; rows come shard by shard, vectors before queries."""
-    held, ids, search, last = [], None, None, None
-    for batch in batches:
-        keys = [batch[c].to_numpy(zero_copy_only=False) for c in ("width", "shard", "asks")]
-        starts = np.flatnonzero(np.any([np.diff(key.astype(int), prepend=-1) != 0 for key in keys], axis=0))
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            width, shard, asks = (key[start] for key in keys)
-            if (width, shard) != last:
-                held, search, last = [], None, (width, shard)
+    for _, pieces in groupby(_pieces(batches), lambda piece: piece[0]):
+        ids, search, held, count = None, None, [], 0
+
+        def answer() -> pa.RecordBatch:
+            query_ids, queries = map(np.concatenate, zip(*held))
+            rows, score = search(query_ids, queries, k)
+            some = rows >= 0
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(query_ids, rows.shape[1])[some.ravel()]), pa.array(ids[rows[some]]),
+                 pa.array(score[some].astype(float))], names=["query_id", "vec_id", "score"])
+
+        for _, asks, piece in pieces:
             if not asks:
-                held.append(_matrix(batch.slice(start, end - start)))
+                held.append(piece)
                 continue
-            if search is None and held:
+            if search is None:
+                if not held:
+                    continue  # no vector of this length in the shard
                 ids, vectors = map(np.concatenate, zip(*held))
                 search, held = index(ids, vectors), []
-            for at in range(start, end if search else start, query_block):
-                query_ids, queries = _matrix(batch.slice(at, min(query_block, end - at)))
-                rows, score = search(query_ids, queries, k)
-                some = rows >= 0
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(query_ids, rows.shape[1])[some.ravel()]), pa.array(ids[rows[some]]),
-                     pa.array(score[some].astype(float))], names=["query_id", "vec_id", "score"])
+            while len(piece[0]):
+                room = query_block - count
+                held.append((piece[0][:room], piece[1][:room]))
+                count += len(held[-1][0])
+                piece = piece[0][room:], piece[1][room:]
+                if count == query_block:
+                    yield answer()
+                    held, count = [], 0
+        if count:
+            yield answer()
 
 
 def nearest(vectors: DataFrame, is_query: str, k: int, index: Index, largest_first: bool,
@@ -86,7 +106,9 @@ def nearest(vectors: DataFrame, is_query: str, k: int, index: Index, largest_fir
     every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     rows = (vectors.select("*", dealt.alias("shard"), F.lit(False).alias("asks"))
             .union(vectors.filter(is_query).select("*", every.alias("shard"), F.lit(True).alias("asks"))))
-    found = (rows.repartition("width", "shard").sortWithinPartitions("width", "shard", "asks")
+    # A stated number, because adaptive execution would join partitions that are small but take long.
+    tasks = min(shards, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    found = (rows.repartition(tasks, "width", "shard").sortWithinPartitions("width", "shard", "asks")
              .mapInArrow(lambda batches: answers(batches, index, k, query_block), _FOUND))
     best = F.desc("score") if largest_first else F.asc("score")
     order = Window.partitionBy("query_id").orderBy(best, F.asc("vec_id"))
