@@ -7,10 +7,16 @@ and counting run as built-in expressions over whole texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import share2
+from lendscope.sources.store import kept_once
 
 SCORED_CATEGORIES = ("Promoter", "Passive", "Detractor")
 WORD_SEPARATOR = r"[^\p{L}\p{Nd}]+"
@@ -29,6 +35,12 @@ TOPIC_KEYWORDS = {
 }
 
 
+def usable_reason() -> Column:
+    """True where a reason says anything."""
+    text = F.col("main_reason")
+    return text.isNotNull() & (F.trim(text) != "") & ~F.lower(text).isin("none", "n/a")
+
+
 def reason_words(surveys: DataFrame) -> DataFrame:
     """(submission_id, nps_category, word) for every word of every non-NULL reason."""
     words = F.split("main_reason", WORD_SEPARATOR)
@@ -74,8 +86,8 @@ def reason_topic_flags(surveys: DataFrame) -> DataFrame:
             .select("submission_id", "nps_category", "nps_score", *flags))
 
 
-def reason_topics(surveys: DataFrame) -> DataFrame:
-    """Per topic and NPS category: responses mentioning the topic and their share.
+def reason_topic_mentions(surveys: DataFrame) -> DataFrame:
+    """Per listed topic and NPS category: responses mentioning the topic and their share.
 
     share_pct is the percentage of the category's responses with a reason that
     mention the topic; a response can mention several topics.
@@ -93,6 +105,47 @@ def reason_topics(surveys: DataFrame) -> DataFrame:
         share2("responses", "_with_reason").alias("share_pct"))
 
 
+def reason_topics(surveys: DataFrame, topics: int = 8, vocabulary: int = 5000, top_words: int = 8,
+                  rounds: int = 60, share: float = 0.2, seed: int = 11) -> DataFrame:
+    """Topics learned from the reasons, with their leading words and how often each NPS category raises them.
+
+    Latent Dirichlet allocation finds words that occur together, so new subjects appear without a list. It
+    knows the ``vocabulary`` most common words but English stop words and numbers. Every response with a known
+    word counts for its strongest topic. A topic's words are those that are most frequent in it and
+    rarer elsewhere. ``share_pct`` is the percentage of the category's counted responses.
+    """
+    lower = F.transform(F.split("main_reason", WORD_SEPARATOR), F.lower)
+    words = F.filter(lower, lambda w: (F.length(w) > 1) & ~w.rlike(r"^\p{Nd}+$"))
+    reasons = surveys.filter(usable_reason()).select("nps_category", words.alias("all"))
+    reasons = StopWordsRemover(inputCol="all", outputCol="words").transform(reasons).drop("all")
+    reasons = kept_once(reasons.filter(F.size("words") > 0))
+    shape = "topic int, top_words array<string>, nps_category string, responses bigint, share_pct double"
+    if reasons.isEmpty():
+        return surveys.sparkSession.createDataFrame([], shape)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary).fit(reasons)
+    known = F.array_max(vector_to_array("features")) > 0
+    counted = kept_once(counter.transform(reasons).filter(known).select("nps_category", "features"))
+    counted.persist(StorageLevel.MEMORY_AND_DISK)
+    model = LDA(k=topics, maxIter=rounds, seed=seed, optimizer="online", subsamplingRate=share).fit(counted)
+    counted.unpersist()
+
+    # One column per topic and one row per known word: bounded by the vocabulary.
+    weight = model.topicsMatrix().toArray()
+    weight = weight / weight.sum(0)
+    lead = weight * np.log(weight / weight.mean(1, keepdims=True))
+    named = surveys.sparkSession.createDataFrame(
+        [(t, [counter.vocabulary[i] for i in np.argsort(-lead[:, t], kind="stable")[:top_words]])
+         for t in range(topics)], "topic int, top_words array<string>")
+
+    mixture = vector_to_array("topicDistribution")
+    strongest = (F.array_position(mixture, F.array_max(mixture)) - 1).cast("int")
+    found = model.transform(counted).groupBy(strongest.alias("topic"), "nps_category").agg(
+        F.count(F.lit(1)).alias("responses"))
+    whole = F.sum("responses").over(Window.partitionBy("nps_category"))
+    return (found.withColumn("share_pct", share2("responses", whole)).join(F.broadcast(named), "topic")
+            .select("topic", "top_words", "nps_category", "responses", "share_pct"))
+
+
 def survey_review_sample(surveys: DataFrame, per_category: int = 200, seed: int = 7) -> DataFrame:
     """A seeded uniform sample without replacement of usable reasons per NPS category.
 
@@ -101,10 +154,7 @@ def survey_review_sample(surveys: DataFrame, per_category: int = 200, seed: int
     keys, a per-partition-bounded top-k. The same seed and input always give
     the same sample, whatever the partitioning.
     """
-    text = F.col("main_reason")
-    usable = (text.isNotNull() & (F.trim(text) != "")
-              & ~F.lower(text).isin("none", "n/a"))
-    keyed = (surveys.filter(usable)
+    keyed = (surveys.filter(usable_reason())
              .select("submission_id", "nps_category", "nps_score", "main_reason",
                      F.xxhash64(F.lit(seed), F.col("submission_id")).alias("_key")))
     parts = []

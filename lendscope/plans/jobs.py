@@ -407,10 +407,15 @@ def reason_word_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reason_topics_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How often each reason topic is mentioned per NPS category."""
+    """Topics learned from the free-text reasons, with their words and share per NPS category."""
     return TX.reason_topics(_build(spark, source_dir).surveys)
 
 
+def reason_topic_mentions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often the words of each listed topic are mentioned per NPS category."""
+    return TX.reason_topic_mentions(_build(spark, source_dir).surveys)
+
+
 def survey_review_sample_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """A seeded sample of 200 usable reasons per NPS category for review."""
     return TX.survey_review_sample(_build(spark, source_dir).surveys, 200, seed=7)

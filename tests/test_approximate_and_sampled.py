@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -144,7 +145,7 @@ def test_roll_rate_forecast_matches_python_matrix_power(spark, sf001):
     assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
 
 
-def test_reason_topics_match_python_keywords(spark, sf001):
+def test_reason_topic_mentions_match_python_keywords(spark, sf001):
     import re
     surveys = Build.from_source(spark, sf001).surveys
     rows = surveys.filter(F.col("main_reason").isNotNull()).select(
@@ -157,5 +158,21 @@ def test_reason_topics_match_python_keywords(spark, sf001):
             want.setdefault(key, 0)
             if words & set(kws):
                 want[key] += 1
-    got = {(r.topic, r.nps_category): r.responses for r in TX.reason_topics(surveys).collect()}
+    got = {(r.topic, r.nps_category): r.responses for r in TX.reason_topic_mentions(surveys).collect()}
     assert got == want
+
+
+def test_reason_topics_find_words_that_occur_together(spark):
+    """Made-up answers on three subjects, with empty ones that say nothing."""
+    subjects = (("battery", "drains", "charger", "overnight"), ("agent", "rude", "shop", "queue"),
+                ("price", "fees", "weekly", "wallet"))
+    draw = random.Random(4)
+    rows = [(f"s{i}", "Detractor" if i % 3 == 0 else "Promoter", " ".join(draw.sample(subjects[i % 3], 3)) + " 24 the!")
+            for i in range(600)]
+    rows += [("e1", "Passive", None), ("e2", "Passive", " "), ("e3", "Passive", "None"), ("e4", "Passive", "!! 7")]
+    surveys = spark.createDataFrame(rows, "submission_id string, nps_category string, main_reason string")
+    found = TX.reason_topics(surveys, topics=3, top_words=4).collect()
+    assert {frozenset(r.top_words) for r in found} == set(map(frozenset, subjects))
+    assert {(r.nps_category, r.responses, r.share_pct) for r in found} == {
+        ("Detractor", 200, 100.0), ("Promoter", 200, 50.0)}
+    assert TX.reason_topics(surveys.filter("submission_id like 'e%'")).count() == 0
