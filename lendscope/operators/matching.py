@@ -31,9 +31,10 @@ def nearest_offered(scores: DataFrame) -> DataFrame:
     ends = points.groupBy("range").agg(F.min("here").alias("first"), F.max("here").alias("last")).select(
         "range", F.max("last").over(before).alias("earlier"), F.min("first").over(after).alias("later"))
 
-    up = Window.partitionBy("range").orderBy("score")
-    below = F.max("here").over(up.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    above = F.min("here").over(up.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Both sides are running values, each in its own order: a frame that ends with the range is read anew for every row.
+    running = (Window.unboundedPreceding, Window.currentRow)
+    below = F.max("here").over(Window.partitionBy("range").orderBy("score").rowsBetween(*running))
+    above = F.min("here").over(Window.partitionBy("range").orderBy(F.desc("score")).rowsBetween(*running))
     sides = points.withColumns({"below": below, "above": above}).join(ends, "range").select(
         "score", F.coalesce("below", "earlier").alias("below"), F.coalesce("above", "later").alias("above"))
     lower = F.col("above").isNull() | (F.col("score") - F.col("below.score") <= F.col("above.score") - F.col("score"))

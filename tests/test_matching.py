@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -21,6 +22,17 @@ def test_nearest_offered_equals_brute_force(spark):
     assert found == {s: min(offered, key=lambda o: (abs(o[0] - s), o))[1] for s, _ in rows if s is not None}
 
 
+def test_many_scores_in_one_range(spark):
+    n = 300_000
+    scores = spark.range(n).select((F.col("id") / n).alias("score"),
+                                   F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).alias("offered"))
+    start = time.monotonic()
+    gap = F.abs(F.col("nearest").cast("double") / n - F.col("score"))
+    wrong = MT.nearest_offered(scores).filter(F.col("nearest").isNull() | (gap > 9.5 / n) | (
+        (gap > 5.5 / n) & (F.col("score") < (n - 10) / n))).count()  # only beyond the last key offered is it further
+    assert wrong == 0 and time.monotonic() - start < 60  # seconds; with work per pair of scores it takes many minutes
+
+
 def test_nothing_offered(spark):
     rows = spark.createDataFrame([(0.5, None), (0.7, None)], "score double, offered string")
     assert [r.nearest for r in MT.nearest_offered(rows).collect()] == [None, None]
