@@ -23,8 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.text import strict_date
-from lendscope.operators.staging import credit_state_rows
-from lendscope.operators.versions import first_version_rows
 from lendscope.sources.store import kept_once
 
 SEED = 17
@@ -33,18 +31,37 @@ TEXT_SLOTS = 256
 
 
 def customers_by_date(loan_dates: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per (loan_id, date): income and age by the customer version that held at the end of that day.
+    """``loan_dates`` with f_income and f_age by the customer version that held at the end of each date.
 
-    ``periods`` is the customer history; a loan has a handful of versions, so the pairs with its
-    month-ends stay few.
+    ``periods`` is the customer history. A loan has a handful of versions, so they are brought to its rows as
+    one array: rows that already lie together by loan are not dealt out again.
     """
-    known = periods.select(
-        F.col("loan_id").alias("_loan"), "valid_from", "valid_to", F.col("monthly_income").cast("double").alias("_income"),
-        F.year(strict_date("date_of_birth", periods.schema["date_of_birth"].dataType)).alias("_born"))
+    born = F.year(strict_date("date_of_birth", periods.schema["date_of_birth"].dataType))
+    known = periods.groupBy("loan_id").agg(F.collect_set(F.struct(
+        "valid_from", "valid_to", F.col("monthly_income").cast("double").alias("income"), born.alias("born"))).alias("_known"))
     end = F.date_add("date", 1).cast("timestamp_ntz")
-    held = (F.col("valid_from") < end) & (F.col("valid_to").isNull() | (F.col("valid_to") >= end))
-    return (loan_dates.join(known, (F.col("loan_id") == F.col("_loan")) & held).groupBy("loan_id", "date").agg(
-        F.max("_income").alias("f_income"), F.max(F.year("date") - F.col("_born")).cast("double").alias("f_age")))
+    held = F.filter("_known", lambda v: (v["valid_from"] < end) & (v["valid_to"].isNull() | (v["valid_to"] >= end)))
+    return loan_dates.join(known, "loan_id", "left").withColumn("_known", held).withColumns({
+        "f_income": F.array_max(F.transform("_known", lambda v: v["income"])),
+        "f_age": F.array_max(F.transform("_known", lambda v: F.year("date") - v["born"])).cast("double")}).drop("_known")
+
+
+def single_state_rows(credit: DataFrame) -> DataFrame:
+    """Per (loan_id, date) with one state row: its days_past_due, and the figures delivered first.
+
+    The extract's rows are dealt out once, by loan and date. A pair has one state row if the least and the
+    greatest of its latest rows are the same. Of several rows delivered first, the greatest of each figure counts.
+    """
+    keys = ["loan_id", "date"]
+    moments = credit.groupBy(*keys).agg(F.min("extracted_at").alias("_first"), F.max("extracted_at").alias("_latest"))
+    latest = F.when(F.col("extracted_at") == F.col("_latest"), F.struct(*(c for c in credit.columns if c not in keys)))
+    figures = ("arrears", "balance", "total_paid", "total_due_today", "weekly_rate", "sale_date", "account_status_l1")
+    first = {"first_dpd": "days_past_due"} | {c: c for c in figures}
+    return (credit.join(moments, keys).groupBy(*keys).agg(
+        F.min(latest).alias("_least"), F.max(latest).alias("_greatest"),
+        *(F.max(F.when(F.col("extracted_at") == F.col("_first"), F.col(c))).alias(name) for name, c in first.items()))
+        .filter(F.col("_least").eqNullSafe(F.col("_greatest")))
+        .select(*keys, F.col("_greatest.days_past_due").alias("days_past_due"), *first))
 
 
 def loan_month_features(credit: DataFrame, sales: DataFrame, periods: DataFrame) -> DataFrame:
@@ -55,42 +72,36 @@ def loan_month_features(credit: DataFrame, sales: DataFrame, periods: DataFrame)
     backwards along the loan's own monthly history (at most one row per month). ``days_past_due`` is
     the corrected figure, for labels and for choosing loans; no feature uses it.
     """
-    single = credit_state_rows(credit).groupBy("loan_id", "date").agg(
-        F.count(F.lit(1)).alias("_rows"), F.max("days_past_due").alias("days_past_due")).filter("_rows = 1")
-    figures = ("days_past_due", "arrears", "balance", "total_paid", "total_due_today", "weekly_rate", "sale_date",
-               "account_status_l1")
-    first = first_version_rows(credit, ["loan_id", "date"], "extracted_at").groupBy("loan_id", "date").agg(
-        *(F.max(c).alias("first_dpd" if c == "days_past_due" else c) for c in figures))
-    rows = single.drop("_rows").join(first, ["loan_id", "date"])
+    status = F.lower("account_status_l1")
+    rows = single_state_rows(credit).select(
+        "*", F.coalesce("first_dpd", F.lit(0)).alias("dpd"), status.contains("default").alias("defaulted"),
+        (status.contains("inactive") | status.contains("blocked")).alias("inactive")).drop("first_dpd", "account_status_l1")
     hist = Window.partitionBy("loan_id").orderBy("date")
     upto = hist.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dpd = F.coalesce(F.col("first_dpd"), F.lit(0)).cast("double")
+    # Features are derived after the windows, so that only the plain figures are dealt out by loan.
+    with_hist = rows.select(
+        "*", F.lag("dpd", 1, 0).over(hist).alias("lag1"), F.lag("dpd", 2, 0).over(hist).alias("lag2"),
+        F.max("dpd").over(upto).alias("dpd_max"), F.count(F.lit(1)).over(upto).alias("months_seen"))
     due = F.col("total_due_today").cast("double")
-    base = rows.select(
+    base = with_hist.select(
         "loan_id", "date", "days_past_due",
-        dpd.alias("f_dpd"),
+        F.col("dpd").cast("double").alias("f_dpd"),
         F.coalesce(F.col("arrears").cast("double"), F.lit(0.0)).alias("f_arrears"),
         F.coalesce(F.col("balance").cast("double"), F.lit(0.0)).alias("f_balance"),
         F.when(due > 0, F.col("total_paid").cast("double") / due).alias("f_paid_ratio"),
         F.when(due > 0, F.col("arrears").cast("double") / due).alias("f_arrears_ratio"),
         F.col("weekly_rate").cast("double").alias("f_weekly_rate"),
         F.datediff("date", "sale_date").cast("double").alias("f_loan_age"),
-        F.when(F.lower("account_status_l1").contains("default"), 1.0).otherwise(0.0)
-        .alias("f_default_status"),
-        F.when(F.lower("account_status_l1").contains("inactive")
-               | F.lower("account_status_l1").contains("blocked"), 1.0).otherwise(0.0)
-        .alias("f_inactive_status"))
-    with_hist = base.select(
-        "*",
-        F.coalesce(F.lag("f_dpd", 1).over(hist), F.lit(0.0)).alias("f_dpd_lag1"),
-        F.coalesce(F.lag("f_dpd", 2).over(hist), F.lit(0.0)).alias("f_dpd_lag2"),
-        F.max("f_dpd").over(upto).alias("f_dpd_max"),
-        F.count(F.lit(1)).over(upto).cast("double").alias("f_months_seen"))
+        F.when(F.col("defaulted"), 1.0).otherwise(0.0).alias("f_default_status"),
+        F.when(F.col("inactive"), 1.0).otherwise(0.0).alias("f_inactive_status"),
+        F.col("lag1").cast("double").alias("f_dpd_lag1"),
+        F.col("lag2").cast("double").alias("f_dpd_lag2"),
+        F.col("dpd_max").cast("double").alias("f_dpd_max"),
+        F.col("months_seen").cast("double").alias("f_months_seen"))
     sale = (sales.filter(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(
         F.max(F.col("cash_price").cast("double")).alias("f_cash_price"),
         F.max("markup_percentage").alias("f_markup_pct")))
-    cust = customers_by_date(base.select("loan_id", "date"), periods)
-    return (with_hist.join(sale, "loan_id", "left").join(cust, ["loan_id", "date"], "left")
+    return (customers_by_date(base.join(sale, "loan_id", "left"), periods)
             .withColumn("f_instalment_to_income",
                         F.when(F.col("f_income") > 0,
                                F.col("f_weekly_rate") * 4 / F.col("f_income"))))
@@ -191,13 +202,17 @@ def survey_features_by_date(features: DataFrame, surveys: DataFrame) -> DataFram
 
 
 def cure_examples(features: DataFrame) -> DataFrame:
-    """Overdue feature rows labelled with zero days past due at the next month-end."""
+    """Overdue feature rows labelled with zero days past due at the next month-end.
+
+    Labels are found for the bare keys first, so that the features are dealt out by loan and date only.
+    """
     target = features.select(
         "loan_id", F.col("date").alias("_target_date"),
         (F.col("days_past_due") == 0).cast("double").alias("label"))
-    return (features.filter(F.col("days_past_due") > 0)
-            .withColumn("_target_date", F.last_day(F.add_months("date", 1)))
-            .join(target.filter(F.col("label").isNotNull()), ["loan_id", "_target_date"]))
+    overdue = features.filter(F.col("days_past_due") > 0)
+    labels = (overdue.select("loan_id", "date", F.last_day(F.add_months("date", 1)).alias("_target_date"))
+              .join(target.filter(F.col("label").isNotNull()), ["loan_id", "_target_date"]))
+    return overdue.join(labels, ["loan_id", "date"])
 
 
 def cure_propensity_model(credit: DataFrame, sales: DataFrame, periods: DataFrame,
@@ -205,16 +220,18 @@ def cure_propensity_model(credit: DataFrame, sales: DataFrame, periods: DataFram
                           model_path: str | None = None):
     """Train on labels known by ``cutoff``; score overdue loans at the latest date."""
     feats = kept_once(loan_month_features(credit, sales, periods))
-    feats = feats.join(survey_features_by_date(feats, surveys), ["loan_id", "date"], "left")
-    feats = feats.fillna(0.0, subset=["f_surveys", "f_detractor"])
-    examples = cure_examples(feats)
-    train = examples.filter(F.col("_target_date") <= _date_col(cutoff))
-    model = _fit(_classifier(_feature_columns(feats)), train)
+
+    def with_surveys(rows: DataFrame) -> DataFrame:
+        return (rows.join(survey_features_by_date(rows, surveys), ["loan_id", "date"], "left")
+                .fillna(0.0, subset=["f_surveys", "f_detractor"]))
+
+    train = with_surveys(cure_examples(feats).filter(F.col("_target_date") <= _date_col(cutoff)))
+    model = _fit(_classifier(_feature_columns(train)), train)
     if model_path:
         save_model(credit.sparkSession, model, model_path, cutoff)
     latest = feats.filter((F.col("date") == credit.select(F.max("date")).scalar())
                           & (F.col("days_past_due") > 0))
-    scored = _probability(model.transform(latest), "cure_score")
+    scored = _probability(model.transform(with_surveys(latest)), "cure_score")
     return model, scored.select("loan_id", F.col("date").alias("snapshot_date"), "cure_score")
 
 

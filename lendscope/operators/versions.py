@@ -32,13 +32,6 @@ def latest_version_rows(df: DataFrame, keys: Sequence[str], version_col: str) ->
     return df.join(latest, on=cond, how="left_semi").distinct()
 
 
-def first_version_rows(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
-    """As ``latest_version_rows``, for the least ``version_col``: what was delivered first."""
-    first = df.groupBy(*keys).agg(F.min(version_col).alias(_LATEST))
-    cond = [df[k] == first[k] for k in keys] + [df[version_col] == first[_LATEST]]
-    return df.join(first, on=cond, how="left_semi").distinct()
-
-
 def max_scalar(df: DataFrame, col: str):
     """The greatest value of ``col`` as a scalar-subquery Column.
 

@@ -80,3 +80,12 @@ def test_later_news_leaves_earlier_features_alone(spark):
         k: v for k, v in before[jan].items() if k != "days_past_due"}
     assert after[jan]["days_past_due"] == 0  # the label of earlier months is the corrected figure
     assert after[feb]["f_income"] == 90000 and after[feb]["f_dpd_lag1"] == 10
+
+
+def test_one_state_row_per_month_and_the_figures_delivered_first(spark):
+    jan, feb = dt.date(2025, 1, 31), dt.date(2025, 2, 28)
+    later = dt.datetime(2025, 3, 5)
+    credit = [credit_row("A", jan, 10, 5), credit_row("A", jan, 20, 6), credit_row("A", jan, 0, 9, at=later),
+              credit_row("A", jan, 0, 9, at=later), credit_row("A", feb, 7, 8), credit_row("A", feb, 7, 9)]
+    rows = MD.single_state_rows(spark.createDataFrame(credit, CREDIT_SNAPSHOTS)).collect()
+    assert [(r.date, r.days_past_due, r.first_dpd, r.total_paid) for r in rows] == [(jan, 0, 20, 6)]
