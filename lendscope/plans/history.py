@@ -17,7 +17,7 @@ from lendscope.operators import facts as FT
 from lendscope.operators import staging as S
 from lendscope.plans.build import Build
 from lendscope.sources.landing import write_by_date
-from lendscope.sources.store import is_complete, list_children, mark_complete
+from lendscope.sources.store import is_complete, kept_once, list_children, mark_complete
 
 #: Snapshot dates written by one job, and so lost at most when a run stops.
 DATES_PER_JOB = 12
@@ -35,7 +35,8 @@ def loan_performance_history(build: Build) -> DataFrame:
     """Loan facts of every snapshot date; rows of one date equal that date's loan fact."""
     accepted, _ = S.gate_loans(build.state_rows, build.rate_check)
     loans = S.shape_loans(accepted)
-    wide = FT.loan_performance_wide(loans, build.sales, build.customers)
+    # Every job that writes some of the dates reads the customers; their current versions are chosen once.
+    wide = FT.loan_performance_wide(loans, build.sales, kept_once(build.customers))
     return wide.select(*HISTORY_COLUMNS)
 
 
@@ -46,19 +47,22 @@ def stored_dates(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_history(history: DataFrame, path: str, dates: list[str] | None = None,
-                  resume: bool = True, dates_per_job: int = DATES_PER_JOB) -> DataFrame:
+                  resume: bool = True, dates_per_job: int = DATES_PER_JOB,
+                  extract: DataFrame | None = None) -> DataFrame:
     """Store history partitioned by snapshot_date and return the stored table.
 
     A few dates are written at a time, oldest first. With ``resume``, a run that was stopped goes on with
     the first date it hasn't stored; after a complete run every date is written anew, so late
     restatements, sales and customer versions reach it. ``dates`` limits the write to those
-    snapshot dates (a rebuild of one date touches no other).
+    snapshot dates (a rebuild of one date touches no other). ``extract`` is the credit extract that the
+    history is built from; its dates are read at once, while those of the history take most of its work.
     """
     spark = history.sparkSession
     todo = dates
     if todo is None:
         done = stored_dates(spark, path) if resume and not is_complete(spark, path) else []
-        every = history.select(F.col("snapshot_date").cast("string")).distinct().collect()  # month-ends
+        known = history.select("snapshot_date") if extract is None else extract.select("date")
+        every = known.distinct().select(F.col(known.columns[0]).cast("string")).dropna().collect()  # month-ends
         todo = sorted(d for d, in every if d not in done)
         if not every:
             write_by_date(history, path, "snapshot_date")

@@ -492,8 +492,9 @@ def credit_state_as_known_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def loan_performance_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loan fact of every snapshot date, stored partitioned by date."""
-    history = H.loan_performance_history(_build(spark, source_dir))
-    return H.write_history(history, fresh_location(spark, "loan_performance_history"))
+    build = _build(spark, source_dir)
+    return H.write_history(H.loan_performance_history(build), fresh_location(spark, "loan_performance_history"),
+                           extract=build.raw.credit)
 
 
 def nightly_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendscope.operators import collections as C
 from lendscope.operators import reports as RP
 from lendscope.operators import facts as FT
+from lendscope.plans import history as H
 from lendscope.plans import jobs
 from lendscope.plans.build import Build
 from lendscope.sources.tables import RawTables
@@ -105,7 +106,6 @@ def test_product_groups_need_three_responses_and_null_groups_stay(spark):
 def test_history_rebuilds_one_date_only(spark, sf001, scratch):
     import os
 
-    from lendscope.plans import history as H
     b = Build.from_source(spark, sf001)
     path = f"{scratch}/history"
     stored = H.write_history(H.loan_performance_history(b), path,
@@ -126,6 +126,15 @@ def test_history_rebuilds_one_date_only(spark, sf001, scratch):
         b.raw.credit.select("date").distinct().count()
 
 
+def test_history_dates_come_from_the_extract_alone(spark, scratch, monkeypatch):
+    extract = spark.sql("select explode(sequence(date'2025-01-31', date'2025-02-02')) as date")
+    costly = extract.select(*(F.raise_error(F.lit("computed")).cast("date").alias(c) for c in H.HISTORY_COLUMNS))
+    written = []
+    monkeypatch.setattr(H, "write_by_date", lambda rows, path, column: written.append(path))
+    H.write_history(costly, f"{scratch}/history", dates_per_job=2, extract=extract)
+    assert len(written) == 2
+
+
 def test_joins_of_a_loan_with_two_sales_and_three_responses(spark, sf001):
     b = Build.from_source(spark, sf001)
     one = b.loans.limit(1).checkpoint()
