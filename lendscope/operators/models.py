@@ -319,8 +319,8 @@ CLUSTER_FEATURES = ("f_dpd", "f_paid_ratio", "f_arrears_ratio", "f_dpd_max", "f_
 def customer_clusters(credit: DataFrame, sales: DataFrame, periods: DataFrame,
                       k: int = 5, seed: int = SEED) -> DataFrame:
     """Segment loans at the latest date by repayment, price and demographics (k-means)."""
-    feats = kept_once(loan_month_features(credit, sales, periods))
-    latest = feats.filter(F.col("date") == credit.select(F.max("date")).scalar())
+    feats = loan_month_features(credit, sales, periods)
+    latest = kept_once(feats.filter(F.col("date") == credit.select(F.max("date")).scalar()))
     cols = list(CLUSTER_FEATURES)
     imputed = [f"{c}_i" for c in cols]
     pipeline = Pipeline(stages=[

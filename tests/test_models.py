@@ -89,3 +89,16 @@ def test_one_state_row_per_month_and_the_figures_delivered_first(spark):
               credit_row("A", jan, 0, 9, at=later), credit_row("A", feb, 7, 8), credit_row("A", feb, 7, 9)]
     rows = MD.single_state_rows(spark.createDataFrame(credit, CREDIT_SNAPSHOTS)).collect()
     assert [(r.date, r.days_past_due, r.first_dpd, r.total_paid) for r in rows] == [(jan, 0, 20, 6)]
+
+
+def test_the_extract_is_dealt_out_in_full_only_once(spark, sf001):
+    rows = MD.single_state_rows(Build.from_source(spark, sf001).raw.credit.hint("merge"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(loan_id") == 2  # the delivery times per loan and date, and the rows
+
+
+def test_clusters_store_the_latest_month_only(spark, sf001, monkeypatch):
+    b, keep, stored = Build.from_source(spark, sf001), MD.kept_once, []
+    monkeypatch.setattr(MD, "kept_once", lambda rows: stored.append(keep(rows)) or stored[-1])
+    MD.customer_clusters(b.raw.credit, b.sales, b.customer_periods, k=2)
+    assert [rows.select("date").distinct().count() for rows in stored] == [1]
