@@ -28,6 +28,8 @@ from lendscope.sources.store import kept_once
 SEED = 17
 #: Slots that the words of a text feature are hashed into.
 TEXT_SLOTS = 256
+#: Months between a loan's features and its delinquency label.
+HORIZON_MONTHS = 3
 
 
 def customers_by_date(loan_dates: DataFrame, periods: DataFrame) -> DataFrame:
@@ -64,27 +66,49 @@ def single_state_rows(credit: DataFrame) -> DataFrame:
         .select(*keys, F.col("_greatest.days_past_due").alias("days_past_due"), *first))
 
 
-def loan_month_features(credit: DataFrame, sales: DataFrame, periods: DataFrame) -> DataFrame:
+def _month() -> F.Column:
+    """Calendar months counted through the years."""
+    return F.year("date") * 12 + F.month("date")
+
+
+def late_after(months: int) -> F.Column:
+    """1.0 if the loan is over 30 days past due at the month-end ``months`` on, else 0.0; NULL without that row.
+
+    For rows with ``month``, one per loan and date. Reads only rows of the same loan, so rows that lie together
+    by loan are not dealt out again.
+    """
+    late = (F.coalesce("days_past_due", F.lit(0)) > 30).cast("double")
+    then = Window.partitionBy("loan_id").orderBy("month").rangeBetween(months, months)
+    return F.max(F.when(F.col("date") == F.last_day("date"), late)).over(then)
+
+
+def loan_month_features(credit: DataFrame, sales: DataFrame, periods: DataFrame,
+                        late_months: int | None = None) -> DataFrame:
     """Per (loan_id, date) with one state row: numeric features known at that date.
 
     Figures are those delivered first for each month-end, so no later restatement shows, and customers are
     as recorded by then (``periods`` is the customer history). Lags and running maxima look only
     backwards along the loan's own monthly history (at most one row per month). ``days_past_due`` is
-    the corrected figure, for labels and for choosing loans; no feature uses it.
+    the corrected figure, for labels and for choosing loans; no feature uses it. With ``late_months``
+    there is also ``label``, see ``late_after``.
     """
     status = F.lower("account_status_l1")
     rows = single_state_rows(credit).select(
-        "*", F.coalesce("first_dpd", F.lit(0)).alias("dpd"), status.contains("default").alias("defaulted"),
+        "*", _month().alias("month"), F.coalesce("first_dpd", F.lit(0)).alias("dpd"),
+        status.contains("default").alias("defaulted"),
         (status.contains("inactive") | status.contains("blocked")).alias("inactive")).drop("first_dpd", "account_status_l1")
-    hist = Window.partitionBy("loan_id").orderBy("date")
+    hist = Window.partitionBy("loan_id").orderBy("month", "date")  # the label's order too, so rows are sorted once
     upto = hist.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Features are derived after the windows, so that only the plain figures are dealt out by loan.
     with_hist = rows.select(
         "*", F.lag("dpd", 1, 0).over(hist).alias("lag1"), F.lag("dpd", 2, 0).over(hist).alias("lag2"),
         F.max("dpd").over(upto).alias("dpd_max"), F.count(F.lit(1)).over(upto).alias("months_seen"))
+    label = []
+    if late_months is not None:
+        with_hist, label = with_hist.withColumn("label", late_after(late_months)), ["label"]
     due = F.col("total_due_today").cast("double")
     base = with_hist.select(
-        "loan_id", "date", "days_past_due",
+        "loan_id", "date", "days_past_due", *label,
         F.col("dpd").cast("double").alias("f_dpd"),
         F.coalesce(F.col("arrears").cast("double"), F.lit(0.0)).alias("f_arrears"),
         F.coalesce(F.col("balance").cast("double"), F.lit(0.0)).alias("f_balance"),
@@ -162,26 +186,26 @@ def save_model(spark, model: PipelineModel, path: str, cutoff) -> None:
 
 # -------------------------------------------------------- delinquency risk
 
-def delinquency_examples(features: DataFrame, horizon_months: int = 3) -> DataFrame:
+def delinquency_examples(features: DataFrame, horizon_months: int = HORIZON_MONTHS) -> DataFrame:
     """Feature rows labelled with days past due > 30 at the month-end ``horizon`` later."""
-    target = features.select(
-        "loan_id", F.col("date").alias("_target_date"),
-        (F.coalesce(F.col("days_past_due"), F.lit(0)) > 30).cast("double").alias("label"))
-    return (features.withColumn("_target_date", F.last_day(F.add_months("date", horizon_months)))
-            .join(target, ["loan_id", "_target_date"]))
+    return (features.withColumn("month", _month()).withColumn("label", late_after(horizon_months)).drop("month")
+            .filter(F.col("label").isNotNull()))
 
 
 def delinquency_risk_model(credit: DataFrame, sales: DataFrame, periods: DataFrame,
                            cutoff="2024-12-31", model_path: str | None = None):
-    """Train on labels known by ``cutoff``; return (model, scores of the latest date)."""
-    feats = kept_once(loan_month_features(credit, sales, periods))
-    examples = delinquency_examples(feats)
-    train = examples.filter(F.col("_target_date") <= _date_col(cutoff))
+    """Train on labels known by ``cutoff``; return (model, scores of the latest date).
+
+    Only the rows that are learned from or scored are stored.
+    """
+    known = F.col("label").isNotNull() & (F.last_day(F.add_months("date", HORIZON_MONTHS)) <= _date_col(cutoff))
+    is_latest = F.col("date") == credit.select(F.max("date")).scalar()
+    feats = kept_once(loan_month_features(credit, sales, periods, late_months=HORIZON_MONTHS).filter(known | is_latest))
+    train = feats.filter(known)
     model = _fit(_classifier(_feature_columns(feats)), train)
     if model_path:
         save_model(credit.sparkSession, model, model_path, cutoff)
-    latest = feats.filter(F.col("date") == credit.select(F.max("date")).scalar())
-    scored = _probability(model.transform(latest), "risk_score")
+    scored = _probability(model.transform(feats.filter(is_latest)), "risk_score")
     return model, scored.select("loan_id", F.col("date").alias("snapshot_date"), "risk_score")
 
 

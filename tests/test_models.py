@@ -102,3 +102,29 @@ def test_clusters_store_the_latest_month_only(spark, sf001, monkeypatch):
     monkeypatch.setattr(MD, "kept_once", lambda rows: stored.append(keep(rows)) or stored[-1])
     MD.customer_clusters(b.raw.credit, b.sales, b.customer_periods, k=2)
     assert [rows.select("date").distinct().count() for rows in stored] == [1]
+
+
+def test_labels_come_from_the_month_end_three_months_on(spark):
+    # Made-up loans: A has no row for March, and B's row in February isn't at the month-end.
+    days = {"A": [(dt.date(2024, 11, 30), 0), (dt.date(2024, 12, 31), 0), (dt.date(2025, 1, 15), 0),
+                  (dt.date(2025, 1, 31), 0), (dt.date(2025, 2, 28), 31), (dt.date(2025, 4, 30), 30)],
+            "B": [(dt.date(2024, 11, 30), 0), (dt.date(2025, 2, 27), 90)]}
+    credit = spark.createDataFrame(
+        [credit_row(loan, d, dpd, 5) for loan, rows in days.items() for d, dpd in rows], CREDIT_SNAPSHOTS)
+    sales = spark.createDataFrame([], "loan_id string, cash_price double, markup_percentage double")
+    periods = ST.customer_history(ST.customer_versions(spark.createDataFrame([], CUSTOMER_RECORDS)))
+    want = [("A", dt.date(2024, 11, 30), 1.0), ("A", dt.date(2025, 1, 15), 0.0), ("A", dt.date(2025, 1, 31), 0.0)]
+    feats = MD.loan_month_features(credit, sales, periods, late_months=3)
+    assert sorted(tuple(r) for r in feats.filter("label is not null").select("loan_id", "date", "label").collect()) == want
+    examples = MD.delinquency_examples(MD.loan_month_features(credit, sales, periods))
+    assert sorted(tuple(r) for r in examples.select("loan_id", "date", "label").collect()) == want
+
+
+def test_delinquency_examples_are_not_dealt_out_again(spark, sf001, monkeypatch):
+    b, keep, planned = Build.from_source(spark, sf001), MD.kept_once, []
+    monkeypatch.setattr(MD, "kept_once", lambda rows: planned.append(rows) or keep(rows))
+    monkeypatch.setattr(MD, "_fit", lambda pipeline, train: planned.append(train) or pipeline.fit(train))
+    MD.delinquency_risk_model(b.raw.credit, b.sales, b.customer_periods, "2024-12-31")
+    stored, train = planned
+    assert "Exchange" not in train._jdf.queryExecution().executedPlan().toString()
+    assert stored.select(F.max(F.when(F.col("date") < dt.date(2025, 3, 31), F.col("date")))).first()[0] == dt.date(2024, 9, 30)
