@@ -11,6 +11,7 @@ can't split a file, so large tables come as folders.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,17 +43,22 @@ def load_csv_inputs(spark: SparkSession, folder: str, output: str,
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs and distinct values of every column of the given tables; texts compare exactly."""
-    profiles = []
+    """Rows, NULLs and distinct values of every column of the given tables; texts compare exactly.
+
+    All columns are counted together as (column's number, value as text) rows.
+    """
+    names = [(name, column) for name, table in tables.items() for column in table.columns]
+    values = []
     for name, table in tables.items():
-        counts = table.agg(F.count(F.lit(1)).alias("rows"), *(
-            F.struct(F.count(c).alias("known"), F.count_distinct(c).alias("distinct")).alias(c) for c in table.columns))
-        columns = F.explode(F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).alias("of")) for c in table.columns)))
-        profiles.append(counts.select("rows", columns.alias("column")).select(
-            F.lit(name).alias("table_name"), F.col("column.name").alias("column_name"), F.col("rows").alias("row_count"),
-            (F.col("rows") - F.col("column.of.known")).alias("null_count"),
-            F.col("column.of.distinct").alias("distinct_count")))
-    out = profiles[0]
-    for profile in profiles[1:]:
-        out = out.unionByName(profile)
-    return out
+        fields = [x for c in table.columns for x in (F.lit(names.index((name, c))), F.col(c).cast("string"))]
+        values.append(table.select(F.stack(F.lit(len(table.columns)), *fields).alias("column", "value")))
+    counts = reduce(DataFrame.union, values).groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
+    # A column of an empty table has no values, but still a line in the profile.
+    every = counts.sparkSession.range(0, len(names), 1, 1).select(
+        F.col("id").cast("int"), F.lit(None).cast("string"), F.lit(0).cast("long"))
+    profile = counts.union(every).groupBy("column").agg(
+        F.sum("rows").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    name = F.array(*(F.struct(F.lit(t).alias("table"), F.lit(c).alias("column")) for t, c in names))[F.col("column")]
+    return profile.select(name["table"].alias("table_name"), name["column"].alias("column_name"),
+                          "row_count", "null_count", "distinct_count")

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from lendscope.schemas import CREDIT_SNAPSHOTS
+from lendscope.schemas import CREDIT_SNAPSHOTS, CUSTOMER_RECORDS
 from lendscope.sources.csv_inputs import column_profile, load_csv_inputs
 from lendscope.sources.landing import land_credit_extract
 from lendscope.sources.survey_export import parse_export_lines
@@ -80,6 +80,21 @@ def test_csv_inputs_keep_every_text_as_it_is(spark, scratch):
                        "monthly_income": (5, 1, 3), "updated_at": (5, 0, 2)}
 
 
+def test_column_profile_counts_all_columns_together(spark):
+    # Customer records made up for the test; the second table is empty.
+    noon, later = dt.datetime(2025, 1, 2, 10), dt.datetime(2025, 1, 2, 10, 0, 0, 1)
+    rows = [("L1", "F", None, D("1.50"), noon), ("L1", "F", None, D("1.50"), noon), ("l1", "", None, D("1.05"), later),
+            ("L1 ", None, None, None, noon)]
+    profile = column_profile({"some": spark.createDataFrame(rows, CUSTOMER_RECORDS),
+                              "none": spark.createDataFrame([], CUSTOMER_RECORDS)})
+    counts = {"loan_id": (4, 0, 3), "gender": (4, 1, 2), "date_of_birth": (4, 4, 0), "monthly_income": (4, 1, 2),
+              "updated_at": (4, 0, 2)}
+    assert sorted(map(tuple, profile.collect())) == sorted(
+        [("some", c, *n) for c, n in counts.items()] + [("none", c, 0, 0, 0) for c in counts])
+    plan = profile._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert "Expand" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_a_csv_value_of_the_wrong_type_stops_the_load(spark, scratch):
     with open(f"{scratch}/customer_records.csv", "w", encoding="utf-8") as file:
         file.write("LOAN_ID,GENDER,DATE_OF_BIRTH,MONTHLY_INCOME,UPDATED_AT\nL1,F,x,much,2025-01-02 10:00:00\n")
