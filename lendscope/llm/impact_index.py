op8_exact_top_k: add an impact's segments to all scores in one product

Symptom: Finding the highest inner products spent nine tenths of its CPU time in Python.
Evidence: Each segment of the index gathered, changed and put back the scores of its rows for all queries. On one shard this took 1.5 of 1.7 seconds.
Fix: All segments of one impact are now added by one matrix product. Impacts still come highest first, with the same bound and the same exact last step.
Effect: at 0.6 GB of input CPU 214 -> 171 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6701 -> 1472 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 128 -> 18 s, peak JVM execution memory of a task 122 -> 122 MB; with hot keys, at 0.6 GB of input CPU 203 -> 158 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -45,26 +45,29 @@ def impact_index(levels: int = IMPACT_LEVELS):
 def search_postings(postings: list, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray,
                     queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per query the rows of its ``k`` highest inner products, highest first, and these."""
-    queries = queries.astype(np.int64)
     n, k = len(ids), min(k, len(ids))
-    score = np.zeros((n, len(queries)), np.int64)
-    own = ids[:, None] == query_ids[None]
-    norm = np.sqrt((queries ** 2).sum(1))
+    score = np.zeros((len(queries), n))
+    own = query_ids[:, None] == ids
+    norm, size = (np.sqrt((x.astype(float) ** 2).sum(1)) for x in (queries, vectors))
     for segments, left in postings:
-        for component, rows, values in segments:
-            score[rows] += values[:, None] * queries[:, component]
+        # One product adds all segments of this impact to the scores of all queries.
+        added = np.zeros((len(segments), n))
+        for segment, (_, rows, values) in zip(added, segments):
+            segment[rows] = values
+        score += queries[:, [component for component, *_ in segments]] @ added
         if left.max() > np.abs(vectors).max():
             continue  # far from any proof yet
-        slack = left[:, None] * norm[None] * (1 + 1e-9)
+        slack = norm[:, None] * (left + 1e-9 * size)  # with room for rounding
         low = np.where(own, -np.inf, score - slack)
-        reach = np.partition(low, n - k, axis=0)[n - k]
+        reach = np.partition(low, n - k, axis=1)[:, n - k, None]
         possible = (score + slack >= reach) & ~own
         if possible.sum() <= max(8 * k * len(queries), n) or not left.any():
             break
+    queries = queries.astype(np.int64)
     at = np.full((len(queries), k), -1)
     best = np.zeros((len(queries), k), np.int64)
     for q in range(len(queries)):
-        rows = np.flatnonzero(possible[:, q])
+        rows = np.flatnonzero(possible[q])
         exact = vectors[rows] @ queries[q]
         top = np.lexsort((ids[rows], -exact))[:k]
         at[q, :len(top)], best[q, :len(top)] = rows[top], exact[top]

@@ -64,6 +64,23 @@ def test_proof_stops_early_on_vectors_with_few_large_components():
         assert list(zip(at[row], -best[row])) == brute(-(x @ x[q]), 3, q)
 
 
+def test_products_that_doubles_would_round_keep_their_order():
+    rng = np.random.default_rng(2)
+    x = 2.0**28 + rng.integers(-2, 3, (400, 4))
+    x[:, 3] = rng.integers(-2, 3, 400)
+    at, best = impact_index()(np.arange(400), x)(np.arange(0, 400, 40), x[::40], 5)
+    whole = x.astype(np.int64)
+    for row, q in enumerate(range(0, 400, 40)):
+        assert list(zip(at[row], -best[row])) == brute(-(whole @ whole[q]), 5, q)
+
+
+def test_impacts_without_segments_change_nothing():
+    x = np.zeros((30, 3))
+    x[:20, 0] = np.arange(20) // 2 * 10  # every value twice, and ten zero vectors
+    at, best = impact_index(levels=40)(np.arange(30), x)(np.array([19, 25]), x[[19, 25]], 3)
+    assert at.tolist() == [[18, 16, 17], [0, 1, 2]] and best.tolist() == [[8100, 7200, 7200], [0, 0, 0]]
+
+
 def test_few_rows(spark):
     one = spark.createDataFrame([(0, [1.0, 2.0], 1)], SCHEMA)
     two = spark.createDataFrame([(0, [1.0, 2.0], 1), (3, [1.0, 1.0], 1)], SCHEMA)
