loss_provision: keep loans out of the shuffle by date and drop unused months

Symptom: The loss provision shuffled 501 MB for an extract of 80 MB.
Evidence: After the latest state rows were found, they were dealt out four more times: by loan, date and bucket, by loan and date, by date to number the month-ends, and by loan.
Fix: Narrow state rows are stored where they lie and summed by loan and date once. The numbered month-ends, one row per date, are broadcast. Months that are neither observed nor written off are dropped before the window over a loan's months.
Effect: at 1 GB of input CPU 848 -> 649 s, shuffle 5.07 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 554 -> 436 MB; at 6 GB of input CPU 3660 -> 2615 s, shuffle 30.41 -> 21.76 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.24 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 755 -> 621 MB; with hot keys, at 1 GB of input CPU 690 -> 586 s, shuffle 4.49 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 520 -> 436 MB.

@@ -123,22 +123,22 @@ def loss_provision(state: DataFrame, dates: int = LOSS_DATES) -> DataFrame:
     The share is observed on every date that has that many later ones, over loans with one state
     row there that is not written off.
     """
-    # Both sides come from these sums, which are small beside the extract and stored once.
-    sums = kept_once(state.groupBy(
-        "loan_id", "date", bucket_or_unknown().alias("delinquency_bucket"), _written_off().alias("lost")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("balance").alias("balance")))
-    later = _life().rowsBetween(1, Window.unboundedFollowing)
-    loans = sums.groupBy("loan_id", "date").agg(
-        F.sum("rows").alias("rows"), F.max("lost").alias("lost"), F.max("delinquency_bucket").alias("delinquency_bucket"))
-    history = loans.join(numbered_dates(sums), "date").select(
-        "rows", "lost", "after", "delinquency_bucket",
-        F.coalesce(F.min(F.when(F.col("lost"), F.col("n"))).over(later) <= F.col("n") + dates, F.lit(False))
-        .alias("loses"))
-    rates = (history.filter((F.col("rows") == 1) & ~F.col("lost") & (F.col("after") >= dates))
-             .groupBy("delinquency_bucket").agg(F.count(F.lit(1)).alias("observed"),
-                                                F.count_if("loses").alias("lost")))
-    latest = sums.filter((F.col("date") == sums.select(F.max("date")).scalar()) & ~F.col("lost"))
-    exposed = latest.groupBy("delinquency_bucket").agg(F.sum("balance").alias("exposure"))
+    # Both sides come from these narrow rows, which are stored once.
+    rows = kept_once(state.select("loan_id", "date", "days_past_due", "balance", _written_off().alias("lost")))
+    loans = rows.groupBy("loan_id", "date").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("lost").alias("lost"), F.max("days_past_due").alias("days_past_due"))
+    # There are a few hundred month-ends at most; a join by date would deal all loans out to as few tasks.
+    # Only observed and lost months matter from here on.
+    observed = (F.col("rows") == 1) & ~F.col("lost") & (F.col("after") >= dates)
+    history = loans.join(F.broadcast(numbered_dates(rows)), "date").select(
+        "loan_id", "n", "days_past_due", observed.alias("observed"), F.when(F.col("lost"), F.col("n")).alias("lost_at")
+    ).filter("observed or lost_at is not null")
+    next_loss = F.min("lost_at").over(_life().rowsBetween(1, Window.unboundedFollowing))
+    rates = (history.withColumn("loses", F.coalesce(next_loss <= F.col("n") + dates, F.lit(False))).filter("observed")
+             .groupBy(bucket_or_unknown().alias("delinquency_bucket"))
+             .agg(F.count(F.lit(1)).alias("observed"), F.count_if("loses").alias("lost")))
+    latest = rows.filter((F.col("date") == rows.select(F.max("date")).scalar()) & ~F.col("lost"))
+    exposed = latest.groupBy(bucket_or_unknown().alias("delinquency_bucket")).agg(F.sum("balance").alias("exposure"))
     both = (rates.join(exposed, "delinquency_bucket", "full").fillna(0, ["observed", "lost"])
             .withColumn("exposure", F.coalesce("exposure", F.lit(0)).cast("decimal(38,2)"))
             .withColumn("loss_rate", F.expr("try_divide(double(lost), double(observed))")))

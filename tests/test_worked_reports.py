@@ -97,6 +97,27 @@ def test_balances_and_losses(credit, state):
         ("61-90", 1, 1, 1.0, D("0.00"), 0.0), ("Current", 1, 0, 0.0, D("300.00"), 0.0)]
 
 
+def test_losses_of_odd_rows(spark):
+    # Months made up for the test: D has two rows in January, E unknown days, F is lost twice, G only in March.
+    odd = [row("D", JAN, 40, 1, 1, 100), row("D", JAN, 5, 1, 1, 10), row("D", FEB, 5, 1, 1, 10, "WRITE OFF"),
+           row("E", JAN, None, 1, 1, 5, None), (*row("E", MAR, None, 1, 1, 5, None)[:5], None, *row("E", MAR, None, 1, 1, 5)[6:]),
+           row("F", JAN, 5, 1, 1, 70), row("F", FEB, 100, 1, 1, 70, "Write off"), row("F", MAR, 130, 1, 1, 70, "Write Off"),
+           row("G", MAR, 65, 1, 1, 30), row("G", MAR, 65, 1, 1, 30), row("G", MAR, 35, 1, 1, 20),
+           row("H", JAN, 20, 1, 1, 50), row("H", MAR, 130, 1, 1, 50, "Write Off")]
+    state = credit_state_rows(spark.createDataFrame(odd, CREDIT_SNAPSHOTS))
+    report = MV.loss_provision(state, dates=1)
+    assert found(report) == [
+        ("1-30", 2, 1, 0.5, D("0.00"), 0.0), ("31-60", 0, 0, None, D("20.00"), None),
+        ("61-90", 0, 0, None, D("30.00"), None), ("Unknown", 1, 0, 0.0, D("0.00"), 0.0)]
+    assert [r[:3] for r in found(MV.loss_provision(state, dates=2))][0] == ("1-30", 2, 2)
+    assert found(MV.loss_provision(state.limit(0))) == []
+
+
+def test_losses_deal_no_loans_out_by_date(state):
+    plan = MV.loss_provision(state)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [date" in plan and "SortMergeJoin [date" not in plan
+
+
 def test_sales_against_accounts(spark, credit):
     day = dt.date(2024, 12, 3)
     sales = spark.createDataFrame(
